@@ -107,3 +107,116 @@ def cohort_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def list_gender_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gender composition of each party's list per district."""
     return cand.list_gender_balance(candidate_dimension(spark, tables_dir))
+
+
+# Reference SQL over the input tables registered as views under their names.
+_NORMALIZED_SQL = """
+SELECT NULLIF(kieskring, 'NA') AS kieskring_id,
+       NULLIF(politieke_groepering, 'NA') AS party,
+       CASE WHEN regexp_matches(nr, '^\\s*[0-9]+\\s*$')
+            THEN TRY_CAST(regexp_replace(nr, '^\\s+|\\s+$', '', 'g') AS INTEGER) END AS candidate_nr,
+       NULLIF(roepnaam, 'NA') AS first_name,
+       NULLIF(tussenvoegsel, 'NA') AS infix,
+       NULLIF(achternaam, 'NA') AS last_name,
+       NULLIF(geslacht, 'NA') AS gender,
+       NULLIF(taal, 'NA') AS language
+FROM candidate_list
+"""
+
+_SLOTS_CTE = f"""
+WITH d AS (SELECT DISTINCT * FROM ({_NORMALIZED_SQL}) n),
+national AS (SELECT * FROM d WHERE kieskring_id = 'alle'),
+regional AS (SELECT * FROM d WHERE kieskring_id <> 'alle'),
+parties AS (SELECT DISTINCT party FROM d WHERE party IS NOT NULL),
+ks AS (SELECT unnest(range(1, 21)) AS k),
+nrs AS (SELECT unnest(range(1, (SELECT max(candidate_nr) FROM d) + 1)) AS nr),
+grid AS (
+  SELECT CAST(k AS VARCHAR) AS kieskring_id, party, CAST(nr AS INTEGER) AS candidate_nr
+  FROM ks, parties, nrs
+),
+national_fill AS (
+  SELECT g.kieskring_id, g.party, g.candidate_nr, n.first_name, n.infix, n.last_name,
+         n.gender, n.language
+  FROM grid g LEFT JOIN national n ON g.party = n.party AND g.candidate_nr = n.candidate_nr
+),
+open_slots AS (
+  SELECT kieskring_id, party, candidate_nr FROM national_fill WHERE first_name IS NULL
+),
+regional_fill AS (
+  SELECT o.kieskring_id, o.party, o.candidate_nr, r.first_name, r.infix, r.last_name,
+         r.gender, r.language
+  FROM open_slots o LEFT JOIN regional r
+    ON o.kieskring_id = r.kieskring_id AND o.party = r.party AND o.candidate_nr = r.candidate_nr
+),
+filled AS (
+  SELECT * FROM national_fill WHERE first_name IS NOT NULL
+  UNION ALL
+  SELECT * FROM regional_fill WHERE first_name IS NOT NULL
+)
+"""
+
+NORMALIZE_CANDIDATE_LIST_SQL = _NORMALIZED_SQL
+
+DISTINCT_CANDIDATES_SQL = f"SELECT DISTINCT * FROM ({_NORMALIZED_SQL}) n"
+
+SPLIT_LIST_SCOPE_SQL = f"""
+{_SLOTS_CTE}
+SELECT *, 'national' AS scope FROM national
+UNION ALL
+SELECT *, 'regional' AS scope FROM regional
+"""
+
+CANDIDATE_LIST_BOUNDS_SQL = f"""
+{_SLOTS_CTE}
+SELECT party, (SELECT max(candidate_nr) FROM d) AS max_nr FROM parties
+"""
+
+CANDIDATE_SLOT_GRID_SQL = f"{_SLOTS_CTE} SELECT * FROM grid"
+
+FILL_NATIONAL_LISTS_SQL = f"{_SLOTS_CTE} SELECT * FROM national_fill"
+
+OPEN_CANDIDATE_SLOTS_SQL = f"{_SLOTS_CTE} SELECT * FROM open_slots"
+
+FILL_REGIONAL_LISTS_SQL = f"{_SLOTS_CTE} SELECT * FROM regional_fill"
+
+CANDIDATE_PARTY_LOOKUP_SQL = f"""
+{_SLOTS_CTE},
+party_dim AS (SELECT DISTINCT party_id, party FROM staged_vote)
+SELECT p.party, d.party_id FROM parties p LEFT JOIN party_dim d ON p.party = d.party
+"""
+
+OVERRIDDEN_DISTRICT_CANDIDATES_SQL = f"""
+{_SLOTS_CTE}
+SELECT r.* FROM regional r
+WHERE r.kieskring_id IN (SELECT CAST(k AS VARCHAR) FROM ks)
+  AND r.candidate_nr BETWEEN 1 AND (SELECT max(candidate_nr) FROM d)
+  AND EXISTS (
+    SELECT 1 FROM national n
+    WHERE n.party = r.party AND n.candidate_nr = r.candidate_nr AND n.first_name IS NOT NULL
+  )
+"""
+
+COHORT_NAME_MATCHES_SQL = f"""
+{_SLOTS_CTE},
+names AS (SELECT DISTINCT full_name FROM cohort_member WHERE full_name IS NOT NULL),
+slot_names AS (SELECT concat_ws(' ', first_name, infix, last_name) AS full_name, kieskring_id FROM filled)
+SELECT n.full_name,
+       CAST(count(s.full_name) AS BIGINT) AS n_slots,
+       CAST(count(DISTINCT s.kieskring_id) AS BIGINT) AS n_districts
+FROM names n LEFT JOIN slot_names s ON n.full_name = s.full_name
+GROUP BY n.full_name
+"""
+
+REFERENCE_SQL = {
+    "normalize_candidate_list": NORMALIZE_CANDIDATE_LIST_SQL,
+    "distinct_candidates": DISTINCT_CANDIDATES_SQL,
+    "split_list_scope": SPLIT_LIST_SCOPE_SQL,
+    "candidate_list_bounds": CANDIDATE_LIST_BOUNDS_SQL,
+    "candidate_slot_grid": CANDIDATE_SLOT_GRID_SQL,
+    "fill_national_lists": FILL_NATIONAL_LISTS_SQL,
+    "open_candidate_slots": OPEN_CANDIDATE_SLOTS_SQL,
+    "fill_regional_lists": FILL_REGIONAL_LISTS_SQL,
+    "candidate_party_lookup": CANDIDATE_PARTY_LOOKUP_SQL,
+    "overridden_district_candidates": OVERRIDDEN_DISTRICT_CANDIDATES_SQL,
+    "cohort_name_matches": COHORT_NAME_MATCHES_SQL,
+}

@@ -124,3 +124,48 @@ def refresh_corrected_municipalities(spark: SparkSession, tables_dir: str) -> Da
         work_dir=base,
     )
 
+
+
+# Reference SQL over the input tables registered as views under their names.
+_MANIFEST_SQL = """
+SELECT file_id, path, received_at,
+       NULLIF(regexp_extract(content, 'AuthorityIdentifier Id="(\\d+)"', 1), '') AS gemeente_id
+FROM count_file
+WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '.eml.xml')
+"""
+
+COUNT_FILE_MANIFEST_SQL = f"""
+SELECT file_id, path, gemeente_id FROM ({_MANIFEST_SQL}) m
+"""
+
+PENDING_COUNT_FILES_SQL = f"""
+SELECT file_id, path, gemeente_id FROM ({_MANIFEST_SQL}) m
+WHERE gemeente_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM staged_vote s WHERE s.gemeente_id = m.gemeente_id)
+"""
+
+REDELIVERED_COUNT_FILES_SQL = f"""
+SELECT gemeente_id,
+       CAST(count(*) AS BIGINT) AS n_files,
+       min(path) AS first_path,
+       min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at,
+       bool_or(EXISTS (SELECT 1 FROM staged_vote s WHERE s.gemeente_id = m.gemeente_id)) AS staged
+FROM ({_MANIFEST_SQL}) m
+WHERE gemeente_id IS NOT NULL
+GROUP BY gemeente_id
+HAVING count(*) >= 2
+"""
+
+STAGED_VOTES_ROUND_TRIP_SQL = """
+SELECT party, party_id, candidate_nr, votes, bureau, bureau_id, gemeente, gemeente_id,
+       kieskring, kieskring_id
+FROM staged_vote
+"""
+
+REFERENCE_SQL = {
+    "count_file_manifest": COUNT_FILE_MANIFEST_SQL,
+    "pending_count_files": PENDING_COUNT_FILES_SQL,
+    "redelivered_count_files": REDELIVERED_COUNT_FILES_SQL,
+    "staged_votes_round_trip": STAGED_VOTES_ROUND_TRIP_SQL,
+}

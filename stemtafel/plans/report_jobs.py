@@ -86,3 +86,110 @@ def gender_vote_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_vote_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vote rows that found no candidate, per district, party and position."""
     return reports.unmatched_vote_positions(lazy_main(spark, tables_dir))
+
+
+# Reference SQL over the input tables registered as views under their names.
+_PARTY_DIM_SQL = "SELECT DISTINCT party_id AS id, party AS name FROM staged_vote"
+
+VOTES_PER_LIST_POSITION_SQL = f"""
+WITH s AS (
+  SELECT party_id, candidate_nr, CAST(coalesce(sum(votes), 0) AS BIGINT) AS votes
+  FROM staged_vote GROUP BY party_id, candidate_nr
+)
+SELECT s.party_id, s.candidate_nr, s.votes, p.name AS party
+FROM s LEFT JOIN ({_PARTY_DIM_SQL}) p ON s.party_id = p.id
+ORDER BY s.party_id NULLS LAST, s.candidate_nr NULLS LAST
+"""
+
+POSITION_CHART_DATA_SQL = f"""
+SELECT party_id, party, candidate_nr, votes,
+       CASE WHEN votes > 0 THEN log10(votes) END AS log10_votes
+FROM ({VOTES_PER_LIST_POSITION_SQL}) v
+WHERE party_id < 21 AND candidate_nr < 50
+"""
+
+VOTES_PER_PARTY_SQL = f"""
+SELECT v.party_id, p.name AS party, CAST(coalesce(sum(v.votes), 0) AS BIGINT) AS votes
+FROM staged_vote v LEFT JOIN ({_PARTY_DIM_SQL}) p ON v.party_id = p.id
+GROUP BY v.party_id, p.name
+ORDER BY v.party_id DESC NULLS LAST
+"""
+
+STATION_VOTE_SHARE_SQL = """
+SELECT bureau_id, party_id, candidate_nr, votes, bureau_votes,
+       CASE WHEN bureau_votes <> 0 THEN CAST(votes AS DOUBLE) / bureau_votes END AS share
+FROM (
+  SELECT *, CAST(sum(votes) OVER (PARTITION BY bureau_id) AS BIGINT) AS bureau_votes FROM staged_vote
+) v
+"""
+
+
+def _by_area_sql(area: str, total: str) -> str:
+    return f"""
+WITH s AS (
+  SELECT {area}, party_id, CAST(coalesce(sum(votes), 0) AS BIGINT) AS votes
+  FROM staged_vote GROUP BY {area}, party_id
+)
+SELECT {area}, party_id, votes,
+       CAST(sum(votes) OVER (PARTITION BY {area}) AS BIGINT) AS {total},
+       CASE WHEN sum(votes) OVER (PARTITION BY {area}) <> 0
+            THEN CAST(votes AS DOUBLE) / sum(votes) OVER (PARTITION BY {area}) END AS share
+FROM s
+"""
+
+
+PARTY_VOTES_BY_MUNICIPALITY_SQL = _by_area_sql("gemeente_id", "municipality_votes")
+PARTY_VOTES_BY_DISTRICT_SQL = _by_area_sql("kieskring_id", "district_votes")
+
+MUNICIPALITY_WINNER_SQL = """
+WITH s AS (
+  SELECT gemeente_id, party_id, CAST(coalesce(sum(votes), 0) AS BIGINT) AS votes
+  FROM staged_vote GROUP BY gemeente_id, party_id
+), t AS (
+  SELECT *, sum(votes) OVER (PARTITION BY gemeente_id) AS all_votes,
+         max(CASE WHEN party_id IS NOT NULL THEN votes END) OVER (PARTITION BY gemeente_id) AS top
+  FROM s
+)
+SELECT gemeente_id, party_id, votes,
+       CASE WHEN all_votes <> 0 THEN CAST(votes AS DOUBLE) / all_votes END AS share
+FROM t WHERE party_id IS NOT NULL AND votes = top
+"""
+
+VOTE_RANK_VS_LIST_POSITION_SQL = """
+WITH s AS (
+  SELECT kieskring_id, party_id, candidate_nr, CAST(coalesce(sum(votes), 0) AS BIGINT) AS votes
+  FROM staged_vote WHERE party_id IS NOT NULL AND candidate_nr IS NOT NULL
+  GROUP BY kieskring_id, party_id, candidate_nr
+)
+SELECT kieskring_id, party_id, candidate_nr, votes,
+       CAST(rank() OVER (PARTITION BY kieskring_id, party_id ORDER BY votes DESC) AS INTEGER) AS vote_rank,
+       rank() OVER (PARTITION BY kieskring_id, party_id ORDER BY votes DESC) < candidate_nr AS outperformed
+FROM s
+"""
+
+STATION_POSTCODE_COVERAGE_SQL = """
+WITH stations AS (
+  SELECT bureau_id,
+         replace(CASE WHEN regexp_matches(bureau, '\\(postcode: ([0-9]{4} [\\pL\\pN_]{2})\\)')
+                      THEN regexp_extract(bureau, '\\(postcode: ([0-9]{4} [\\pL\\pN_]{2})\\)', 1) END,
+                 ' ', '') AS postcode
+  FROM (SELECT DISTINCT bureau_id, bureau FROM staged_vote) b
+)
+SELECT bureau_id, postcode,
+       CASE WHEN postcode IS NULL THEN 'no_postcode'
+            WHEN EXISTS (SELECT 1 FROM postcode_area a WHERE a.postcode6 = s.postcode) THEN 'matched'
+            ELSE 'unknown_postcode' END AS status
+FROM stations s
+"""
+
+REFERENCE_SQL = {
+    "votes_per_list_position": VOTES_PER_LIST_POSITION_SQL,
+    "position_chart_data": POSITION_CHART_DATA_SQL,
+    "votes_per_party": VOTES_PER_PARTY_SQL,
+    "station_vote_share": STATION_VOTE_SHARE_SQL,
+    "party_votes_by_municipality": PARTY_VOTES_BY_MUNICIPALITY_SQL,
+    "party_votes_by_district": PARTY_VOTES_BY_DISTRICT_SQL,
+    "municipality_winner": MUNICIPALITY_WINNER_SQL,
+    "vote_rank_vs_list_position": VOTE_RANK_VS_LIST_POSITION_SQL,
+    "station_postcode_coverage": STATION_POSTCODE_COVERAGE_SQL,
+}

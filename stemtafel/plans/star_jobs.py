@@ -174,3 +174,87 @@ def rebuild_vote_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = dict(star.read_star_schema(spark, star_dir))
     counted["main"] = main
     return star.table_row_counts(spark, counted)
+
+
+# Reference SQL over the input tables registered as views under their names.
+_PARTY_DIM_SQL = "SELECT DISTINCT party_id AS id, party AS name FROM staged_vote"
+
+VOTE_FACT_SQL = """
+SELECT kieskring_id, gemeente_id, bureau_id, party_id, candidate_nr, votes FROM staged_vote
+"""
+
+PARTY_DIMENSION_SQL = f"SELECT * FROM ({_PARTY_DIM_SQL}) p ORDER BY id NULLS LAST, name NULLS LAST"
+
+DISTRICT_DIMENSION_SQL = """
+SELECT CASE WHEN regexp_matches(kieskring_id, '^[0-9]+$') THEN TRY_CAST(kieskring_id AS INTEGER) END AS id,
+       kieskring AS name
+FROM (SELECT DISTINCT kieskring_id, kieskring FROM staged_vote) k
+ORDER BY id NULLS LAST, name NULLS LAST
+"""
+
+MUNICIPALITY_DIMENSION_SQL = """
+SELECT DISTINCT gemeente_id AS id, gemeente AS name FROM staged_vote
+ORDER BY id NULLS LAST, name NULLS LAST
+"""
+
+_STATION_SQL = """
+SELECT bureau_id AS id,
+       CASE WHEN regexp_matches(bureau, 'Stembureau (.+) \\(postcode:')
+            THEN regexp_extract(bureau, 'Stembureau (.+) \\(postcode:', 1) END AS location,
+       replace(CASE WHEN regexp_matches(bureau, '\\(postcode: ([0-9]{4} [\\pL\\pN_]{2})\\)')
+                    THEN regexp_extract(bureau, '\\(postcode: ([0-9]{4} [\\pL\\pN_]{2})\\)', 1) END,
+               ' ', '') AS postcode
+FROM (SELECT DISTINCT bureau_id, bureau FROM staged_vote) b
+"""
+
+STATION_DIMENSION_SQL = _STATION_SQL
+
+DIMENSION_NAME_CONFLICTS_SQL = """
+SELECT dimension, id, CAST(count(*) AS BIGINT) AS n_names FROM (
+  SELECT DISTINCT 'party' AS dimension, CAST(party_id AS VARCHAR) AS id, party AS name FROM staged_vote
+  UNION ALL SELECT DISTINCT 'kieskring', kieskring_id, kieskring FROM staged_vote
+  UNION ALL SELECT DISTINCT 'gemeente', gemeente_id, gemeente FROM staged_vote
+  UNION ALL SELECT DISTINCT 'bureau', bureau_id, bureau FROM staged_vote
+) pairs
+GROUP BY dimension, id
+HAVING count(*) > 1
+"""
+
+VOTE_KEY_DUPLICATES_SQL = """
+SELECT bureau_id, party_id, candidate_nr, CAST(count(*) AS BIGINT) AS n_rows,
+       min(votes) AS min_votes, max(votes) AS max_votes
+FROM staged_vote
+GROUP BY bureau_id, party_id, candidate_nr
+HAVING count(*) > 1
+"""
+
+STATION_PARTY_TOTALS_SQL = """
+SELECT kieskring_id, gemeente_id, bureau_id, party_id, candidate_nr, votes,
+       CAST(sum(votes) OVER (PARTITION BY bureau_id, party_id) AS BIGINT) AS party_votes
+FROM staged_vote
+"""
+
+STATION_TOTALS_SQL = """
+SELECT kieskring_id, gemeente_id, bureau_id, party_id, candidate_nr, votes,
+       CAST(sum(votes) OVER (PARTITION BY bureau_id, party_id) AS BIGINT) AS party_votes,
+       CAST(sum(votes) OVER (PARTITION BY bureau_id) AS BIGINT) AS bureau_votes
+FROM staged_vote
+"""
+
+VOTES_WITH_PARTY_SQL = f"""
+SELECT v.kieskring_id, v.gemeente_id, v.bureau_id, v.party_id, v.candidate_nr, v.votes, p.name
+FROM staged_vote v LEFT JOIN ({_PARTY_DIM_SQL}) p ON v.party_id = p.id
+"""
+
+REFERENCE_SQL = {
+    "vote_fact": VOTE_FACT_SQL,
+    "party_dimension": PARTY_DIMENSION_SQL,
+    "district_dimension": DISTRICT_DIMENSION_SQL,
+    "municipality_dimension": MUNICIPALITY_DIMENSION_SQL,
+    "station_dimension": STATION_DIMENSION_SQL,
+    "dimension_name_conflicts": DIMENSION_NAME_CONFLICTS_SQL,
+    "vote_key_duplicates": VOTE_KEY_DUPLICATES_SQL,
+    "station_party_totals": STATION_PARTY_TOTALS_SQL,
+    "station_totals": STATION_TOTALS_SQL,
+    "votes_with_party": VOTES_WITH_PARTY_SQL,
+}
