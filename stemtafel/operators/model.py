@@ -121,8 +121,8 @@ class ShareModel:
         return self.coefficients[self.terms.index("in_cohort")]
 
 
-def _features(pooled_used: DataFrame, knots: list[float]) -> DataFrame:
-    basis = natural_spline_basis(F.col("candidate_nr"), knots)
+def _features(pooled_used: DataFrame, knots: list[float] | None) -> DataFrame:
+    basis = natural_spline_basis(F.col("candidate_nr"), knots) if knots else []
     return pooled_used.select(
         "*",
         *[b.alias(name) for b, name in zip(basis, SPLINE_COLUMNS)],
@@ -131,7 +131,9 @@ def _features(pooled_used: DataFrame, knots: list[float]) -> DataFrame:
     )
 
 
-def fit_vote_share_model(pooled: DataFrame, knots: list[float]) -> ShareModel:
+def fit_vote_share_model(
+    pooled: DataFrame, knots: list[float], with_party: bool = True, with_spline: bool = True
+) -> ShareModel:
     """Fit the binomial logit on the pooled rows with Spark ML.
 
     Party levels are indexed in descending code-point order, so the one-hot encoder's
@@ -140,13 +142,19 @@ def fit_vote_share_model(pooled: DataFrame, knots: list[float]) -> ShareModel:
     """
     warnings: list[str] = []
     used = pooled.filter(F.col("used") & (F.col("trials") > 0))
-    data = _features(used, knots).checkpoint(eager=True)
+    data = _features(used, knots if with_spline else None).checkpoint(eager=True)
     indexer = StringIndexer(
         inputCol="party", outputCol="party_index", stringOrderType="alphabetDesc"
-    )
+    ).fit(data)
+    levels = list(indexer.labels)
+    if with_party and len(levels) < 2:
+        warnings.append("only one party level: no party terms")
+        with_party = False
     encoder = OneHotEncoder(inputCol="party_index", outputCol="party_vec", dropLast=True)
+    spline_cols = SPLINE_COLUMNS if with_spline else []
     assembler = VectorAssembler(
-        inputCols=["party_vec", *SPLINE_COLUMNS, "cohort"], outputCol="features"
+        inputCols=(["party_vec"] if with_party else []) + spline_cols + ["cohort"],
+        outputCol="features",
     )
     glm = GeneralizedLinearRegression(
         family="binomial",
@@ -157,11 +165,12 @@ def fit_vote_share_model(pooled: DataFrame, knots: list[float]) -> ShareModel:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    pipeline = Pipeline(stages=[indexer, encoder, assembler, glm]).fit(data)
-    levels = list(pipeline.stages[0].labels)
+    stages = ([indexer, encoder] if with_party else []) + [assembler, glm]
+    pipeline = Pipeline(stages=stages).fit(data)
     # Descending order: the last label is the baseline, the others are indicators.
-    baseline = levels[-1]
-    terms = [f"party:{name}" for name in levels[:-1]] + SPLINE_COLUMNS + ["in_cohort"]
+    baseline = levels[-1] if levels else None
+    party_terms = [f"party:{name}" for name in levels[:-1]] if with_party else []
+    terms = party_terms + spline_cols + ["in_cohort"]
     glm_model = pipeline.stages[-1]
     summary = glm_model.summary
     iterations = summary.numIterations
@@ -237,7 +246,7 @@ def _linear_predictor(model: ShareModel) -> F.Column:
 def model_fit_statistics(pooled: DataFrame, model: ShareModel) -> DataFrame:
     """Deviance, null deviance, AIC and degrees of freedom over the unpooled rows."""
     used = pooled.filter(F.col("used") & (F.col("trials") > 0))
-    feats = _features(used, model.knots)
+    feats = _features(used, model.knots if any(t in SPLINE_COLUMNS for t in model.terms) else None)
     mu = 1.0 / (1.0 + F.exp(-_linear_predictor(model)))
     y, n = F.col("y"), F.col("trials")
     fitted_ll = F.when(y > 0, y * F.log(mu)).otherwise(0.0) + F.when(

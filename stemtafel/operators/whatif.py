@@ -87,15 +87,19 @@ def binomial_quantiles(
     )
     cdf = pmf.withColumn("cdf", F.sum("w").over(running) / F.sum("w").over(by_scenario))
     q_lo, q_hi = quantiles
-    bounds = cdf.groupBy(*keys).agg(
-        F.min(F.when(F.col("cdf") >= q_lo, F.col("k"))).alias("lo"),
-        F.min(F.when(F.col("cdf") >= q_hi, F.col("k"))).alias("hi"),
+    bounds = cdf.groupBy(*[F.col(c).alias(f"bound_{c}") for c in keys]).agg(
+        F.min(F.when(F.col("cdf") >= q_lo, F.col("k"))).alias("bound_lo"),
+        F.min(F.when(F.col("cdf") >= q_hi, F.col("k"))).alias("bound_hi"),
     )
-    with_bounds = scenarios.join(bounds, [scenarios[c].eqNullSafe(bounds[c]) for c in keys], "left")
+    key = None
+    for c in keys:
+        cond = F.col(c).eqNullSafe(F.col(f"bound_{c}"))
+        key = cond if key is None else key & cond
+    with_bounds = scenarios.join(bounds, key, "left")
     return with_bounds.select(
-        *[scenarios[c] for c in scenarios.columns],
-        F.when(degenerate, fixed).otherwise(bounds["lo"]).cast("bigint").alias("lo"),
-        F.when(degenerate, fixed).otherwise(bounds["hi"]).cast("bigint").alias("hi"),
+        *scenarios.columns,
+        F.when(degenerate, fixed).otherwise(F.col("bound_lo")).cast("bigint").alias("lo"),
+        F.when(degenerate, fixed).otherwise(F.col("bound_hi")).cast("bigint").alias("hi"),
     )
 
 
