@@ -1,9 +1,9 @@
 """Postcode geometry: GeoPackage blob decoding, then planar area and centroid.
 
 Decoding bytes into coordinates is the one step Spark SQL cannot express (it has no
-bytes-to-double function), so it runs as an Arrow-batched pandas UDF that returns the
-rings as coordinate arrays. Area, centroid and counts are Spark expressions over those
-arrays.
+bytes-to-double function), so it runs as an Arrow-batched pandas UDF. The same UDF
+measures each geometry with NumPy while its coordinates are at hand (ring counts,
+shoelace area and centroid) and returns only those numbers, never the coordinates.
 
 A GeoPackage blob is: ``GP``, a version byte, a flags byte (bit 0 byte order with 1 for
 little-endian; bits 1-3 the envelope kind; bit 4 empty), an int32 SRS id, the optional
@@ -16,7 +16,6 @@ import struct
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,19 +26,15 @@ WKB_POLYGON = 3
 WKB_MULTIPOLYGON = 6
 GEOMETRY_NAMES = {WKB_POLYGON: "Polygon", WKB_MULTIPOLYGON: "MultiPolygon"}
 
-RING = T.StructType(
-    [
-        T.StructField("polygon", T.IntegerType()),
-        T.StructField("hole", T.BooleanType()),
-        T.StructField("x", T.ArrayType(T.DoubleType())),
-        T.StructField("y", T.ArrayType(T.DoubleType())),
-    ]
-)
 DECODED = T.StructType(
     [
         T.StructField("geometry_type", T.StringType()),
         T.StructField("n_polygons", T.IntegerType()),
-        T.StructField("rings", T.ArrayType(RING)),
+        T.StructField("n_rings", T.IntegerType()),
+        T.StructField("n_points", T.IntegerType()),
+        T.StructField("area_m2", T.DoubleType()),
+        T.StructField("x_centroid", T.DoubleType()),
+        T.StructField("y_centroid", T.DoubleType()),
     ]
 )
 
@@ -72,9 +67,7 @@ def _read_polygon(buf: bytes, pos: int, index: int, rings: list) -> int:
         coords = np.frombuffer(buf, dtype=dtype, count=n_points * dims, offset=pos)
         coords = coords.reshape(n_points, dims).astype(np.float64)
         pos += 8 * n_points * dims
-        rings.append(
-            {"polygon": index, "hole": r > 0, "x": coords[:, 0].tolist(), "y": coords[:, 1].tolist()}
-        )
+        rings.append((index, r > 0, coords[:, 0], coords[:, 1]))
     return pos
 
 
@@ -110,94 +103,64 @@ def decode_geopackage_blob(blob: bytes | None) -> dict | None:
     return {"geometry_type": name, "n_polygons": n_polygons, "rings": rings}
 
 
-@F.pandas_udf(DECODED)
-def decode_geometry(blobs: pd.Series) -> pd.DataFrame:
-    """Arrow-batched decoding of GeoPackage blobs into coordinate rings."""
-    decoded = [decode_geopackage_blob(b) for b in blobs]
-    return pd.DataFrame(
-        {
-            "geometry_type": [None if d is None else d["geometry_type"] for d in decoded],
-            "n_polygons": pd.array(
-                [None if d is None else d["n_polygons"] for d in decoded], dtype="Int32"
-            ),
-            "rings": [None if d is None else d["rings"] for d in decoded],
-        }
-    )
-
-
-def _ring_terms(x0: Column, y0: Column):
-    """Per ring: signed area and first moments, relative to a local origin."""
-
-    def terms(ring: Column) -> Column:
-        n = F.size(ring["x"])
-        idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-
-        def edge(acc: Column, i: Column) -> Column:
-            j = (i + 1) % n
-            xi = ring["x"][i] - x0
-            yi = ring["y"][i] - y0
-            xj = ring["x"][j] - x0
-            yj = ring["y"][j] - y0
-            cross = xi * yj - xj * yi
-            return F.struct(
-                (acc["a"] + cross).alias("a"),
-                (acc["cx"] + (xi + xj) * cross).alias("cx"),
-                (acc["cy"] + (yi + yj) * cross).alias("cy"),
-            )
-
-        zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
-        sums = F.when(n > 0, F.aggregate(idx, zero, edge)).otherwise(zero)
-        signed_area = sums["a"] / 2.0
-        # Holes count negative; orient every ring so its own area is positive first.
-        sign = F.when(ring["hole"], F.lit(-1.0)).otherwise(F.lit(1.0))
-        orient = F.when(signed_area < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-        return F.struct(
-            (sign * F.abs(signed_area)).alias("area"),
-            (sign * orient * sums["cx"] / 6.0).alias("mx"),
-            (sign * orient * sums["cy"] / 6.0).alias("my"),
-        )
-
-    return terms
-
-
-def area_and_centroid(rings: Column) -> Column:
-    """Struct of ``area_m2``, ``x_centroid`` and ``y_centroid`` of decoded rings.
-
-    Area is the outer rings' absolute shoelace area minus their holes', so winding does
-    not matter; the centroid is area-weighted over all polygons with holes subtracted.
-    Coordinates are shifted to the first vertex before multiplying, which keeps the
-    precision of large projected coordinates. NULL rings give NULL; no rings give area
-    0 and a NULL centroid.
+def ring_moments(x: np.ndarray, y: np.ndarray, x0: float, y0: float) -> tuple[float, float, float]:
+    """Signed shoelace area and first moments of one ring, relative to (x0, y0).
+
+    The ring is closed implicitly: the edge from the last point back to the first is
+    included (it has zero length when the ring repeats its first point).
     """
-    first = F.try_element_at(rings, F.lit(1))
-    x0 = F.coalesce(F.try_element_at(first["x"], F.lit(1)), F.lit(0.0))
-    y0 = F.coalesce(F.try_element_at(first["y"], F.lit(1)), F.lit(0.0))
-    per_ring = F.transform(rings, _ring_terms(x0, y0))
-    zero = F.struct(F.lit(0.0).alias("area"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    total = F.aggregate(
-        per_ring,
-        zero,
-        lambda acc, r: F.struct(
-            (acc["area"] + r["area"]).alias("area"),
-            (acc["mx"] + r["mx"]).alias("mx"),
-            (acc["my"] + r["my"]).alias("my"),
-        ),
-    )
-    area = total["area"]
-    has_area = area != 0
-    return F.when(
-        rings.isNotNull(),
-        F.struct(
-            area.alias("area_m2"),
-            F.when(has_area, total["mx"] / area + x0).alias("x_centroid"),
-            F.when(has_area, total["my"] / area + y0).alias("y_centroid"),
-        ),
-    )
-
-
-def ring_count(rings: Column) -> Column:
-    return F.size(rings)
-
-
-def point_count(rings: Column) -> Column:
-    return F.aggregate(rings, F.lit(0), lambda acc, r: acc + F.size(r["x"]))
+    if len(x) == 0:
+        return 0.0, 0.0, 0.0
+    xs, ys = x - x0, y - y0
+    xn, yn = np.roll(xs, -1), np.roll(ys, -1)
+    cross = xs * yn - xn * ys
+    return float(cross.sum() / 2.0), float(((xs + xn) * cross).sum() / 6.0), float(((ys + yn) * cross).sum() / 6.0)
+
+
+def measure(decoded: dict | None) -> dict | None:
+    """Counts, area net of holes and area-weighted centroid of a decoded geometry.
+
+    Each ring is oriented so its own area is positive, then outer rings add and holes
+    subtract, so winding does not matter. Coordinates are shifted to the first vertex
+    before multiplying, which keeps the precision of large projected coordinates.
+    """
+    if decoded is None:
+        return None
+    rings = decoded["rings"]
+    out = {
+        "geometry_type": decoded["geometry_type"],
+        "n_polygons": decoded["n_polygons"],
+        "n_rings": len(rings),
+        "n_points": int(sum(len(r[2]) for r in rings)),
+        "area_m2": 0.0,
+        "x_centroid": None,
+        "y_centroid": None,
+    }
+    if not rings:
+        return out
+    x0, y0 = float(rings[0][2][0]) if len(rings[0][2]) else 0.0, float(rings[0][3][0]) if len(rings[0][3]) else 0.0
+    area = mx = my = 0.0
+    for _, hole, x, y in rings:
+        a, cx, cy = ring_moments(x, y, x0, y0)
+        orient = -1.0 if a < 0 else 1.0
+        sign = -1.0 if hole else 1.0
+        area += sign * abs(a)
+        mx += sign * orient * cx
+        my += sign * orient * cy
+    out["area_m2"] = area
+    if area != 0:
+        out["x_centroid"] = mx / area + x0
+        out["y_centroid"] = my / area + y0
+    return out
+
+
+@F.pandas_udf(DECODED)
+def measure_geometry(blobs: pd.Series) -> pd.DataFrame:
+    """Arrow-batched: decode each GeoPackage blob and measure it; NULL stays NULL."""
+    measured = [measure(decode_geopackage_blob(b)) for b in blobs]
+    cols = {f.name: [None if m is None else m[f.name] for m in measured] for f in DECODED.fields}
+    for name in ("n_polygons", "n_rings", "n_points"):
+        cols[name] = pd.array(cols[name], dtype="Int32")
+    for name in ("area_m2", "x_centroid", "y_centroid"):
+        cols[name] = pd.array(cols[name], dtype="Float64")
+    return pd.DataFrame(cols)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import area_and_centroid, decode_geometry, point_count, ring_count
+from ..functions.geometry import measure_geometry
 from ..functions.text import lenient_int, station_location, station_postcode
 
 VOTE_COLUMNS = ["kieskring_id", "gemeente_id", "bureau_id", "party_id", "candidate_nr", "votes"]
@@ -67,45 +67,40 @@ def station_dimension(staged: DataFrame) -> DataFrame:
     )
 
 
-def decoded_postcodes(postcode_area: DataFrame) -> DataFrame:
-    """Postcode rows with the decoded geometry in ``shape``."""
+def measured_postcodes(postcode_area: DataFrame) -> DataFrame:
+    """Postcode rows with the measured geometry in ``shape``."""
     return postcode_area.select(
         F.col("postcode6").alias("postcode"),
         F.col("aantal_inwoners").alias("population"),
-        decode_geometry(F.col("geom")).alias("shape"),
+        measure_geometry(F.col("geom")).alias("shape"),
     )
 
 
 def postcode_polygons(postcode_area: DataFrame) -> DataFrame:
     """Geometry type and polygon, ring and point counts per postcode."""
-    decoded = decoded_postcodes(postcode_area)
-    rings = F.col("shape.rings")
-    return decoded.select(
+    return measured_postcodes(postcode_area).select(
         "postcode",
         "population",
-        F.col("shape.geometry_type").alias("geometry_type"),
-        F.col("shape.n_polygons").alias("n_polygons"),
-        ring_count(rings).alias("n_rings"),
-        point_count(rings).alias("n_points"),
+        "shape.geometry_type",
+        "shape.n_polygons",
+        "shape.n_rings",
+        "shape.n_points",
     )
 
 
 def postcode_area_m2(postcode_area: DataFrame) -> DataFrame:
     """Planar area per postcode, net of holes; winding does not matter."""
-    decoded = decoded_postcodes(postcode_area)
-    return decoded.select("postcode", area_and_centroid(F.col("shape.rings"))["area_m2"].alias("area_m2"))
+    return measured_postcodes(postcode_area).select("postcode", "shape.area_m2")
 
 
 def postcode_dimension(postcode_area: DataFrame) -> DataFrame:
     """Population without the suppression code, area and area-weighted centroid."""
-    decoded = decoded_postcodes(postcode_area)
-    geo = area_and_centroid(F.col("shape.rings"))
-    return decoded.select(
+    return measured_postcodes(postcode_area).select(
         "postcode",
         F.nullif(F.col("population"), F.lit(SUPPRESSED_POPULATION)).alias("population"),
-        geo["area_m2"].alias("area_m2"),
-        geo["x_centroid"].alias("x_centroid"),
-        geo["y_centroid"].alias("y_centroid"),
+        "shape.area_m2",
+        "shape.x_centroid",
+        "shape.y_centroid",
     )
 
 

@@ -60,23 +60,44 @@ def scan_count_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
     Returns ``path`` relative to ``root``, ``received_at`` (the modification time),
     ``size_bytes`` and ``content`` as UTF-8 text. Each file is read whole.
+
+    Spark's file scan skips zero-length files, so the file list comes from the scan's
+    own listing (``inputFiles``, driver-side metadata as in any file scan) and files
+    the scan did not return are listed with size 0 and empty content.
     """
+    from urllib.parse import unquote, urlparse
+
     root = root.rstrip("/")
-    # A one-level glob lists only the folder's own entries; the parent check in
-    # read_binary_count_files drops files of a subfolder whose name matches too.
+    # A one-level glob lists only the folder's own entries; the parent check below
+    # drops files of a subfolder whose name matches too.
     raw = spark.read.format("binaryFile").load(f"{root}/{folder}/{COUNT_FILE_GLOB}")
-    return read_binary_count_files(raw, folder)
+    listed = sorted({unquote(urlparse(uri).path) for uri in raw.inputFiles()})
+    listing = _in_folder(spark.createDataFrame([(p,) for p in listed], "path string"), folder)
+    scanned = read_binary_count_files(raw, folder)
+    return listing.join(scanned, "path", "left").select(
+        "path",
+        "received_at",
+        F.coalesce("size_bytes", F.lit(0).cast("bigint")).alias("size_bytes"),
+        F.coalesce("content", F.lit("")).alias("content"),
+    )
 
 
-def read_binary_count_files(raw: DataFrame, folder: str) -> DataFrame:
-    """Turn ``binaryFile`` rows of one folder into count-file rows (batch or stream)."""
+def _in_folder(files: DataFrame, folder: str) -> DataFrame:
+    """Files directly in ``folder`` whose name marks a count file, paths made relative."""
     uri = F.col("path")
     parent = F.regexp_extract(uri, r"^(.*)/[^/]*$", 1)
     name = file_name(uri)
     folder_name = folder.rstrip("/").split("/")[-1]
     in_folder = F.regexp_extract(parent, r"([^/]*)$", 1) == F.lit(folder_name)
-    return raw.filter(in_folder & name.rlike(COUNT_FILE_PATTERN)).select(
-        F.concat(F.lit(folder.rstrip("/") + "/"), name).alias("path"),
+    return files.filter(in_folder & name.rlike(COUNT_FILE_PATTERN)).withColumn(
+        "path", F.concat(F.lit(folder.rstrip("/") + "/"), name)
+    )
+
+
+def read_binary_count_files(raw: DataFrame, folder: str) -> DataFrame:
+    """Turn ``binaryFile`` rows of one folder into count-file rows (batch or stream)."""
+    return _in_folder(raw, folder).select(
+        "path",
         F.col("modificationTime").alias("received_at"),
         F.col("length").alias("size_bytes"),
         F.decode(F.col("content"), "UTF-8").alias("content"),
