@@ -31,8 +31,9 @@ from ..functions.stats import log_choose, natural_spline_basis, xlogx
 # Quantiles of the inner spline knots (natural spline with five degrees of freedom).
 INNER_KNOT_QUANTILES = (0.2, 0.4, 0.6, 0.8)
 SPLINE_COLUMNS = [f"spline_{j}" for j in range(1, 6)]
-MAX_ITERATIONS = 50
-TOLERANCE = 1e-10
+# Iteration limit and convergence tolerance of the reweighted least-squares fit.
+MAX_ITERATIONS = 100
+TOLERANCE = 1e-8
 # Relative rank error of the approximate knots.
 APPROX_KNOT_ACCURACY = 10000
 
@@ -59,16 +60,27 @@ def pool_frame(frame: DataFrame) -> DataFrame:
     used = model_row_condition()
     y = F.col("votes").cast("double")
     n = F.col("bureau_votes").cast("double")
+    # Per-row terms are computed in their own projection on safe inputs (1 of 1 for
+    # rows outside the fit) and only summed in the aggregation.
+    safe_y = F.when(used, y).otherwise(F.lit(1.0))
+    safe_n = F.when(used, n).otherwise(F.lit(1.0))
     base = frame.select(
-        "party", "candidate_nr", "in_cohort", used.alias("used"), "votes", "bureau_votes"
+        "party", "candidate_nr", "in_cohort", used.alias("used"), "votes", "bureau_votes",
+        safe_y.alias("_y"), safe_n.alias("_n"),
     )
-    return base.groupBy("party", "candidate_nr", "in_cohort", "used").agg(
+    yy, nn = F.col("_y"), F.col("_n")
+    terms = base.select(
+        "party", "candidate_nr", "in_cohort", "used", "votes", "bureau_votes",
+        (xlogx(yy) + xlogx(nn - yy) - xlogx(nn)).alias("_sat"),
+        log_choose(nn, yy).alias("_log_coef"),
+    )
+    return terms.groupBy("party", "candidate_nr", "in_cohort", "used").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.when(F.col("used"), y)).alias("y"),
         F.sum(F.when(F.col("used"), n)).alias("trials"),
         F.sum("votes").cast("bigint").alias("all_votes"),
-        F.sum(F.when(F.col("used"), xlogx(y) + xlogx(n - y) - xlogx(n))).alias("sat"),
-        F.sum(F.when(F.col("used"), log_choose(n, y))).alias("log_coef"),
+        F.sum(F.when(F.col("used"), F.col("_sat"))).alias("sat"),
+        F.sum(F.when(F.col("used"), F.col("_log_coef"))).alias("log_coef"),
     )
 
 

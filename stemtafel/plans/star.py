@@ -17,12 +17,22 @@ from .. import schemas
 from ..operators import candidates as cand
 from ..operators import dimensions as dims
 from ..operators.views import main_view
+from ..session import ensure_checkpoint_dir
 
 
 def build_star_tables(staged: DataFrame, candidate_list: DataFrame, postcode_area: DataFrame) -> dict[str, DataFrame]:
-    """The seven tables as DataFrames, keyed by table name."""
+    """The seven tables as DataFrames, keyed by table name.
+
+    The candidate table is checkpointed (a reliable checkpoint in the shared folder):
+    its size is fixed by the candidate list, not by the votes, and its plan of grid,
+    fills and person ids would otherwise be re-run by every query over ``main``. The
+    other tables stay lazy.
+    """
+    ensure_checkpoint_dir(staged.sparkSession)
     party = dims.party_dimension(staged)
     normalized = cand.normalize_candidate_list(candidate_list)
+    slots = cand.filled_slots(normalized).checkpoint(eager=True)
+    candidate = cand.candidate_dimension(slots, party).checkpoint(eager=True)
     return {
         "vote": dims.vote_fact(staged),
         "party": party,
@@ -30,7 +40,7 @@ def build_star_tables(staged: DataFrame, candidate_list: DataFrame, postcode_are
         "gemeente": dims.municipality_dimension(staged),
         "bureau": dims.station_dimension(staged),
         "postcode": dims.postcode_dimension(postcode_area),
-        "candidate": cand.candidate_dimension(cand.filled_slots(normalized), party),
+        "candidate": candidate,
     }
 
 
