@@ -1,4 +1,8 @@
-"""From parsed count documents to vote rows.
+"""From count files to vote rows: station pieces, file verdicts and the flattening.
+
+A count file is parsed as pieces, each station on its own, so a file that holds a large
+share of all stations is parsed by many tasks instead of one. A file's verdict (good,
+or the reason it is rejected) is a per-file aggregate over its pieces.
 
 The selection list of a station mixes party headers and candidates; a candidate belongs
 to the nearest header before it. Instead of a window over exploded rows (a shuffle of
@@ -14,7 +18,14 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.text import empty_as_null, lenient_int
-from ..sources.count_files import contests, count_files, parse_count_documents, stations_of
+from ..session import ensure_checkpoint_dir
+from ..sources.count_files import (
+    contests,
+    count_files,
+    parse_count_pieces,
+    split_count_documents,
+    stations_of,
+)
 
 REASON_MALFORMED = "not well-formed XML with root EML"
 REASON_EMPTY = "empty file"
@@ -44,54 +55,127 @@ def candidate_before_header(selections: Column) -> Column:
     return (first_candidate > 0) & ((first_header == 0) | (first_candidate < first_header))
 
 
-def reject_reason(doc: Column, well_formed: Column, content: Column) -> Column:
-    """Why a count file cannot be extracted, or NULL for a good file."""
-    stations = stations_of(doc)
-    n_contests = F.when(contests(doc).isNull(), 0).otherwise(F.size(contests(doc)))
-    return (
-        F.when(F.length(content) == 0, F.lit(REASON_EMPTY))
-        .when(~well_formed, F.lit(REASON_MALFORMED))
-        .when(
-            doc["ManagingAuthority"]["AuthorityIdentifier"]["_Id"].isNull(),
-            F.lit(REASON_NO_AUTHORITY),
-        )
-        .when(n_contests != 1, F.lit(REASON_CONTESTS))
-        .when(
-            F.exists(stations, lambda s: candidate_before_header(s["Selection"])),
-            F.lit(REASON_CANDIDATE_FIRST),
+def _size0(arr: Column) -> Column:
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+
+def spread_pieces(pieces: DataFrame) -> DataFrame:
+    """Hash-spread pieces by (file, part) so that parses of one file run in many tasks.
+
+    The partition count follows ``spark.sql.shuffle.partitions`` and adaptive
+    execution, so it grows with the data instead of with the number of files.
+    """
+    return pieces.repartition("file_id", "part")
+
+
+def file_verdicts(pieces: DataFrame) -> DataFrame:
+    """One row per count file from its parsed pieces: header, shape and ``reason``.
+
+    ``reason`` is NULL for a good file. The station pieces are reduced by a partial
+    aggregation per file, then joined to the file's envelope piece.
+    """
+    doc = F.col("doc")
+    envelope = pieces.filter(F.col("part") == 0).select(
+        "file_id",
+        "path",
+        "received_at",
+        "content_length",
+        F.col("well_formed").alias("envelope_ok"),
+        F.struct(
+            doc["ManagingAuthority"]["AuthorityIdentifier"]["_Id"].alias("gemeente_id"),
+            doc["ManagingAuthority"]["AuthorityIdentifier"]["_VALUE"].alias("gemeente"),
+            F.get(contests(doc), 0)["ContestIdentifier"]["_Id"].alias("kieskring_id"),
+            F.get(contests(doc), 0)["ContestIdentifier"]["ContestName"].alias("kieskring"),
+        ).alias("head"),
+        _size0(contests(doc)).alias("n_contests"),
+    )
+    station = F.get(stations_of(doc), 0)
+    per_file = (
+        pieces.filter(F.col("part") > 0)
+        .groupBy("file_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_stations"),
+            F.bool_or(~F.col("well_formed")).alias("bad_station"),
+            F.bool_or(candidate_before_header(station["Selection"])).alias("candidate_first"),
+            F.sum(_size0(station["Selection"])).cast("bigint").alias("n_selections"),
         )
     )
+    joined = envelope.join(per_file, "file_id", "left")
+    well_formed = F.col("envelope_ok") & ~F.coalesce(F.col("bad_station"), F.lit(False))
+    reason = (
+        F.when(F.col("content_length") == 0, F.lit(REASON_EMPTY))
+        .when(~well_formed, F.lit(REASON_MALFORMED))
+        .when(F.col("head.gemeente_id").isNull(), F.lit(REASON_NO_AUTHORITY))
+        .when(F.col("n_contests") != 1, F.lit(REASON_CONTESTS))
+        .when(F.coalesce(F.col("candidate_first"), F.lit(False)), F.lit(REASON_CANDIDATE_FIRST))
+    )
+    return joined.select(
+        "file_id",
+        "path",
+        "received_at",
+        "head",
+        well_formed.alias("well_formed"),
+        "n_contests",
+        F.coalesce(F.col("n_stations"), F.lit(0)).cast("bigint").alias("n_stations"),
+        F.coalesce(F.col("n_selections"), F.lit(0)).cast("bigint").alias("n_selections"),
+        reason.alias("reason"),
+    )
 
 
-def spread_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One task per file where possible: documents are parsed where they land.
+def parsed_count_pieces(files: DataFrame) -> DataFrame:
+    """Split and parse count files; the parsed pieces are checkpointed.
 
-    A Parquet table of whole files can sit in a single row group, which would put every
-    parse into one task. Hash-partitioning by ``file_id`` first spreads them.
+    The reliable checkpoint (in the session's checkpoint folder) makes the parse run
+    once, although the verdicts and the pieces both read it, and survives lost
+    executors.
     """
-    n = partitions or files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(int(n), 1), "file_id")
+    ensure_checkpoint_dir(files.sparkSession)
+    pieces = parse_count_pieces(spread_pieces(split_count_documents(count_files(files))))
+    return pieces.checkpoint(eager=True)
 
 
-def classify_count_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Parse count files and add ``reason`` (NULL for good files) beside ``doc``.
+def classify_count_files(files: DataFrame) -> DataFrame:
+    """Parsed pieces of every count file with the file's ``head`` and ``reason``.
 
-    The result passes through a generator so that later filters on ``reason`` or
-    ``doc`` stay above the parse: pushed below it, each filter would re-run the XML
-    parse inside the scan.
+    One row per piece: ``part`` 0 is the document without its stations, ``part`` k its
+    k-th station (``doc`` holds one contest with that one station). ``head`` holds the
+    municipality and district of the file; ``reason`` is NULL for a good file and the
+    same on every piece of a file.
     """
-    parsed = parse_count_documents(spread_files(count_files(files), partitions))
-    classified = parsed.withColumn(
-        "reason", reject_reason(F.col("doc"), F.col("well_formed"), F.col("content"))
-    ).drop("content")
-    cols = classified.columns
-    return classified.select(F.inline(F.array(F.struct(*cols)))).toDF(*cols)
+    pieces = parsed_count_pieces(files)
+    verdicts = file_verdicts(pieces).select("file_id", "head", "reason")
+    return pieces.join(verdicts, "file_id", "inner").select(
+        "file_id", "path", "received_at", "part", "doc", "head", "reason"
+    )
+
+
+def read_count_xml(files: DataFrame) -> DataFrame:
+    """Shape of every well-formed count document.
+
+    ``n_contests`` counts Contest elements, ``n_stations`` ReportingUnitVotes elements
+    and ``n_selections`` the Selection elements inside them, headers included.
+    """
+    verdicts = file_verdicts(parsed_count_pieces(files))
+    return verdicts.filter(F.col("well_formed")).select(
+        "file_id",
+        F.col("head.gemeente_id").alias("gemeente_id"),
+        "n_contests",
+        "n_stations",
+        "n_selections",
+    )
+
+
+def file_rows(classified: DataFrame) -> DataFrame:
+    """One row per file of classified pieces (its envelope piece)."""
+    return classified.filter(F.col("part") == 0)
 
 
 def quarantine_bad_counts(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split classified files into good documents and rejects ``(file_id, path, reason)``."""
+    """Split classified pieces into good pieces and rejects ``(file_id, path, reason)``."""
     good = classified.filter(F.col("reason").isNull())
-    rejects = classified.filter(F.col("reason").isNotNull()).select("file_id", "path", "reason")
+    rejects = file_rows(classified).filter(F.col("reason").isNotNull()).select(
+        "file_id", "path", "reason"
+    )
     return good, rejects
 
 
@@ -100,21 +184,18 @@ def good_count_documents(files: DataFrame) -> DataFrame:
     return good
 
 
-def document_gemeente_id(doc: Column) -> Column:
-    return doc["ManagingAuthority"]["AuthorityIdentifier"]["_Id"]
+def document_gemeente_id(head: Column) -> Column:
+    return head["gemeente_id"]
 
 
 def count_header(good: DataFrame) -> DataFrame:
     """District and municipality of each good document, as text."""
-    doc = F.col("doc")
-    contest = contests(doc)[0]
-    authority = doc["ManagingAuthority"]["AuthorityIdentifier"]
-    return good.select(
+    return file_rows(good).select(
         "file_id",
-        contest["ContestIdentifier"]["_Id"].alias("kieskring_id"),
-        contest["ContestIdentifier"]["ContestName"].alias("kieskring"),
-        authority["_Id"].alias("gemeente_id"),
-        authority["_VALUE"].alias("gemeente"),
+        F.col("head.kieskring_id").alias("kieskring_id"),
+        F.col("head.kieskring").alias("kieskring"),
+        F.col("head.gemeente_id").alias("gemeente_id"),
+        F.col("head.gemeente").alias("gemeente"),
     )
 
 
@@ -197,16 +278,13 @@ def selection_votes(good: DataFrame) -> DataFrame:
 
 def flatten_counts(good: DataFrame, *keep: str) -> DataFrame:
     """Ten-column vote rows of good documents, plus the ``keep`` columns in front."""
-    doc = F.col("doc")
-    contest = contests(doc)[0]
-    authority = doc["ManagingAuthority"]["AuthorityIdentifier"]
     stations = good.select(
         *keep,
-        authority["_VALUE"].alias("gemeente"),
-        authority["_Id"].alias("gemeente_id"),
-        contest["ContestIdentifier"]["ContestName"].alias("kieskring"),
-        contest["ContestIdentifier"]["_Id"].alias("kieskring_id"),
-        F.explode(stations_of(doc)).alias("station"),
+        F.col("head.gemeente").alias("gemeente"),
+        F.col("head.gemeente_id").alias("gemeente_id"),
+        F.col("head.kieskring").alias("kieskring"),
+        F.col("head.kieskring_id").alias("kieskring_id"),
+        F.explode(stations_of(F.col("doc"))).alias("station"),
     )
     header = ("gemeente", "gemeente_id", "kieskring", "kieskring_id")
     rows = selections_to_votes(stations, *keep, *header)

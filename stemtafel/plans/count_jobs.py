@@ -17,16 +17,8 @@ from ..sources.staged import read_staged_votes, write_staged_votes
 from . import ingest
 
 
-def materialize_documents(spark: SparkSession, files: DataFrame, label: str) -> DataFrame:
-    """Parse and classify count files once, store them, and read the stored copy."""
-    path = f"{run_dir(spark, label)}/documents"
-    counts.classify_count_files(files).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _good(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    docs = materialize_documents(spark, tables.count_file(spark, tables_dir), label)
-    good, _ = counts.quarantine_bad_counts(docs)
+def _good(spark: SparkSession, tables_dir: str) -> DataFrame:
+    good, _ = counts.quarantine_bad_counts(counts.classify_count_files(tables.count_file(spark, tables_dir)))
     return good
 
 
@@ -43,7 +35,7 @@ def pending_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_count_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape of each well-formed count document."""
-    return cf.read_count_xml(tables.count_file(spark, tables_dir))
+    return counts.read_count_xml(tables.count_file(spark, tables_dir))
 
 
 def quarantine_bad_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +76,6 @@ def ingest_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.staged_vote(spark, tables_dir),
         staged_dir=f"{base}/staged",
         quarantine_dir=f"{base}/quarantine",
-        work_dir=base,
     )
     return result.new_rows
 
@@ -107,7 +98,7 @@ def redelivered_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivery_vote_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station totals of delivered files that differ from the staged votes."""
-    good = _good(spark, tables_dir, "redelivery")
+    good = _good(spark, tables_dir)
     return ingest.redelivery_vote_differences(good, tables.staged_vote(spark, tables_dir))
 
 
@@ -121,7 +112,6 @@ def refresh_corrected_municipalities(spark: SparkSession, tables_dir: str) -> Da
         tables.count_file(spark, tables_dir),
         staged_dir=staged_dir,
         quarantine_dir=f"{base}/quarantine",
-        work_dir=base,
     )
 
 

@@ -4,9 +4,10 @@ The ingest lists count files, skips municipalities that already have staged outp
 (the skip key is the id inside the file), parses the rest once, quarantines what
 cannot be extracted and stages the vote rows of one file per municipality.
 
-Parsed documents are written once to a run folder under the shared checkpoint folder:
-the choice of file per municipality and the flattening then read that copy instead of
-parsing the XML twice, and a lost executor recomputes from durable data.
+Count files are cut into station pieces and parsed once (see ``classify_count_files``);
+the parsed pieces are checkpointed in the shared checkpoint folder, so the choice of
+file per municipality and the flattening read that copy instead of parsing the XML
+twice, and a lost executor recomputes from durable data.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from .. import schemas
 from ..operators.counts import (
     classify_count_files,
     document_gemeente_id,
+    file_rows,
     flatten_counts,
     quarantine_bad_counts,
     selection_votes,
 )
-from ..session import run_dir
 from ..sources.count_files import count_file_manifest
 from ..sources.staged import read_staged_votes, staged_ids, staged_municipalities, write_staged_votes
 
@@ -40,11 +41,11 @@ def pending_count_files(manifest: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def _file_status(classified: DataFrame) -> DataFrame:
-    return classified.select(
+    return file_rows(classified).select(
         "file_id",
         "path",
         "received_at",
-        document_gemeente_id(F.col("doc")).alias("doc_gemeente_id"),
+        document_gemeente_id(F.col("head")).alias("doc_gemeente_id"),
         "reason",
     )
 
@@ -67,7 +68,6 @@ class IngestResult:
     new_rows: DataFrame
     rejects: DataFrame
     kept: DataFrame
-    documents_dir: str
 
 
 def ingest_count_files(
@@ -76,7 +76,6 @@ def ingest_count_files(
     staged: DataFrame,
     staged_dir: str,
     quarantine_dir: str,
-    work_dir: str | None = None,
 ) -> IngestResult:
     """Ingest pending count files into ``staged_dir``.
 
@@ -85,15 +84,12 @@ def ingest_count_files(
     with dynamic partition overwrite, which leaves existing output untouched; a second
     run over the same input finds nothing pending and adds nothing.
     """
-    work_dir = work_dir or run_dir(spark, "ingest")
     already = staged_ids(staged).unionByName(staged_municipalities(spark, staged_dir)).distinct()
     manifest = count_file_manifest(files)
     pending = manifest.join(already, "gemeente_id", "left_anti").select("file_id")
     pending_files = files.join(pending, "file_id", "left_semi")
 
-    documents_dir = f"{work_dir}/documents"
-    classify_count_files(pending_files).write.mode("overwrite").parquet(documents_dir)
-    documents = spark.read.parquet(documents_dir)
+    documents = classify_count_files(pending_files)
     status = _file_status(documents)
 
     rejects = status.filter(F.col("reason").isNotNull()).select("file_id", "path", "reason")
@@ -113,7 +109,6 @@ def ingest_count_files(
         new_rows=rows.select(*schemas.STAGED_VOTE_COLUMNS),
         rejects=spark.read.parquet(quarantine_dir),
         kept=kept,
-        documents_dir=documents_dir,
     )
 
 
@@ -148,7 +143,7 @@ def redelivery_vote_differences(good: DataFrame, staged: DataFrame) -> DataFrame
     or staged for that municipality, where the totals differ or one side is missing.
     """
     ids = staged_ids(staged)
-    files = good.select("file_id", document_gemeente_id(F.col("doc")).alias("gemeente_id")).join(
+    files = file_rows(good).select("file_id", document_gemeente_id(F.col("head")).alias("gemeente_id")).join(
         ids, "gemeente_id", "left_semi"
     )
     in_files = good.join(files.select("file_id"), "file_id", "left_semi")
@@ -183,7 +178,6 @@ def refresh_corrected_municipalities(
     files: DataFrame,
     staged_dir: str,
     quarantine_dir: str,
-    work_dir: str | None = None,
 ) -> DataFrame:
     """Replace each municipality that has a good delivery by its latest good file.
 
@@ -192,10 +186,7 @@ def refresh_corrected_municipalities(
     their rows untouched and rerunning gives the same table. Returns the whole staged
     table as read back.
     """
-    work_dir = work_dir or run_dir(spark, "refresh")
-    documents_dir = f"{work_dir}/documents"
-    classify_count_files(files).write.mode("overwrite").parquet(documents_dir)
-    documents = spark.read.parquet(documents_dir)
+    documents = classify_count_files(files)
     status = _file_status(documents)
     status.filter(F.col("reason").isNotNull()).select("file_id", "path", "reason").write.mode(
         "overwrite"

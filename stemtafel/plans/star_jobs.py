@@ -160,7 +160,6 @@ def rebuild_vote_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         prior,
         staged_dir=f"{base}/staged",
         quarantine_dir=f"{base}/quarantine",
-        work_dir=base,
     )
     all_staged = prior.select(*schemas.STAGED_VOTE_COLUMNS).unionByName(result.new_rows)
     star_dir = f"{base}/tables"

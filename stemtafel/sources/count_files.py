@@ -120,25 +120,67 @@ def root_element(content: Column | str) -> Column:
     return extract_or_null(content, _ROOT_PATTERN)
 
 
-def parse_count_documents(files: DataFrame) -> DataFrame:
-    """Parse each file's content into the declared EML schema.
+# A station element starts where this zero-width pattern matches and ends after STATION_CLOSE.
+STATION_OPEN = r"(?=<ReportingUnitVotes[\s>/])"
+STATION_CLOSE = "</ReportingUnitVotes>"
+# The minimal envelope that lets one station piece parse with the document schema.
+PIECE_PREFIX = "<EML><Count><Election><Contests><Contest>"
+PIECE_SUFFIX = "</Contest></Contests></Election></Count></EML>"
+
+
+def split_count_documents(files: DataFrame) -> DataFrame:
+    """Cut each count file into pieces at its station elements, before any parse.
+
+    One row per piece: ``part`` 0 is the document with every station element cut out
+    (header, totals and closing tags; it keeps the file's start, so the root check
+    still applies), ``part`` k is the k-th station wrapped in a minimal envelope.
+    A station without its closing tag stays whole, so it fails to parse. Pieces are
+    parsed separately, so one large file no longer means one long task. Other columns
+    kept: ``file_id``, ``path``, ``received_at`` and ``content_length``.
+    """
+    pieces = F.split(F.coalesce(F.col("content"), F.lit("")), STATION_OPEN)
+    stations = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    close_len = len(STATION_CLOSE)
+
+    def close_at(p: Column) -> Column:
+        return F.instr(p, STATION_CLOSE)
+
+    def station_text(p: Column) -> Column:
+        whole = F.when(close_at(p) > 0, F.substr(p, F.lit(1), close_at(p) + (close_len - 1))).otherwise(p)
+        return F.concat(F.lit(PIECE_PREFIX), whole, F.lit(PIECE_SUFFIX))
+
+    def after_station(p: Column) -> Column:
+        return F.when(close_at(p) > 0, F.substr(p, close_at(p) + close_len)).otherwise(F.lit(""))
+
+    envelope = F.concat(
+        F.coalesce(F.element_at(pieces, 1), F.lit("")),
+        F.array_join(F.transform(stations, after_station), ""),
+    )
+    texts = F.concat(F.array(envelope), F.transform(stations, station_text))
+    return files.select(
+        "file_id",
+        "path",
+        "received_at",
+        F.length("content").alias("content_length"),
+        F.posexplode(texts).alias("part", "text"),
+    )
 
-    Adds ``doc`` (the nested document), ``well_formed`` (parsed without error, root
-    ``EML`` and not empty) and keeps every input column. A damaged file yields a NULL
-    document and ``well_formed`` false instead of failing the job.
+
+def parse_count_pieces(pieces: DataFrame) -> DataFrame:
+    """Parse each piece into the declared EML schema.
+
+    Adds ``doc`` and ``well_formed`` (parsed without error; for part 0 also a non-empty
+    file with root ``EML``) and drops the text. A damaged piece yields a NULL document
+    and ``well_formed`` false instead of failing the job.
     """
-    parsed = F.from_xml(F.col("content"), schemas.EML_DOCUMENT, XML_OPTIONS)
-    root = root_element("content")
-    return files.withColumn("doc", parsed).withColumn(
+    parsed = F.from_xml(F.col("text"), schemas.EML_DOCUMENT, XML_OPTIONS)
+    envelope_ok = (F.col("content_length") > 0) & (root_element("text") == F.lit(ROOT_ELEMENT))
+    with_doc = pieces.withColumn("doc", parsed)
+    ok = F.col("doc").isNotNull() & F.col(f"doc.{schemas.CORRUPT_COLUMN}").isNull()
+    return with_doc.withColumn(
         "well_formed",
-        F.coalesce(
-            (F.length("content") > 0)
-            & F.col("doc").isNotNull()
-            & F.col(f"doc.{schemas.CORRUPT_COLUMN}").isNull()
-            & (root == F.lit(ROOT_ELEMENT)),
-            F.lit(False),
-        ),
-    )
+        F.coalesce(F.when(F.col("part") == 0, ok & envelope_ok).otherwise(ok), F.lit(False)),
+    ).drop("text")
 
 
 def contests(doc: Column) -> Column:
@@ -159,39 +201,3 @@ def stations_of(doc: Column) -> Column:
             lambda c: F.coalesce(c["ReportingUnitVotes"], no_stations),
         )
     )
-
-
-def read_count_xml(files: DataFrame) -> DataFrame:
-    """Shape of every well-formed count document.
-
-    ``n_contests`` counts Contest elements, ``n_stations`` ReportingUnitVotes elements
-    and ``n_selections`` the Selection elements inside them, headers included.
-    """
-    from ..operators.counts import spread_files
-
-    docs = parse_count_documents(spread_files(count_files(files)))
-    doc = F.when(F.col("well_formed"), F.col("doc"))
-    stations = stations_of(doc)
-    # One projection with explode of a one-element array keeps the parse evaluated once.
-    shaped = docs.select(
-        F.explode(
-            F.when(
-                F.col("well_formed"),
-                F.array(
-                    F.struct(
-                        F.col("file_id"),
-                        doc["ManagingAuthority"]["AuthorityIdentifier"]["_Id"].alias("gemeente_id"),
-                        _size0(contests(doc)).alias("n_contests"),
-                        F.size(stations).alias("n_stations"),
-                        F.aggregate(
-                            stations,
-                            F.lit(0).cast("bigint"),
-                            lambda acc, s: acc + _size0(s["Selection"]),
-                        ).alias("n_selections"),
-                    )
-                ),
-            )
-        ).alias("shape")
-    )
-    return shaped.select("shape.*")
-

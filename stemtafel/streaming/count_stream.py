@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
-from ..operators.counts import classify_count_files, document_gemeente_id, flatten_counts
+from ..operators.counts import classify_count_files, document_gemeente_id, file_rows, flatten_counts
 from ..sources.count_files import BINARY_FILE, COUNT_FILE_GLOB, read_binary_count_files
 from ..sources.staged import read_staged_votes, staged_ids, write_staged_votes
 
@@ -113,7 +113,7 @@ class CountFileStreamIngest:
         classify_count_files(files).write.mode("overwrite").parquet(docs_path)
         docs = spark.read.parquet(docs_path)
 
-        rejects = docs.filter(F.col("reason").isNotNull()).select("path", "reason")
+        rejects = file_rows(docs).filter(F.col("reason").isNotNull()).select("path", "reason")
         _write_batch_partition(rejects, batch_id, self.quarantine_dir)
 
         earlier = (
@@ -123,8 +123,8 @@ class CountFileStreamIngest:
             .unionByName(staged_ids(self.initial_staged))
             .distinct()
         )
-        good = docs.filter(F.col("reason").isNull()).select(
-            "path", "received_at", document_gemeente_id(F.col("doc")).alias("gemeente_id")
+        good = file_rows(docs).filter(F.col("reason").isNull()).select(
+            "path", "received_at", document_gemeente_id(F.col("head")).alias("gemeente_id")
         )
         first = F.min_by("path", F.struct("received_at", "path"))
         accepted = (

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stemtafel import schemas
 from stemtafel.operators import counts
-from stemtafel.sources.count_files import count_file_manifest, read_count_xml
+from stemtafel.operators.counts import read_count_xml
+from stemtafel.sources.count_files import count_file_manifest
 
 from . import fixtures as fx
 
@@ -72,7 +73,7 @@ def test_damaged_files_are_rejected_and_add_no_rows(spark):
     classified = counts.classify_count_files(files_df(spark, extra))
     good, rejects = counts.quarantine_bad_counts(classified)
     assert sorted(r["file_id"] for r in rejects.collect()) == [3, 4, 5, 6, 7]
-    assert sorted(r["file_id"] for r in good.select("file_id").collect()) == [1, 2]
+    assert sorted(r["file_id"] for r in good.select("file_id").distinct().collect()) == [1, 2]
     assert flat(spark, extra).count() == 12
 
 

@@ -43,12 +43,12 @@ def test_ingest_resumes_and_a_second_run_adds_nothing(spark, tmp_path):
     files = files_df(spark, [(3, "Gemeente tellingen/Telling_gemeente_0014_herzien.eml.xml", redelivery)])
     prior = staged_rows(spark, gid="0034")
     staged_dir = str(tmp_path / "staged")
-    first = ingest.ingest_count_files(spark, files, prior, staged_dir, str(tmp_path / "q1"), str(tmp_path / "w1"))
+    first = ingest.ingest_count_files(spark, files, prior, staged_dir, str(tmp_path / "q1"))
     rows = first.new_rows.collect()
     assert {r["gemeente_id"] for r in rows} == {"0014"}
     # The first path by code point wins: the original file, not the correction.
     assert sum(r["votes"] for r in rows) == 31
-    again = ingest.ingest_count_files(spark, files, prior, staged_dir, str(tmp_path / "q2"), str(tmp_path / "w2"))
+    again = ingest.ingest_count_files(spark, files, prior, staged_dir, str(tmp_path / "q2"))
     assert again.new_rows.count() == 0
     assert read_staged_votes(spark, staged_dir).count() == 8
 
@@ -58,11 +58,11 @@ def test_refresh_replaces_whole_municipalities(spark, tmp_path):
     files = files_df(spark, [(3, "Gemeente tellingen/Telling_gemeente_0014_herzien.eml.xml", correction)])
     staged_dir = str(tmp_path / "staged")
     write_staged_votes(staged_rows(spark, gid="0014").unionByName(staged_rows(spark, gid="0099")), staged_dir)
-    out = ingest.refresh_corrected_municipalities(spark, files, staged_dir, str(tmp_path / "q"), str(tmp_path / "w"))
+    out = ingest.refresh_corrected_municipalities(spark, files, staged_dir, str(tmp_path / "q"))
     sums = {r["gemeente_id"]: r["v"] for r in out.groupBy("gemeente_id").agg(F.sum("votes").alias("v")).collect()}
     assert sums == {"0014": 32, "0034": 19, "0099": 70}
     first = Counter(out.collect())
-    again = ingest.refresh_corrected_municipalities(spark, files, staged_dir, str(tmp_path / "q2"), str(tmp_path / "w2"))
+    again = ingest.refresh_corrected_municipalities(spark, files, staged_dir, str(tmp_path / "q2"))
     assert Counter(again.collect()) == first
 
 
