@@ -59,13 +59,26 @@ def _size0(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Hash-spread count files by ``file_id`` before they are cut into pieces.
+
+    A Parquet table of whole files can sit in a single row group, which would put the
+    cutting of every file into one task.
+    """
+    return files.repartition(_shuffle_partitions(files), "file_id")
+
+
 def spread_pieces(pieces: DataFrame) -> DataFrame:
     """Hash-spread pieces by (file, part) so that parses of one file run in many tasks.
 
-    The partition count follows ``spark.sql.shuffle.partitions`` and adaptive
-    execution, so it grows with the data instead of with the number of files.
+    The count is ``spark.sql.shuffle.partitions``, set for the data size: the parse
+    costs CPU per byte, so pieces are not merged into fewer, larger partitions.
     """
-    return pieces.repartition("file_id", "part")
+    return pieces.repartition(_shuffle_partitions(pieces), "file_id", "part")
 
 
 def file_verdicts(pieces: DataFrame) -> DataFrame:
@@ -130,7 +143,7 @@ def parsed_count_pieces(files: DataFrame) -> DataFrame:
     executors.
     """
     ensure_checkpoint_dir(files.sparkSession)
-    pieces = parse_count_pieces(spread_pieces(split_count_documents(count_files(files))))
+    pieces = parse_count_pieces(spread_pieces(split_count_documents(spread_files(count_files(files)))))
     return pieces.checkpoint(eager=True)
 
 

@@ -138,8 +138,6 @@ def split_count_documents(files: DataFrame) -> DataFrame:
     parsed separately, so one large file no longer means one long task. Other columns
     kept: ``file_id``, ``path``, ``received_at`` and ``content_length``.
     """
-    pieces = F.split(F.coalesce(F.col("content"), F.lit("")), STATION_OPEN)
-    stations = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
     close_len = len(STATION_CLOSE)
 
     def close_at(p: Column) -> Column:
@@ -152,18 +150,23 @@ def split_count_documents(files: DataFrame) -> DataFrame:
     def after_station(p: Column) -> Column:
         return F.when(close_at(p) > 0, F.substr(p, close_at(p) + close_len)).otherwise(F.lit(""))
 
-    envelope = F.concat(
-        F.coalesce(F.element_at(pieces, 1), F.lit("")),
-        F.array_join(F.transform(stations, after_station), ""),
-    )
-    texts = F.concat(F.array(envelope), F.transform(stations, station_text))
-    return files.select(
+    # Each step is its own projection, so the split runs once per file.
+    cut = files.select(
         "file_id",
         "path",
         "received_at",
         F.length("content").alias("content_length"),
-        F.posexplode(texts).alias("part", "text"),
+        F.split(F.coalesce(F.col("content"), F.lit("")), STATION_OPEN).alias("pieces"),
+    )
+    keys = ["file_id", "path", "received_at", "content_length"]
+    split = cut.select(
+        *keys,
+        F.coalesce(F.element_at("pieces", 1), F.lit("")).alias("head_text"),
+        F.slice("pieces", 2, F.greatest(F.size("pieces") - 1, F.lit(0))).alias("stations"),
     )
+    envelope = F.concat(F.col("head_text"), F.array_join(F.transform("stations", after_station), ""))
+    texts = F.concat(F.array(envelope), F.transform("stations", station_text))
+    return split.select(*keys, F.posexplode(texts).alias("part", "text"))
 
 
 def parse_count_pieces(pieces: DataFrame) -> DataFrame:
