@@ -147,6 +147,35 @@ def station_size_quantiles(vote: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
     )
 
 
+# Stations below this fraction of their municipality's median size are reported.
+TURNOUT_GAP_RATIO = 0.5
+
+
+def station_turnout_gap(
+    vote: DataFrame, ratio: float = TURNOUT_GAP_RATIO, accuracy: int = QUANTILE_ACCURACY
+) -> DataFrame:
+    """Stations whose candidate votes fall below ``ratio`` × their municipality's median.
+
+    A station far below the usual size of its municipality often has an incomplete
+    count (a missing party block or an unread page). Station size is the sum of
+    non-NULL votes (0 if none); the median comes from the same mergeable sketch as
+    ``station_size_quantiles``, so no municipality is gathered in one task, and the
+    one-row-per-municipality medians are joined back to the stations.
+    """
+    sizes = vote.groupBy("gemeente_id", "bureau_id").agg(_votes_sum().alias("bureau_votes"))
+    medians = sizes.groupBy(F.col("gemeente_id").alias("m_gemeente_id")).agg(
+        F.percentile_approx("bureau_votes", 0.5, accuracy).cast("bigint").alias("median_votes")
+    )
+    joined = sizes.join(medians, F.col("gemeente_id").eqNullSafe(F.col("m_gemeente_id")), "inner")
+    return joined.select(
+        "gemeente_id",
+        "bureau_id",
+        "bureau_votes",
+        "median_votes",
+        share(F.col("bureau_votes"), F.col("median_votes")).alias("size_ratio"),
+    ).filter(F.col("size_ratio") < ratio)
+
+
 def station_postcode_coverage(stations: DataFrame, postcode_area: DataFrame) -> DataFrame:
     """Whether each station's label postcode is a known postcode area."""
     known = postcode_area.select(F.col("postcode6").alias("known")).distinct()

@@ -61,6 +61,11 @@ def station_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.station_size_quantiles(_staged(spark, tables_dir))
 
 
+def station_turnout_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations far below their municipality's median size, to spot incomplete counts."""
+    return reports.station_turnout_gap(_staged(spark, tables_dir))
+
+
 def station_postcode_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each station reaches postcode data through its label."""
     return reports.station_postcode_coverage(
