@@ -123,6 +123,8 @@ def root_element(content: Column | str) -> Column:
 # A station element starts where this zero-width pattern matches and ends after STATION_CLOSE.
 STATION_OPEN = r"(?=<ReportingUnitVotes[\s>/])"
 STATION_CLOSE = "</ReportingUnitVotes>"
+# A station element written as one self-closing tag at the start of a piece.
+SELF_CLOSED_STATION = r"^(<ReportingUnitVotes(?:\s[^>]*)?/>)"
 # The minimal envelope that lets one station piece parse with the document schema.
 PIECE_PREFIX = "<EML><Count><Election><Contests><Contest>"
 PIECE_SUFFIX = "</Contest></Contests></Election></Count></EML>"
@@ -140,15 +142,27 @@ def split_count_documents(files: DataFrame) -> DataFrame:
     """
     close_len = len(STATION_CLOSE)
 
-    def close_at(p: Column) -> Column:
-        return F.instr(p, STATION_CLOSE)
+    def empty_station(p: Column) -> Column:
+        # A self-closing station element, or '' when the piece starts otherwise.
+        return F.regexp_extract(p, SELF_CLOSED_STATION, 1)
+
+    def station_end(p: Column) -> Column:
+        """Characters of the piece up to the end of its station, 0 when it never ends."""
+        closed = F.instr(p, STATION_CLOSE)
+        return (
+            F.when(F.length(empty_station(p)) > 0, F.length(empty_station(p)))
+            .when(closed > 0, closed + (close_len - 1))
+            .otherwise(F.lit(0))
+        )
 
     def station_text(p: Column) -> Column:
-        whole = F.when(close_at(p) > 0, F.substr(p, F.lit(1), close_at(p) + (close_len - 1))).otherwise(p)
+        end = station_end(p)
+        whole = F.when(end > 0, F.substr(p, F.lit(1), end)).otherwise(p)
         return F.concat(F.lit(PIECE_PREFIX), whole, F.lit(PIECE_SUFFIX))
 
     def after_station(p: Column) -> Column:
-        return F.when(close_at(p) > 0, F.substr(p, close_at(p) + close_len)).otherwise(F.lit(""))
+        end = station_end(p)
+        return F.when(end > 0, F.substr(p, end + 1)).otherwise(F.lit(""))
 
     # Each step is its own projection, so the split runs once per file.
     cut = files.select(

@@ -112,3 +112,42 @@ def test_manifest_takes_the_id_from_raw_text(spark):
     extra = [(3, "Gemeente tellingen/x.eml.xml", "no id here"), (4, "Gemeente tellingen/readme.txt", fx.ZUIDSTAD)]
     got = {r["file_id"]: r["gemeente_id"] for r in count_file_manifest(files_df(spark, extra)).collect()}
     assert got == {1: "0014", 2: "0034", 3: None}
+
+
+def test_station_pieces_match_whole_document_rules(spark):
+    # Made-up file with CRLF line ends, an empty self-closing station, a station whose
+    # label contains '>' and a normal one; all three are stations of one good file.
+    doc = fx.document(
+        "0080", "Pieceburg", "5", "Zuid",
+        [
+            "<ReportingUnitVotes/>",
+            fx.station("0080::SB1", "Stembureau A &gt; B", fx.alfa_beta(1, 2, 3, 4)),
+            fx.station("0080::SB2", "Stembureau Kerk", fx.alfa_beta(5, 6, 7, 8)),
+        ],
+    ).replace("\n", "\r\n")
+    extra = [(3, "Gemeente tellingen/Telling_0080.eml.xml", doc)]
+    classified = counts.classify_count_files(files_df(spark, extra)).filter(F.col("file_id") == 3)
+    assert {r["reason"] for r in classified.collect()} == {None}
+    shape = read_count_xml(files_df(spark, extra)).filter(F.col("file_id") == 3).first()
+    assert (shape["n_contests"], shape["n_stations"], shape["n_selections"]) == (1, 3, 12)
+    rows = flat(spark, extra).filter(F.col("file_id") == 3)
+    got = Counter((r["bureau_id"], r["bureau"], r["party"], r["candidate_nr"], r["votes"]) for r in rows.collect())
+    assert got == Counter(
+        [
+            ("0080::SB1", "Stembureau A > B", "Alfa", 1, 1), ("0080::SB1", "Stembureau A > B", "Alfa", 2, 2),
+            ("0080::SB1", "Stembureau A > B", "Beta", 1, 3), ("0080::SB1", "Stembureau A > B", "Beta", 2, 4),
+            ("0080::SB2", "Stembureau Kerk", "Alfa", 1, 5), ("0080::SB2", "Stembureau Kerk", "Alfa", 2, 6),
+            ("0080::SB2", "Stembureau Kerk", "Beta", 1, 7), ("0080::SB2", "Stembureau Kerk", "Beta", 2, 8),
+        ]
+    )
+
+
+def test_a_station_cut_short_rejects_the_whole_file(spark):
+    # Made-up file: the second station lost its closing tag; no row of the file is kept.
+    good_station = fx.station("0081::SB1", "Stembureau Dijk", fx.alfa_beta(1, 1, 1, 1))
+    broken = fx.station("0081::SB2", "Stembureau Molen", fx.alfa_beta(2, 2, 2, 2)).replace("</ReportingUnitVotes>", "")
+    doc = fx.document("0081", "Kortdorp", "5", "Zuid", [good_station, broken])
+    extra = [(3, "Gemeente tellingen/Telling_0081.eml.xml", doc)]
+    _, rejects = counts.quarantine_bad_counts(counts.classify_count_files(files_df(spark, extra)))
+    assert [r["file_id"] for r in rejects.filter(F.col("file_id") == 3).collect()] == [3]
+    assert flat(spark, extra).filter(F.col("file_id") == 3).count() == 0
