@@ -155,16 +155,8 @@ def split_count_documents(files: DataFrame) -> DataFrame:
             .otherwise(F.lit(0))
         )
 
-    def station_text(p: Column) -> Column:
-        end = station_end(p)
-        whole = F.when(end > 0, F.substr(p, F.lit(1), end)).otherwise(p)
-        return F.concat(F.lit(PIECE_PREFIX), whole, F.lit(PIECE_SUFFIX))
-
-    def after_station(p: Column) -> Column:
-        end = station_end(p)
-        return F.when(end > 0, F.substr(p, end + 1)).otherwise(F.lit(""))
-
-    # Each step is its own projection, so the split runs once per file.
+    # Each step is its own projection, so the split runs once per file and the end of
+    # each station is found once per piece.
     cut = files.select(
         "file_id",
         "path",
@@ -176,8 +168,19 @@ def split_count_documents(files: DataFrame) -> DataFrame:
     split = cut.select(
         *keys,
         F.coalesce(F.element_at("pieces", 1), F.lit("")).alias("head_text"),
-        F.slice("pieces", 2, F.greatest(F.size("pieces") - 1, F.lit(0))).alias("stations"),
+        F.transform(
+            F.slice("pieces", 2, F.greatest(F.size("pieces") - 1, F.lit(0))),
+            lambda p: F.struct(p.alias("text"), station_end(p).alias("end")),
+        ).alias("stations"),
     )
+
+    def station_text(st: Column) -> Column:
+        whole = F.when(st["end"] > 0, F.substr(st["text"], F.lit(1), st["end"])).otherwise(st["text"])
+        return F.concat(F.lit(PIECE_PREFIX), whole, F.lit(PIECE_SUFFIX))
+
+    def after_station(st: Column) -> Column:
+        return F.when(st["end"] > 0, F.substr(st["text"], st["end"] + 1)).otherwise(F.lit(""))
+
     envelope = F.concat(F.col("head_text"), F.array_join(F.transform("stations", after_station), ""))
     texts = F.concat(F.array(envelope), F.transform("stations", station_text))
     return split.select(*keys, F.posexplode(texts).alias("part", "text"))
