@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import share
+from ..functions.text import lenient_int
 from .views import station_sizes
 
 # Ranges of the per-party panels of the list-position chart (both bounds strict).
@@ -202,6 +203,45 @@ def candidate_votes_national(main: DataFrame) -> DataFrame:
     )
 
 
+# Seats of the chamber, and the share of the electoral quota (all votes / seats) that
+# elects a candidate on preference votes alone.
+CHAMBER_SEATS = 150
+PREFERENCE_SHARE = 0.25
+
+
+def preference_threshold_candidates(
+    vote: DataFrame, candidate: DataFrame, seats: int = CHAMBER_SEATS, share_of_quota: float = PREFERENCE_SHARE
+) -> DataFrame:
+    """Persons whose preference votes on one party's lists reach the preference threshold.
+
+    The threshold is ``share_of_quota`` × (all non-NULL votes / ``seats``). A person's
+    votes are summed over every district and position where the candidate table puts
+    them on that party's list. Votes are aggregated per list slot before the join, so
+    the join sees one row per slot, not per station; a slot's votes count once per
+    distinct person filling it.
+    """
+    slot_key = ["k", "party_id", "candidate_nr"]
+    slot_votes = vote.groupBy(
+        lenient_int("kieskring_id", signed=False, strip=False).alias("k"), "party_id", "candidate_nr"
+    ).agg(_votes_sum().alias("votes"))
+    persons = candidate.select(
+        F.col("kieskring_id").alias("k"), "party_id", "candidate_nr", "candidate_id",
+        "first_name", "infix", "last_name",
+    ).distinct()
+    per_person = (
+        slot_votes.join(persons, slot_key, "inner")
+        .groupBy("party_id", "candidate_id", "first_name", "infix", "last_name")
+        .agg(F.sum("votes").cast("bigint").alias("votes"))
+    )
+    total = vote.select(_votes_sum()).scalar()
+    threshold = F.lit(float(share_of_quota)) * total / F.lit(float(seats))
+    return (
+        per_person.select("*", total.alias("total_votes"), threshold.alias("threshold"))
+        .filter(F.col("votes") >= F.col("threshold"))
+        .orderBy(F.desc("votes"), F.asc_nulls_last("party_id"), "candidate_id")
+    )
+
+
 def top_candidates_per_party(main: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` persons with the most votes per party; ties at the cut are kept."""
     sums = (

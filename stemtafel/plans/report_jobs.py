@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import tables
 from ..operators import dimensions as dims
 from ..operators import reports
-from .star_jobs import lazy_main
+from .star_jobs import lazy_main, star_tables
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +66,13 @@ def station_turnout_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.station_turnout_gap(_staged(spark, tables_dir))
 
 
+def preference_threshold_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates elected on preference votes: a quarter of the electoral quota or more."""
+    return reports.preference_threshold_candidates(
+        _staged(spark, tables_dir), star_tables(spark, tables_dir)["candidate"]
+    )
+
+
 def station_postcode_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each station reaches postcode data through its label."""
     return reports.station_postcode_coverage(

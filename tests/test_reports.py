@@ -57,3 +57,43 @@ def test_station_turnout_gap_matches_brute_force(spark):
     assert ("0001", "0001::SB4", 0, 90) in want and ("0001", "0001::SB3", 10, 90) in want
     for r in got:
         assert r["size_ratio"] == pytest.approx(r["bureau_votes"] / r["median_votes"])
+
+
+def test_preference_threshold_candidates_matches_brute_force(spark):
+    # Made-up votes and candidate table: one person on two districts' lists, a repeated
+    # vote row, a district id written '01', NULL keys and votes, a slot without candidate
+    # and a candidate row listed twice.
+    votes = [
+        ("1", "b1", 1, 1, 100), ("1", "b2", 1, 1, 50), ("1", "b2", 1, 1, 50), ("2", "b3", 1, 1, 30),
+        ("1", "b1", 1, 2, 20), ("1", "b1", 2, 1, 40), ("01", "b4", 2, 1, 5),
+        (None, "b1", 2, 1, 7), ("1", "b1", None, 1, 9), ("1", "b1", 1, 3, None), ("3", "b5", 1, 1, 60),
+    ]
+    vote = spark.createDataFrame(
+        [("Alfa", p, nr, v, "Stembureau", b, "Gemeente", "0001", "Noord", k) for k, b, p, nr, v in votes],
+        schemas.STAGED_VOTE,
+    )
+    cands = [
+        (1, 1, 1, "aaaa", "Anna", None, "Visser"), (2, 1, 1, "aaaa", "Anna", None, "Visser"),
+        (1, 1, 2, "bbbb", "Bram", None, "Bos"), (1, 2, 1, "cccc", "Cor", "de", "Vries"),
+        (1, 2, 1, "cccc", "Cor", "de", "Vries"),
+    ]
+    candidate = spark.createDataFrame(
+        [(*c, "M", "nl") for c in cands],
+        "kieskring_id int, party_id int, candidate_nr int, candidate_id string, first_name string, "
+        "infix string, last_name string, gender string, language string",
+    )
+    seats, share_of_quota = 4, 0.25
+    total = sum(v for *_, v in votes if v is not None)
+    per_person = defaultdict(int)
+    for k, _, p, nr, v in votes:
+        if k is None or p is None or v is None:
+            continue
+        persons = {(c[3], c[1]) for c in cands if (c[0], c[1], c[2]) == (int(k), p, nr)}
+        for cid, party in persons:
+            per_person[(party, cid)] += v
+    threshold = share_of_quota * total / seats
+    want = {(p, cid, v) for (p, cid), v in per_person.items() if v >= threshold}
+    got = reports.preference_threshold_candidates(vote, candidate, seats=seats, share_of_quota=share_of_quota).collect()
+    assert {(r["party_id"], r["candidate_id"], r["votes"]) for r in got} == want == {(1, "aaaa", 230), (2, "cccc", 45)}
+    assert [r["candidate_id"] for r in got] == ["aaaa", "cccc"]
+    assert all(r["total_votes"] == total == 371 and r["threshold"] == pytest.approx(threshold) for r in got)
