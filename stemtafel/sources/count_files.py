@@ -136,7 +136,8 @@ def split_count_documents(files: DataFrame) -> DataFrame:
     One row per piece: ``part`` 0 is the document with every station element cut out
     (header, totals and closing tags; it keeps the file's start, so the root check
     still applies), ``part`` k is the k-th station wrapped in a minimal envelope.
-    A station without its closing tag stays whole, so it fails to parse. Pieces are
+    A station ends at its closing tag (or is one self-closing tag); a station without
+    either stays whole, so it fails to parse and rejects its file. Pieces are
     parsed separately, so one large file no longer means one long task. Other columns
     kept: ``file_id``, ``path``, ``received_at`` and ``content_length``.
     """
