@@ -57,6 +57,7 @@ def schedule_documents(
     most_repeats: int = 2,
     ramps: Sequence[tuple[float, float]] = ((1.0, 1.0), (0.5, 1.5), (1.5, 0.5)),
     slices: int = SLICES,
+    with_document: bool = False,
 ) -> DataFrame:
     """How many words the mix takes of each document, and when in training they are due.
 
@@ -71,18 +72,21 @@ def schedule_documents(
     each time that the document is read, the moment between 0 and 1 at which it starts.
     Rows are sorted over all partitions by their first position, documents that the mix
     leaves out last. Null and empty texts have no words and no position. Repeated rows
-    are separate documents of equal rank.
+    are separate documents of equal rank. ``with_document`` adds the whole row of ``docs``
+    as the struct ``document``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    carried = [F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")] if with_document else []
     sized = (
         docs.select(
-            "doc_id", "source",
+            "doc_id", "source", *carried,
             F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]++")), F.lit(0)).cast("long").alias("size"),
             F.xxhash64("doc_id").alias("turn"),
         )
         .withColumn("slice", F.pmod("turn", F.lit(slices)).cast("int"))
-        .checkpoint()
     )
+    if not with_document:
+        sized = sized.checkpoint()
     by_slice = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(by_slice.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, share, most_repeats)
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -120,12 +124,23 @@ def schedule_documents(
             "doc_id", "d.source", "size", "source_size", "target",
             F.aggregate("starts", F.lit(0).cast("long"), lambda n, x: n + F.least("size", end - x)).alias("taken"),
             F.transform("starts", due).alias("positions"),
+            *(["document"] if with_document else []),
         )
     )
     order = [F.get("positions", F.lit(0)).asc_nulls_last(), F.col("doc_id")]
     return scheduled.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the mix takes words of, in training order over all partitions.
+
+    Adds ``taken`` and ``positions`` (``schedule_documents``), which replace columns so named.
+    """
+    mixed = schedule_documents(docs, with_document=True).where("taken > 0")
+    kept = [F.col(f"document.`{c}`") for c in docs.columns if c.lower() not in ("taken", "positions")]
+    return mixed.select(*kept, "taken", "positions")
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, in training order."""
     return schedule_documents(read_table(spark, tables_dir, "documents")).select(
