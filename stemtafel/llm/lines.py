@@ -57,6 +57,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
         lines.groupBy("line")
         .agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
+        # Stored, so that the join below can split the documents of a very common line.
+        .checkpoint()
     )
     key, dropped = fresh_name(docs.columns, "dropped_from"), fresh_name(docs.columns, "dropped_lines")
     drops = (
