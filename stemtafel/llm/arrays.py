@@ -46,7 +46,7 @@ def key_filter(keys: DataFrame, bits: int = 24) -> np.ndarray:
     """
     places = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(1 << bits)).cast("int").alias("place"))
     rows = places.selectExpr("shiftright(place, 3) AS byte", "shiftleft(1, place & 7) AS bit")
-    found = rows.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = rows.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow().to_pandas()
     bitmap = np.zeros(1 << (bits - 3), dtype=np.uint8)
     bitmap[found["byte"].to_numpy(dtype=int)] = found["bits"].to_numpy(dtype=np.uint8)
     return bitmap

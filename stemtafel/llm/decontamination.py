@@ -153,7 +153,7 @@ def item_indexes(benchmark: DataFrame, index_items: int = INDEX_ITEMS) -> Iterat
     items = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("item_id"), "text").where("text IS NOT NULL")
     parts = -(-items.count() // index_items)
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toPandas()
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow().to_pandas()
         yield build_index(sorted(zip(rows["item_id"], rows["text"])))
 
 

@@ -25,13 +25,13 @@ from .words import hash_words, mix, text_slices
 #: The token after the last word of every text.
 END = np.uint64(0)
 #: Words whose counts every task holds, at most; those of rarer words are joined.
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 19
 
-CLASSES, MEMBERS = 32, 32
+CLASSES, MEMBERS = 16, 32
 _SLOTS = CLASSES * MEMBERS
 #: The most frequent words have slots of their own; other frequent words share the rest
 #: but for the last, which all rare and unknown words share.
-_OWN_SLOTS = _SLOTS - 128
+_OWN_SLOTS = _SLOTS - 64
 _CLASS_ROWS, _MEMBER_ROWS = 4096, 512
 _SHAPES = ((CLASSES,), (CLASSES, MEMBERS), (_CLASS_ROWS, CLASSES), (_MEMBER_ROWS, CLASSES, MEMBERS))
 _SIZE = sum(int(np.prod(s)) for s in _SHAPES)
@@ -85,11 +85,11 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 def build_vocabulary(counts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Vocabulary:
     """Totals and frequent words of a table of counts. Equally frequent words go together."""
-    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toArrow().to_pandas().sort_values("n", ascending=False)
     fits = sizes[sizes["words"].cumsum() <= frequent_words]
     tokens, words = int((sizes["n"] * sizes["words"]).sum()), int(sizes["words"].sum())
     least = int(fits["n"].min()) if len(fits) else 1 << 62
-    rows = counts.where(F.col("n") >= least).toPandas()
+    rows = counts.where(F.col("n") >= least).toArrow().to_pandas()
     hashes, n = rows["word"].to_numpy(dtype=np.int64).astype(np.uint64), rows["n"].to_numpy(dtype=np.int64)
     slots = (_OWN_SLOTS + mix(hashes) % np.uint64(_SLOTS - 1 - _OWN_SLOTS)).astype(np.int64)
     top = np.lexsort((hashes, -n))[:_OWN_SLOTS]
@@ -116,7 +116,10 @@ def start_weights(vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _context(tokens: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Rows of the class weights and of the member weights for the features of each token."""
+    """Rows of the class weights and of the member weights for the features of each token.
+
+    Classes see the last word, the one before it and both together; members the last word.
+    """
     back = [np.zeros_like(tokens), np.zeros_like(tokens)]
     back[0][1:], back[1][2:] = tokens[:-1], tokens[:-2]
     begins = starts[:-1][starts[:-1] < len(tokens)]
@@ -126,7 +129,7 @@ def _context(tokens: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray],
     last, skip = mix(back[0]), mix(back[1] + np.uint64(11))
     pair = mix(last + skip * np.uint64(3))
     rows = lambda x, n: (x % np.uint64(n)).astype(np.int64)
-    return [rows(x, _CLASS_ROWS) for x in (last, skip, pair)], [rows(x, _MEMBER_ROWS) for x in (last, skip)]
+    return [rows(x, _CLASS_ROWS) for x in (last, skip, pair)], [rows(last, _MEMBER_ROWS)]
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -148,11 +151,11 @@ def _predict(parts: list[np.ndarray], class_rows: list, member_rows: list, slots
 
 def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray, rate: float) -> None:
     """Add the mean change of each row, times the root of how many tokens share it."""
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # 16-bit keys sort in linear time
     kept = rows[order]
     starts = np.flatnonzero(np.append(True, kept[1:] != kept[:-1]))
     n = np.diff(np.append(starts, len(kept)))[:, None]
-    weights[kept[starts]] += rate * np.add.reduceat(changes[order], starts, axis=0) / np.sqrt(n)
+    weights[kept[starts]] += np.add.reduceat(changes[order], starts, axis=0) * (rate / np.sqrt(n)).astype(np.float32)
 
 
 def train_round(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, weights: np.ndarray, rate: float) -> np.ndarray | None:

@@ -126,7 +126,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, recall: f
     queries = classes.join(asked.select("class_id").distinct(), "class_id", "left_semi")
     n_queries = asked.count()
     longest = classes.agg(F.max(F.expr("sqrt(aggregate(embedding, 0D, (s, x) -> s + x * x))"))).first()[0]
-    sample = classes.orderBy(F.xxhash64("class_id"), "class_id").limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
+    sample = classes.orderBy(F.xxhash64("class_id"), "class_id").limit(SAMPLE_ROWS).select("embedding").toArrow().to_pandas()["embedding"]
     tables = fit_tables(np.stack(sample.to_numpy()), longest, k, recall)
     grid = tables.every_cell()
     key_of = {tuple(c): i for i, c in enumerate(grid)}

@@ -208,7 +208,7 @@ def train_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: i
         rows = np.zeros((0, width + 2 * n_labels + 1))
     else:
         sample = docs.where(turn <= last).select("text").mapInArrow(words, "row array<double>")
-        found = sample.orderBy(F.xxhash64("row"), "row").limit(sample_words).toPandas()["row"]
+        found = sample.orderBy(F.xxhash64("row"), "row").limit(sample_words).toArrow().to_pandas()["row"]
         rows = np.array([*found], dtype=float).reshape(len(found), width + 2 * n_labels + 1)
     return fit_field(*np.split(rows[:, :-1], [width, width + n_labels], axis=1), rows[:, -1].astype(int))
 

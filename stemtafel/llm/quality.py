@@ -185,7 +185,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = S
             yield pa.record_batch([batch.column(0), lists], ["doc_id", "features"])
 
     described = docs.where(turn <= last).select(F.col("doc_id").cast("long"), "text").mapInArrow(features, "doc_id long, features array<double>")
-    rows = described.join(known.where(turn <= last), "doc_id").select("doc_id", "features", "quality").toPandas().sort_values(["doc_id", "quality"])
+    rows = described.join(known.where(turn <= last), "doc_id").select("doc_id", "features", "quality").toArrow().to_pandas().sort_values(["doc_id", "quality"])
     if not len(rows):
         return none
     return fit_additive_model(np.stack(rows["features"].to_numpy()), rows["quality"].to_numpy(dtype=float))

@@ -27,6 +27,9 @@ from .words import hash_shingles, hash_words, mix, text_slices
 #: Counters of the table that ranks shingles by frequency; it has this size for any input.
 COUNTERS = 1 << 20
 LEADER_ROUNDS = 3
+#: Lists share their leaders, up to so many for one set in a round.
+LEADERS = 16
+_NEAR = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -76,28 +79,32 @@ def _index_entries(docs: DataFrame, counts: np.ndarray, size: int, percent: int)
     return docs.select("text").mapInArrow(entries, "shingle long, set_id long, n int, place int")
 
 
-def _shared_entries(entries: DataFrame) -> DataFrame:
-    """The entries of shingles that at least two different sets have."""
+def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
+    """The entries that may link with another one of their list.
+
+    Each entry is compared with the next few of its list; lists that are longer, and those
+    that a batch of rows cuts, stay whole.
+    """
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: pa.Table | None = None
-        linked = False  # whether the last row shares its shingle with the row before it
         for batch in batches:
             if not len(batch):
                 continue
-            table = pa.Table.from_batches([batch])
-            if last is not None:
-                table = pa.concat_tables([last, table])
-            shingle, sets = table["shingle"].to_numpy(), table["set_id"].to_numpy()
+            shingle, sets = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             new = np.append(True, (shingle[1:] != shingle[:-1]) | (sets[1:] != sets[:-1]))
-            table, shingle = table.filter(pa.array(new)), shingle[new]
-            same = shingle[1:] == shingle[:-1]
-            before = np.append(linked, same)
-            keep = before | np.append(same, False)
-            keep[-1], last, linked = False, table.slice(len(table) - 1), bool(before[-1])
-            yield from table.filter(pa.array(keep)).to_batches()
-        if linked:
-            yield from last.to_batches()
+            batch, shingle = batch.filter(pa.array(new)), shingle[new]
+            n, place = batch.column(2).to_numpy().astype(np.int64), batch.column(3).to_numpy()
+            starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+            lengths = np.diff(np.append(starts, len(shingle)))
+            whole = lengths > _NEAR + 1
+            whole[[0, -1]] = True
+            keep = np.repeat(whole, lengths)
+            for k in range(1, min(_NEAR, len(shingle) - 1) + 1):
+                left = np.minimum(n[k:] - place[k:], n[:-k] - place[:-k])
+                close = (shingle[k:] == shingle[:-k]) & (left * (100 + percent) >= percent * (n[k:] + n[:-k]))
+                keep[k:] |= close
+                keep[:-k] |= close
+            yield batch.filter(pa.array(keep))
 
     ordered = entries.repartition("shingle").sortWithinPartitions("shingle", "set_id")
     return ordered.mapInArrow(shared, "shingle long, set_id long, n int, place int")
@@ -116,7 +123,7 @@ def _pairs(joined: DataFrame) -> DataFrame:
 
 def _leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
     """Each list's sets with the list's leader, the set that comes first in this round's order."""
-    order = F.xxhash64("set_id", F.pmod("shingle", F.lit(4)), F.lit(turn))
+    order = F.xxhash64("set_id", F.pmod("shingle", F.lit(LEADERS)), F.lit(turn))
     leaders = entries.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "set_id", "n", "place", "component")).alias("y"))
     return _pairs(entries.alias("x").join(leaders.select("shingle", "y.*").alias("y"), "shingle").where(_may_link(percent)))
 
@@ -187,7 +194,7 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) ->
 
     described = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, set_id long, n_shingles long").checkpoint()
     counts = sum_over_tasks(docs.select("text"), count, COUNTERS, np.uint32)
-    entries = _shared_entries(_index_entries(docs, counts, size, percent)).checkpoint()
+    entries = _shared_entries(_index_entries(docs, counts, size, percent), percent).checkpoint()
     indexed = key_filter(entries.select("set_id"))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
