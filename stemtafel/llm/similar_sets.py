@@ -111,9 +111,17 @@ def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(percent: int) -> Column:
-    """Whether entries ``x`` and ``y`` of one list, of different groups, can be similar enough."""
+    """Whether entries ``x`` and ``y`` of one list, of different groups, can be similar enough.
+
+    Jaccard distance is a metric: sets whose distances to a third set differ by more than
+    the limit are themselves further apart than that.
+    """
     left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    return (F.col("x.component") != F.col("y.component")) & (left >= _least_overlap(F.col("x.n"), F.col("y.n"), percent))
+    apart = (F.col("x.known") == F.col("y.known")) & (F.abs(F.col("x.away") - F.col("y.away")) > 1 - percent / 100 + 1e-9)
+    return (
+        (F.col("x.component") != F.col("y.component")) & (left >= _least_overlap(F.col("x.n"), F.col("y.n"), percent))
+        & ~F.coalesce(apart, F.lit(False))
+    )
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
@@ -124,7 +132,7 @@ def _pairs(joined: DataFrame) -> DataFrame:
 def _leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
     """Each list's sets with the list's leader, the set that comes first in this round's order."""
     order = F.xxhash64("set_id", F.pmod("shingle", F.lit(LEADERS)), F.lit(turn))
-    leaders = entries.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "set_id", "n", "place", "component")).alias("y"))
+    leaders = entries.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "set_id", "n", "place", "component", "known", "away")).alias("y"))
     return _pairs(entries.alias("x").join(leaders.select("shingle", "y.*").alias("y"), "shingle").where(_may_link(percent)))
 
 
@@ -142,29 +150,44 @@ def _remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return _pairs(outside.alias("x").join(mixed.alias("y"), "shingle").where(_may_link(percent) & once))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    wanted = key_filter(pairs.select(F.explode(F.array("a", "b"))))
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs with the Jaccard distance of their whole sets, and whether they link."""
+    wanted = key_filter(pairs.select("a").union(pairs.select("b")))
 
     @F.pandas_udf("boolean")
     def is_wanted(keys: pd.Series) -> pd.Series:
         return pd.Series(may_hold(wanted, keys.to_numpy(dtype=np.int64)))
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    @F.pandas_udf("away double, linked boolean")
+    def compare(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         answers = []
         for a, b in zip(left, right):
             a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
             common = len(np.intersect1d(a, b, assume_unique=True))
-            answers.append(100 * common >= percent * (len(a) + len(b) - common))
-        return pd.Series(answers, dtype=bool)
+            union = len(a) + len(b) - common
+            answers.append((1 - common / union, 100 * common >= percent * union))
+        return pd.DataFrame(answers, columns=["away", "linked"])
 
     needed = sets.where(is_wanted("set_id"))
     return (
         pairs.join(needed.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
         .join(needed.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
-        .where(similar("left", "right")).select("a", "b")
+        .select("a", "b", compare("left", "right").alias("found")).select("a", "b", "found.*")
+    )
+
+
+def _label(entries: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
+    """Entries with their set's group, and its distance ``away`` from one set ``known``.
+
+    Of the sets that a set was compared with, the first in a fixed order is taken, so that
+    the members of a large group know the same one.
+    """
+    both = compared.select("a", "b", "away").union(compared.select("b", "a", "away")).toDF("set_id", "known", "away")
+    known = both.groupBy("set_id").agg(F.min(F.struct(F.xxhash64("known").alias("order"), "known", "away")).alias("first"))
+    labels = known.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", F.coalesce("component", "set_id").alias("component"), "first.known", "first.away"
     )
+    return entries.join(labels, "set_id", "left").select(*entries.columns, F.coalesce("component", "set_id").alias("component"), "known", "away")
 
 
 def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -208,19 +231,19 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) ->
             yield _batches(rows, [("set_id", pa.int64()), ("shingles", pa.binary())])
 
     sets = docs.select("text").mapInArrow(whole_sets, "set_id long, shingles binary").dropDuplicates(["set_id"]).checkpoint()
-    groups = None
+    labelled = entries.selectExpr("*", "set_id AS component", "CAST(NULL AS long) AS known", "CAST(NULL AS double) AS away")
+    compared = groups = None
     for turn in range(LEADER_ROUNDS + 1):
-        if groups is None:
-            labelled = entries.withColumn("component", F.col("set_id"))
-        else:
-            labelled = entries.join(groups, F.col("set_id") == F.col("node"), "left").select(
-                *entries.columns, F.coalesce("component", "set_id").alias("component")
-            )
-        pairs = (_leader_pairs(labelled, percent, turn) if turn < LEADER_ROUNDS else _remaining_pairs(labelled, percent)).checkpoint()
-        links = _linked(pairs, sets, percent)
+        pairs = _leader_pairs(labelled, percent, turn) if turn < LEADER_ROUNDS else _remaining_pairs(labelled, percent)
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        found = _compare(pairs.checkpoint(), sets, percent).checkpoint()
+        links = found.where("linked").select("a", "b")
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        compared = found if compared is None else compared.unionByName(found)
         groups = connected_components(links)
+        labelled = _label(entries, groups, compared)
     member = described.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
     ).checkpoint()
