@@ -23,7 +23,10 @@ AUTHORITY_ID_PATTERN = r'AuthorityIdentifier Id="(\d+)"'
 # Root element name of a count document.
 ROOT_ELEMENT = "EML"
 # The first element name after an optional byte order mark, declaration and comments.
-_ROOT_PATTERN = r'^\x{FEFF}?\s*(?:<\?xml(?:[^?]|\?(?!>))*\?>\s*)?(?:<!--(?:[^-]|-(?!->))*-->\s*)*<([A-Za-z_][-A-Za-z0-9_.:]*)'
+_ROOT_PATTERN = r"(?s)^\x{FEFF}?\s*(?:<\?xml(?>.*?\?>)\s*)?(?:<!--(?>.*?-->)\s*)*+<([A-Za-z_][-A-Za-z0-9_.:]*)"
+# Anything but white space and processing instructions after the first end of the root.
+_AFTER_ROOT = rf"</{ROOT_ELEMENT}\s*+>\s*+(?!<\?)\S"
+_CDATA_OPEN, _CDATA_CLOSE = "<![CDATA[", "]]>"
 
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -130,6 +133,27 @@ PIECE_PREFIX = "<EML><Count><Election><Contests><Contest>"
 PIECE_SUFFIX = "</Contest></Contests></Election></Count></EML>"
 
 
+def plain_markup(content: Column | str) -> Column:
+    """The same document without comments and with CDATA sections as escaped text.
+
+    After this, every ``<`` followed by a name is a tag. A comment or section that never
+    ends stays as it is, so that the document fails to parse.
+    """
+    text = F.col(content) if isinstance(content, str) else content
+    uncommented = F.regexp_replace(text, r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->", "$1")
+
+    def escaped(piece: Column) -> Column:
+        end = F.instr(piece, _CDATA_CLOSE)
+        data = F.substr(piece, F.lit(len(_CDATA_OPEN) + 1), end - len(_CDATA_OPEN) - 1)
+        for mark, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+            data = F.replace(data, F.lit(mark), F.lit(entity))
+        plain = F.concat(data, F.substr(piece, end + len(_CDATA_CLOSE)))
+        return F.when(F.startswith(piece, F.lit(_CDATA_OPEN)) & (end > 0), plain).otherwise(piece)
+
+    pieces = F.split(uncommented, r"(?=<!\[CDATA\[)")
+    return F.when(F.contains(text, F.lit(_CDATA_OPEN)), F.array_join(F.transform(pieces, escaped), "")).otherwise(uncommented)
+
+
 def split_count_documents(files: DataFrame) -> DataFrame:
     """Cut each count file into pieces at its station elements, before any parse.
 
@@ -163,7 +187,7 @@ def split_count_documents(files: DataFrame) -> DataFrame:
         "path",
         "received_at",
         F.length("content").alias("content_length"),
-        F.split(F.coalesce(F.col("content"), F.lit("")), STATION_OPEN).alias("pieces"),
+        F.split(F.coalesce(plain_markup("content"), F.lit("")), STATION_OPEN).alias("pieces"),
     )
     keys = ["file_id", "path", "received_at", "content_length"]
     split = cut.select(
@@ -191,11 +215,12 @@ def parse_count_pieces(pieces: DataFrame) -> DataFrame:
     """Parse each piece into the declared EML schema.
 
     Adds ``doc`` and ``well_formed`` (parsed without error; for part 0 also a non-empty
-    file with root ``EML``) and drops the text. A damaged piece yields a NULL document
+    file with root ``EML`` and nothing after it) and drops the text. A damaged piece yields a NULL document
     and ``well_formed`` false instead of failing the job.
     """
     parsed = F.from_xml(F.col("text"), schemas.EML_DOCUMENT, XML_OPTIONS)
-    envelope_ok = (F.col("content_length") > 0) & (root_element("text") == F.lit(ROOT_ELEMENT))
+    one_root = (root_element("text") == F.lit(ROOT_ELEMENT)) & ~F.col("text").rlike(_AFTER_ROOT)
+    envelope_ok = (F.col("content_length") > 0) & one_root
     with_doc = pieces.withColumn("doc", parsed)
     ok = F.col("doc").isNotNull() & F.col(f"doc.{schemas.CORRUPT_COLUMN}").isNull()
     return with_doc.withColumn(

@@ -77,6 +77,28 @@ def test_damaged_files_are_rejected_and_add_no_rows(spark):
     assert flat(spark, extra).count() == 12
 
 
+def test_markup_that_only_looks_like_stations_or_roots(spark):
+    """Comments and CDATA hold no stations, and a document ends with its root."""
+    one = fx.document("0070", "Proefstad", "3", "Oost", [fx.station("0070::SB1", "Stembureau Hal", fx.alfa_beta(1, 1, 1, 1))])
+    hidden = fx.station("0070::SB2", "Stembureau Weg", fx.alfa_beta(5, 5, 5, 5))
+    start = one.index("<EML")
+    texts = {
+        3: f"{one} and more",
+        4: one + one[start:],
+        5: one.replace("<ReportingUnitVotes", f"<!-- {hidden} --><ReportingUnitVotes", 1),
+        6: f"{one[:start]}<!--{'- x' * 40_000}-->{one[start:]}",
+        7: one.replace("Stembureau Hal", "<![CDATA[Hal <ReportingUnitVotes > & <!-- zaal -->]]>"),
+        8: one.replace("</EML>", "<!-- never closed </EML>"),
+        9: f"{one}\n<!-- checked -->\n",
+    }
+    extra = [(i, f"Gemeente tellingen/Telling_{i}.eml.xml", text) for i, text in texts.items()]
+    rows = flat(spark, extra).filter("gemeente_id = '0070'")
+    assert {r["file_id"]: r["count"] for r in rows.groupBy("file_id").count().collect()} == {5: 4, 6: 4, 7: 4, 9: 4}
+    assert {r["bureau"] for r in rows.filter("file_id = 7").collect()} == {"Hal <ReportingUnitVotes > & <!-- zaal -->"}
+    _, rejects = counts.quarantine_bad_counts(counts.classify_count_files(files_df(spark, extra)))
+    assert sorted(r["file_id"] for r in rejects.collect()) == [3, 4, 8]
+
+
 def test_lenient_votes_and_nameless_header(spark):
     # Made-up file: a bad count, a padded count, an empty count and a header without name.
     doc = fx.document(
