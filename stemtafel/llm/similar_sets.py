@@ -5,8 +5,9 @@ shingles only: two sets that are similar enough share one of them. Within an ind
 the sizes and the position of the shared shingle bound the overlap, and pairs whose bound
 is too low are skipped. Answers of similar sets are derived from each other: each list
 first compares all its sets with one leader, and sets that are linked already are not
-compared again. After a few such rounds only pairs between different groups are left, and
-all of those are compared. So a group of thousands of copies costs no more than its size.
+compared again. After a few such rounds only pairs between different groups are left. All
+of those are compared: first by small sketches that bound the distance from below, then,
+where the bound leaves a link possible, by their whole sets. So a group of thousands of copies costs no more than its size.
 """
 
 from __future__ import annotations
@@ -45,6 +46,24 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).astype(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """For 4 to 8 cells per shingle, whether the cell holds an odd number of them."""
+    cells = 1 << max(3, (4 * len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1, bitorder="little").tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of how many shingles are in only one of two sets, from their sketches.
+
+    Shared shingles cancel out, so each differing cell stands for at least one shingle that
+    is not shared. The larger sketch is folded to the size of the smaller one.
+    """
+    left, right = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    size = min(len(left), len(right))
+    differing = np.bitwise_xor.reduce(left.reshape(-1, size)) ^ np.bitwise_xor.reduce(right.reshape(-1, size))
+    return int(np.bitwise_count(differing).sum())
+
+
 def _least_overlap(a: Column, b: Column, percent: int) -> Column:
     """Shared shingles that sets of sizes ``a`` and ``b`` need: o / (a + b - o) >= percent / 100."""
     return F.ceil((a + b) * percent / F.lit(100 + percent))
@@ -150,6 +169,21 @@ def _remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return _pairs(outside.alias("x").join(mixed.alias("y"), "shingle").where(_may_link(percent) & once))
 
 
+def _drop_distant(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches leave a link possible; only those need their whole sets."""
+
+    @F.pandas_udf("boolean")
+    def close(left: pd.Series, right: pd.Series, total: pd.Series) -> pd.Series:
+        differing = np.array([_least_difference(a, b) for a, b in zip(left, right)], dtype=np.int64)
+        return pd.Series(differing * (100 + percent) <= (100 - percent) * total.to_numpy())
+
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("n").alias(f"n_{name}"))
+
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+    return joined.where(close("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs with the Jaccard distance of their whole sets, and whether they link."""
     wanted = key_filter(pairs.select("a").union(pairs.select("b")))
@@ -227,17 +261,20 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) ->
             for own in shingle_sets(batch.column(0), size):
                 if len(own) and (key := _set_id(own)) not in seen and may_hold(indexed, np.array([key]))[0]:
                     seen.add(key)
-                    rows.append((key, own.tobytes()))
-            yield _batches(rows, [("set_id", pa.int64()), ("shingles", pa.binary())])
+                    rows.append((key, len(own), _sketch(own), own.tobytes()))
+            yield _batches(rows, [("set_id", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.binary())])
 
-    sets = docs.select("text").mapInArrow(whole_sets, "set_id long, shingles binary").dropDuplicates(["set_id"]).checkpoint()
+    sets = docs.select("text").mapInArrow(whole_sets, "set_id long, n long, sketch binary, shingles binary").dropDuplicates(["set_id"]).checkpoint()
     labelled = entries.selectExpr("*", "set_id AS component", "CAST(NULL AS long) AS known", "CAST(NULL AS double) AS away")
     compared = groups = None
     for turn in range(LEADER_ROUNDS + 1):
         pairs = _leader_pairs(labelled, percent, turn) if turn < LEADER_ROUNDS else _remaining_pairs(labelled, percent)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        found = _compare(pairs.checkpoint(), sets, percent).checkpoint()
+        pairs = pairs.checkpoint()
+        if turn == LEADER_ROUNDS:
+            pairs = _drop_distant(pairs, sets, percent).checkpoint()
+        found = _compare(pairs, sets, percent).checkpoint()
         links = found.where("linked").select("a", "b")
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
