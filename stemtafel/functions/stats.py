@@ -73,8 +73,6 @@ def _truncated_power_basis(t, scaled: Sequence[float], pos_cube):
     last = scaled[-1]
 
     def d(j: int):
-        if last - scaled[j] <= 0:
-            raise ValueError("tied spline knots make the basis singular")
         return (pos_cube(t - scaled[j]) - pos_cube(t - last)) / (last - scaled[j])
 
     d_last = d(len(scaled) - 2)
@@ -82,11 +80,10 @@ def _truncated_power_basis(t, scaled: Sequence[float], pos_cube):
 
 
 def _scaled_knots(knots: Sequence[float]) -> tuple[float, float, list[float]]:
-    ks = [float(k) for k in knots]
-    lo, hi = ks[0], ks[-1]
-    width = hi - lo
-    if width <= 0:
+    ks = sorted({float(k) for k in knots})
+    if len(ks) < 2:
         raise ValueError("spline knots span no range")
+    lo, width = ks[0], ks[-1] - ks[0]
     return lo, width, [(k - lo) / width for k in ks]
 
 

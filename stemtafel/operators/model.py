@@ -16,6 +16,7 @@ the driver.
 from __future__ import annotations
 
 import json
+import logging
 import math
 from dataclasses import dataclass, field
 
@@ -28,6 +29,8 @@ from pyspark.sql import types as T
 
 from ..functions.stats import log_choose, natural_spline_basis, xlogx
 
+LOG = logging.getLogger(__name__)
+
 # Quantiles of the inner spline knots (natural spline with five degrees of freedom).
 INNER_KNOT_QUANTILES = (0.2, 0.4, 0.6, 0.8)
 SPLINE_COLUMNS = [f"spline_{j}" for j in range(1, 6)]
@@ -134,7 +137,8 @@ class ShareModel:
 
 
 def _features(pooled_used: DataFrame, knots: list[float] | None) -> DataFrame:
-    basis = natural_spline_basis(F.col("candidate_nr"), knots) if knots else []
+    # Positions that are all the same leave nothing for a spline to describe.
+    basis = natural_spline_basis(F.col("candidate_nr"), knots) if len(set(knots or [])) > 1 else []
     return pooled_used.select(
         "*",
         *[b.alias(name) for b, name in zip(basis, SPLINE_COLUMNS)],
@@ -163,7 +167,9 @@ def fit_vote_share_model(
         warnings.append("only one party level: no party terms")
         with_party = False
     encoder = OneHotEncoder(inputCol="party_index", outputCol="party_vec", dropLast=True)
-    spline_cols = SPLINE_COLUMNS if with_spline else []
+    spline_cols = [name for name in SPLINE_COLUMNS if name in data.columns]
+    if with_spline and len(spline_cols) < len(SPLINE_COLUMNS):
+        warnings.append(f"tied knots: {len(spline_cols)} of {len(SPLINE_COLUMNS)} spline terms")
     assembler = VectorAssembler(
         inputCols=(["party_vec"] if with_party else []) + spline_cols + ["cohort"],
         outputCol="features",
@@ -197,6 +203,8 @@ def fit_vote_share_model(
         errors = [float("nan")] * (len(coefficients) + 1)
     if any(math.isnan(e) or math.isinf(e) for e in errors):
         warnings.append("singular or degenerate fit: standard errors are not finite")
+    for warning in warnings:
+        LOG.warning("vote share model: %s", warning)
     # Spark lists the intercept's standard error last.
     return ShareModel(
         pipeline=pipeline,

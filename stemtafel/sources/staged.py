@@ -16,12 +16,13 @@ from .. import schemas
 def write_staged_votes(rows: DataFrame, staged_dir: str) -> None:
     """Write vote rows into ``staged_dir``, one partition folder per municipality.
 
-    Rows of a municipality are spread over writer tasks by station, so a large
-    municipality does not fall to a single task.
+    Rows are gathered by municipality; adaptive execution merges small partitions and
+    splits large ones, so the number of files follows the data and a large municipality
+    does not fall to a single task.
     """
     (
         rows.select(*schemas.STAGED_VOTE_COLUMNS)
-        .repartition("gemeente_id", "bureau_id")
+        .hint("rebalance", F.col("gemeente_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("gemeente_id")

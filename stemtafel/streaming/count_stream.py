@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
-from ..operators.counts import classify_count_files, document_gemeente_id, file_rows, flatten_counts
-from ..sources.count_files import BINARY_FILE, COUNT_FILE_GLOB, read_binary_count_files
+from ..operators.counts import REASON_EMPTY, classify_count_files, document_gemeente_id, file_rows, flatten_counts
+from ..sources.count_files import BINARY_FILE, COUNT_FILE_GLOB, read_binary_count_files, scan_count_folder
 from ..sources.staged import read_staged_votes, staged_ids, write_staged_votes
 
 LEDGER = T.StructType(
@@ -165,8 +165,19 @@ class CountFileStreamIngest:
         except AnalysisException:
             return spark.createDataFrame([], schemas.STAGED_VOTE)
 
-    def rejects(self, spark: SparkSession) -> DataFrame:
-        return _read_batches(spark, self.quarantine_dir, REJECTS)
+    def rejects(self, spark: SparkSession, root: str | None = None, folder: str | None = None) -> DataFrame:
+        """Rejected files with the reason and their batch.
+
+        A file stream never delivers zero-length files. With the landing folder
+        ``root/folder`` given, those that lie there now are listed too, without a batch.
+        """
+        stored = _read_batches(spark, self.quarantine_dir, REJECTS)
+        if root is None or folder is None:
+            return stored
+        empty = scan_count_folder(spark, root, folder).filter(F.col("size_bytes") == 0).select(
+            "path", F.lit(REASON_EMPTY).alias("reason"), F.lit(None).cast("bigint").alias("batch_id")
+        )
+        return stored.unionByName(empty)
 
     def party_totals(self, spark: SparkSession) -> DataFrame:
         """Running national totals per party id: earlier staged rows plus accepted files."""

@@ -38,6 +38,14 @@ def test_staging_keeps_text_ids_and_repeats(spark, tmp_path):
     assert {r["gemeente_id"] for r in back.collect()} == {"0070"}
 
 
+def test_staged_files_follow_the_data_not_the_tasks(spark, tmp_path):
+    rows = [("Alfa", 1, 1, 5, "Hal", f"{g}::SB{k}", "Stad", g, "West", "4") for g in ("0001", "0002") for k in range(200)]
+    staged = spark.createDataFrame(rows, schemas.STAGED_VOTE).repartition(16)
+    write_staged_votes(staged, str(tmp_path / "staged"))
+    assert len(list((tmp_path / "staged").glob("*/*.parquet"))) == 2
+    assert Counter(read_staged_votes(spark, str(tmp_path / "staged")).collect()) == Counter(staged.collect())
+
+
 def test_ingest_resumes_and_a_second_run_adds_nothing(spark, tmp_path):
     redelivery = fx.NOORDDORP.replace(">10<", ">11<")
     files = files_df(spark, [(3, "Gemeente tellingen/Telling_gemeente_0014_herzien.eml.xml", redelivery)])
@@ -103,5 +111,10 @@ def test_stream_stages_each_municipality_once_and_survives_restart(spark, tmp_pa
     # The correction arrived later, so the first delivery of 0014 stays.
     assert sums == {"0014": 31, "0034": 19}
     assert [r["path"] for r in state.rejects(spark).collect()] == ["Gemeente tellingen/kapot.eml.xml"]
+    write_folder(root, [(5, "Gemeente tellingen/leeg.eml.xml", rows[0][2], "")])
+    assert {r["path"]: r["batch_id"] is None for r in state.rejects(spark, root, "Gemeente tellingen").collect()} == {
+        "Gemeente tellingen/kapot.eml.xml": False,
+        "Gemeente tellingen/leeg.eml.xml": True,
+    }
     totals = {r["party_id"]: (r["votes"], r["n_stations"]) for r in state.party_totals(spark).collect()}
     assert totals == {1: (29 + 70, 4), 2: (21, 3)}

@@ -84,3 +84,12 @@ def test_what_if_for_20_of_1000(spark):
     assert r["target_votes"] == 20 and r["total_votes"] == 1000
     assert r["p_new"] == pytest.approx(27 / 370)
     assert (r["lo"], r["hi"]) == (57, 89)
+
+
+def test_tied_knots_are_reported_and_the_fit_goes_on(spark):
+    rows = [(p, nr, 5 + 3 * nr + 7 * c, 200, bool(c)) for p in ("Alfa", "Beta") for nr in (1, 2, 3, 4) for c in (0, 1)]
+    frame = spark.createDataFrame(rows, "party string, candidate_nr int, votes int, bureau_votes bigint, in_cohort boolean")
+    fit = model.fit_vote_share_model(model.pool_frame(frame), [1.0, 1.0, 1.0, 2.0, 4.0, 4.0])
+    assert [t for t in fit.terms if t.startswith("spline")] == ["spline_1", "spline_2"]
+    assert any("tied knots" in w for w in fit.warnings)
+    assert all(math.isfinite(e) and e < 10 for e in fit.std_errors)
