@@ -6,8 +6,9 @@ the sizes and the position of the shared shingle bound the overlap, and pairs wh
 is too low are skipped. Answers of similar sets are derived from each other: each list
 first compares all its sets with one leader, and sets that are linked already are not
 compared again. After a few such rounds only pairs between different groups are left. All
-of those are compared: first by small sketches that bound the distance from below, then,
-where the bound leaves a link possible, by their whole sets. So a group of thousands of copies costs no more than its size.
+of those are compared. Every comparison starts with small sketches that bound the distance
+from below; whole sets are made only where the bound leaves a link possible. So a group of thousands of
+copies costs no more than its size.
 """
 
 from __future__ import annotations
@@ -133,10 +134,12 @@ def _may_link(percent: int) -> Column:
     """Whether entries ``x`` and ``y`` of one list, of different groups, can be similar enough.
 
     Jaccard distance is a metric: sets whose distances to a third set differ by more than
-    the limit are themselves further apart than that.
+    the limit are themselves further apart than that. The larger distance may be a lower
+    bound, the smaller one must be exact.
     """
     left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    apart = (F.col("x.known") == F.col("y.known")) & (F.abs(F.col("x.away") - F.col("y.away")) > 1 - percent / 100 + 1e-9)
+    nearer_is_exact = F.when(F.col("x.away") < F.col("y.away"), F.col("x.exact")).otherwise(F.col("y.exact"))
+    apart = (F.col("x.known") == F.col("y.known")) & (F.abs(F.col("x.away") - F.col("y.away")) > 1 - percent / 100 + 1e-9) & nearer_is_exact
     return (
         (F.col("x.component") != F.col("y.component")) & (left >= _least_overlap(F.col("x.n"), F.col("y.n"), percent))
         & ~F.coalesce(apart, F.lit(False))
@@ -151,7 +154,7 @@ def _pairs(joined: DataFrame) -> DataFrame:
 def _leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
     """Each list's sets with the list's leader, the set that comes first in this round's order."""
     order = F.xxhash64("set_id", F.pmod("shingle", F.lit(LEADERS)), F.lit(turn))
-    leaders = entries.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "set_id", "n", "place", "component", "known", "away")).alias("y"))
+    leaders = entries.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "set_id", "n", "place", "component", "known", "away", "exact")).alias("y"))
     return _pairs(entries.alias("x").join(leaders.select("shingle", "y.*").alias("y"), "shingle").where(_may_link(percent)))
 
 
@@ -169,29 +172,43 @@ def _remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return _pairs(outside.alias("x").join(mixed.alias("y"), "shingle").where(_may_link(percent) & once))
 
 
-def _drop_distant(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sketches leave a link possible; only those need their whole sets."""
+def _bound(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs with a lower bound ``away`` of their distance, and whether it leaves a link possible."""
 
-    @F.pandas_udf("boolean")
-    def close(left: pd.Series, right: pd.Series, total: pd.Series) -> pd.Series:
-        differing = np.array([_least_difference(a, b) for a, b in zip(left, right)], dtype=np.int64)
-        return pd.Series(differing * (100 + percent) <= (100 - percent) * total.to_numpy())
+    @F.pandas_udf("long")
+    def least_difference(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([_least_difference(a, b) for a, b in zip(left, right)], dtype="int64")
 
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("n").alias(f"n_{name}"))
+        return sketches.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("text_key", "n", "sketch")))
 
-    joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    return joined.where(close("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
+    differing, total = F.col("differing"), F.col("n_a") + F.col("n_b")
+    return (
+        pairs.join(side("a"), "a").join(side("b"), "b").withColumn("differing", least_difference("sketch_a", "sketch_b"))
+        .select("a", "b", "text_key_a", "text_key_b", (2 * differing / (total + differing)).alias("away"), (differing * (100 + percent) <= total * (100 - percent)).alias("close"))
+    )
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs with the Jaccard distance of their whole sets, and whether they link."""
-    wanted = key_filter(pairs.select("a").union(pairs.select("b")))
+def _whole_sets(docs: DataFrame, text_keys: DataFrame, size: int) -> DataFrame:
+    """The sets of the texts with these keys, and perhaps of a few others."""
+    wanted = key_filter(text_keys)
 
     @F.pandas_udf("boolean")
     def is_wanted(keys: pd.Series) -> pd.Series:
         return pd.Series(may_hold(wanted, keys.to_numpy(dtype=np.int64)))
 
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(_set_id(own), own.tobytes()) for own in shingle_sets(batch.column(0), size) if len(own)]
+            yield _batches(rows, [("set_id", pa.int64()), ("shingles", pa.binary())])
+
+    texts = docs.select("text").where(is_wanted(F.xxhash64("text")))
+    return texts.mapInArrow(sets, "set_id long, shingles binary").dropDuplicates(["set_id"])
+
+
+def _compare(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs with their Jaccard distance, whether it is ``exact`` or a lower bound, and whether they link."""
+
     @F.pandas_udf("away double, linked boolean")
     def compare(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         answers = []
@@ -202,12 +219,15 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             answers.append((1 - common / union, 100 * common >= percent * union))
         return pd.DataFrame(answers, columns=["away", "linked"])
 
-    needed = sets.where(is_wanted("set_id"))
-    return (
-        pairs.join(needed.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(needed.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
-        .select("a", "b", compare("left", "right").alias("found")).select("a", "b", "found.*")
+    bounded = _bound(pairs, sketches, percent).checkpoint()
+    close = bounded.where("close")
+    sets = _whole_sets(docs, close.select("text_key_a").union(close.select("text_key_b")), size).checkpoint()
+    compared = (
+        close.select("a", "b").join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
+        .select("a", "b", compare("left", "right").alias("found")).select("a", "b", "found.away", F.lit(True).alias("exact"), "found.linked")
     )
+    return compared.unionByName(bounded.where("NOT close").select("a", "b", "away", F.lit(False).alias("exact"), F.lit(False).alias("linked")))
 
 
 def _label(entries: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
@@ -216,12 +236,12 @@ def _label(entries: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFr
     Of the sets that a set was compared with, the first in a fixed order is taken, so that
     the members of a large group know the same one.
     """
-    both = compared.select("a", "b", "away").union(compared.select("b", "a", "away")).toDF("set_id", "known", "away")
-    known = both.groupBy("set_id").agg(F.min(F.struct(F.xxhash64("known").alias("order"), "known", "away")).alias("first"))
+    both = compared.select("a", "b", "away", "exact").union(compared.select("b", "a", "away", "exact")).toDF("set_id", "known", "away", "exact")
+    known = both.groupBy("set_id").agg(F.min(F.struct(F.xxhash64("known").alias("order"), "known", "away", "exact")).alias("first"))
     labels = known.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", F.coalesce("component", "set_id").alias("component"), "first.known", "first.away"
+        "set_id", F.coalesce("component", "set_id").alias("component"), "first.known", "first.away", "first.exact"
     )
-    return entries.join(labels, "set_id", "left").select(*entries.columns, F.coalesce("component", "set_id").alias("component"), "known", "away")
+    return entries.join(labels, "set_id", "left").select(*entries.columns, F.coalesce("component", "set_id").alias("component"), "known", "away", "exact")
 
 
 def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -254,27 +274,25 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) ->
     entries = _shared_entries(_index_entries(docs, counts, size, percent), percent).checkpoint()
     indexed = key_filter(entries.select("set_id"))
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             rows = []
-            for own in shingle_sets(batch.column(0), size):
+            for own, text_key in zip(shingle_sets(batch.column(0), size), batch.column(1).to_pylist()):
                 if len(own) and (key := _set_id(own)) not in seen and may_hold(indexed, np.array([key]))[0]:
                     seen.add(key)
-                    rows.append((key, len(own), _sketch(own), own.tobytes()))
-            yield _batches(rows, [("set_id", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.binary())])
+                    rows.append((key, text_key, len(own), _sketch(own)))
+            yield _batches(rows, [("set_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary())])
 
-    sets = docs.select("text").mapInArrow(whole_sets, "set_id long, n long, sketch binary, shingles binary").dropDuplicates(["set_id"]).checkpoint()
-    labelled = entries.selectExpr("*", "set_id AS component", "CAST(NULL AS long) AS known", "CAST(NULL AS double) AS away")
+    texts = docs.select("text", F.xxhash64("text").alias("text_key"))
+    sketches = texts.mapInArrow(sketch, "set_id long, text_key long, n long, sketch binary").dropDuplicates(["set_id"]).checkpoint()
+    labelled = entries.selectExpr("*", "set_id AS component", "CAST(NULL AS long) AS known", "CAST(NULL AS double) AS away", "CAST(NULL AS boolean) AS exact")
     compared = groups = None
     for turn in range(LEADER_ROUNDS + 1):
         pairs = _leader_pairs(labelled, percent, turn) if turn < LEADER_ROUNDS else _remaining_pairs(labelled, percent)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        if turn == LEADER_ROUNDS:
-            pairs = _drop_distant(pairs, sets, percent).checkpoint()
-        found = _compare(pairs, sets, percent).checkpoint()
+        found = _compare(pairs, sketches, docs, size, percent).checkpoint()
         links = found.where("linked").select("a", "b")
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
