@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
 def fresh_name(taken: Iterable[str], name: str) -> str:
@@ -25,3 +26,20 @@ def with_columns_last(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     lowered = {x.lower() for x in columns}
     kept = [df[f"`{c}`"] for c in df.columns if c.lower() not in lowered]
     return df.select(*kept, *(v.alias(k) for k, v in columns.items()))
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a query's shuffle files go as soon as the query ends.
+
+    For jobs that store each step: nothing reads the shuffles of a stored step again, yet
+    Spark keeps them until the driver collects its garbage. If one is needed after all,
+    Spark makes it anew. The session's own setting is back after the block.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
