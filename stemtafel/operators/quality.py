@@ -79,3 +79,37 @@ def main_view_invariants(tables: dict[str, DataFrame], main: DataFrame) -> DataF
         F.struct(F.lit("candidate_key_unique").alias("check"), F.col("cand_failures").alias("failures")),
     )
     return one.select(F.inline(checks)).withColumn("passed", F.col("failures") == 0)
+
+
+def station_party_outliers(vote: DataFrame) -> DataFrame:
+    """How far each station's party shares lie from those of the rest of its municipality.
+
+    Large distances hint at counting errors; ``over_party_id`` and ``under_party_id`` are
+    the parties with the largest gaps, as when two parties were swapped. Stations without
+    votes, and those whose municipality has no other votes, give no row. Each station is
+    one row with its votes per party, so only small party lists are joined to it.
+    """
+    sums = vote.where("party_id IS NOT NULL").groupBy("gemeente_id", "bureau_id", "party_id").agg(
+        F.coalesce(F.sum("votes"), F.lit(0)).alias("votes")
+    )
+    stations = sums.groupBy("gemeente_id", "bureau_id").agg(
+        F.sum("votes").alias("station_votes"), F.map_from_entries(F.collect_list(F.struct("party_id", "votes"))).alias("own")
+    )
+    areas = sums.groupBy("gemeente_id", "party_id").agg(F.sum("votes").alias("votes")).groupBy("gemeente_id").agg(
+        F.sum("votes").alias("area_votes"), F.sort_array(F.collect_list(F.struct("party_id", "votes"))).alias("parties")
+    )
+    rest = F.col("area_votes") - F.col("station_votes")
+
+    def gap(party: F.Column) -> F.Column:
+        own = F.coalesce(F.try_element_at("own", party["party_id"]), F.lit(0))
+        return F.struct((own / F.col("station_votes") - (party["votes"] - own) / rest).alias("gap"), party["party_id"].alias("party_id"))
+
+    compared = stations.join(areas, "gemeente_id").where((F.col("station_votes") > 0) & (rest > 0)).withColumn("gaps", F.transform("parties", gap))
+    return compared.select(
+        "gemeente_id",
+        "bureau_id",
+        "station_votes",
+        (F.aggregate("gaps", F.lit(0.0), lambda total, g: total + F.abs(g["gap"])) / 2).alias("distance"),
+        F.array_min(F.transform("gaps", lambda g: F.struct((-g["gap"]).alias("gap"), g["party_id"].alias("party_id"))))["party_id"].alias("over_party_id"),
+        F.array_min("gaps")["party_id"].alias("under_party_id"),
+    )

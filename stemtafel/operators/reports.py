@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import share
-from ..functions.text import lenient_int
+from ..functions.text import lenient_int, station_postcode
 from .views import station_sizes
 
 # Ranges of the per-party panels of the list-position chart (both bounds strict).
@@ -306,3 +306,23 @@ def ordered_extract(main: DataFrame) -> DataFrame:
     return main.orderBy(
         F.asc_nulls_last("bureau_id"), F.asc_nulls_last("party_id"), F.asc_nulls_last("candidate_nr")
     ).select(*ORDERED_EXTRACT_COLUMNS)
+
+
+def vote_map_grid(vote: DataFrame, postcode: DataFrame, cell_metres: int = 10_000) -> DataFrame:
+    """Party votes and inhabitants per square of the map, for a map layer.
+
+    A vote row lies where the postcode in its station's label has its centroid; rows
+    without such a place form one cell without coordinates. A postcode listed more than
+    once has its smallest centroid, so no vote counts twice. ``population`` covers all
+    postcodes of the cell, also those without a station.
+    """
+    cell = [F.floor(F.col(f"{axis}_centroid") / cell_metres).cast("int").alias(f"cell_{axis}") for axis in "xy"]
+    places = postcode.where("x_centroid IS NOT NULL AND y_centroid IS NOT NULL")
+    lookup = places.groupBy("postcode").agg(F.min(F.struct("x_centroid", "y_centroid")).alias("at")).select("postcode", "at.*")
+    labels = vote.groupBy("bureau", "party_id").agg(_votes_sum().alias("votes")).withColumn("postcode", station_postcode("bureau"))
+    cells = labels.join(lookup.select("postcode", *cell), "postcode", "left").groupBy("cell_x", "cell_y", "party_id").agg(_votes_sum().alias("votes"))
+    population = places.select(*cell, "population").groupBy("cell_x", "cell_y").agg(_votes_sum("population").alias("population"))
+    total = F.sum("votes").over(Window.partitionBy("cell_x", "cell_y"))
+    return cells.withColumn("cell_votes", total).join(population, ["cell_x", "cell_y"], "left").select(
+        "cell_x", "cell_y", "party_id", "votes", "cell_votes", share(F.col("votes"), F.col("cell_votes")).alias("share"), "population"
+    )

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import tables
 from ..operators import dimensions as dims
-from ..operators import reports
+from ..operators import quality, reports, seats
+from ..session import run_dir
+from . import star
 from .star_jobs import lazy_main, star_tables
 
 
@@ -100,6 +105,38 @@ def unmatched_vote_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unmatched_vote_positions(lazy_main(spark, tables_dir))
 
 
+def seat_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes and seats per party, by highest averages."""
+    return seats.seat_allocation(_staged(spark, tables_dir))
+
+
+def elected_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who takes each seat: by preference votes first, then by list order."""
+    return seats.elected_candidates(_staged(spark, tables_dir), star_tables(spark, tables_dir)["candidate"])
+
+
+def station_party_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose party shares differ from the rest of their municipality, to spot swapped parties."""
+    return quality.station_party_outliers(_staged(spark, tables_dir))
+
+
+def vote_map_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Party votes and inhabitants per 10 km square."""
+    return reports.vote_map_grid(_staged(spark, tables_dir), dims.postcode_dimension(tables.postcode_area(spark, tables_dir)))
+
+
+def reports_from_stored_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the seven tables once, make the standard reports from them, and sum up each report."""
+    base = run_dir(spark, "reports")
+    star.write_star_schema(star_tables(spark, tables_dir), f"{base}/tables")
+    made = star.write_standard_reports(spark, f"{base}/tables", f"{base}/reports")
+    votes = F.coalesce(F.sum("votes").cast("bigint"), F.lit(0).cast("bigint"))
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count("*").alias("row_count"), votes.alias("votes")).select(F.lit(name).alias("report"), "row_count", "votes")
+        for name, df in made.items()
+    ])
+
+
 # Reference SQL over the input tables registered as views under their names.
 _PARTY_DIM_SQL = "SELECT DISTINCT party_id AS id, party AS name FROM staged_vote"
 
@@ -194,7 +231,41 @@ SELECT bureau_id, postcode,
 FROM stations s
 """
 
+SEAT_ALLOCATION_SQL = """
+WITH v AS (
+  SELECT party_id, CAST(coalesce(sum(votes), 0) AS BIGINT) AS votes
+  FROM staged_vote WHERE party_id IS NOT NULL GROUP BY party_id
+), won AS (
+  SELECT party_id FROM v, range(1, 151) d(k) WHERE votes > 0
+  ORDER BY votes // k DESC, (votes % k) * 22500 // k DESC, votes DESC, party_id LIMIT 150
+)
+SELECT party_id, votes, CAST((SELECT count(*) FROM won w WHERE w.party_id = v.party_id) AS INTEGER) AS seats
+FROM v
+"""
+
+STATION_PARTY_OUTLIERS_SQL = """
+WITH s AS (
+  SELECT gemeente_id, bureau_id, party_id, coalesce(sum(votes), 0) AS votes
+  FROM staged_vote WHERE party_id IS NOT NULL GROUP BY ALL
+), station AS (SELECT gemeente_id, bureau_id, sum(votes) AS n FROM s GROUP BY ALL
+), party AS (SELECT gemeente_id, party_id, sum(votes) AS votes FROM s GROUP BY ALL
+), area AS (SELECT gemeente_id, sum(votes) AS n FROM s GROUP BY ALL
+), gaps AS (
+  SELECT t.gemeente_id, t.bureau_id, t.n, p.party_id,
+         CAST(coalesce(s.votes, 0) AS DOUBLE) / t.n - CAST(p.votes - coalesce(s.votes, 0) AS DOUBLE) / (a.n - t.n) AS gap
+  FROM station t JOIN area a USING (gemeente_id) JOIN party p USING (gemeente_id)
+  LEFT JOIN s ON s.gemeente_id = t.gemeente_id AND s.bureau_id = t.bureau_id AND s.party_id = p.party_id
+  WHERE t.n > 0 AND a.n > t.n
+)
+SELECT gemeente_id, bureau_id, CAST(n AS BIGINT) AS station_votes, sum(abs(gap)) / 2 AS distance,
+       first(party_id ORDER BY gap DESC, party_id) AS over_party_id,
+       first(party_id ORDER BY gap, party_id) AS under_party_id
+FROM gaps GROUP BY gemeente_id, bureau_id, n
+"""
+
 REFERENCE_SQL = {
+    "seat_allocation": SEAT_ALLOCATION_SQL,
+    "station_party_outliers": STATION_PARTY_OUTLIERS_SQL,
     "votes_per_list_position": VOTES_PER_LIST_POSITION_SQL,
     "position_chart_data": POSITION_CHART_DATA_SQL,
     "votes_per_party": VOTES_PER_PARTY_SQL,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import candidates as cand
 from ..operators import dimensions as dims
+from ..operators import reports
 from ..operators.views import main_view
 from ..session import ensure_checkpoint_dir
 
@@ -100,3 +101,19 @@ def describe_relation(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(
         rows, "position int, column_name string, column_type string, nullable boolean"
     )
+
+
+def write_standard_reports(spark: SparkSession, star_dir: str, reports_dir: str) -> dict[str, DataFrame]:
+    """Make the standard reports from the stored tables alone; each is a table in ``reports_dir``."""
+    main = publish_main_view(spark, star_dir)
+    stored = read_star_schema(spark, star_dir)
+    per_position = reports.votes_per_list_position(stored["vote"], stored["party"])
+    made = {
+        "ordered_extract": reports.ordered_extract(main),
+        "votes_per_list_position": per_position,
+        "position_chart_data": reports.position_chart_data(per_position),
+        "votes_per_party": reports.votes_per_party(stored["vote"], stored["party"]),
+    }
+    for name, report in made.items():
+        report.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
+    return {name: spark.read.parquet(f"{reports_dir}/{name}") for name in made}
