@@ -25,13 +25,13 @@ from .words import hash_words, mix, text_slices
 #: The token after the last word of every text.
 END = np.uint64(0)
 #: Words whose counts every task holds, at most; those of rarer words are joined.
-FREQUENT_WORDS = 1 << 19
+FREQUENT_WORDS = 1 << 20
 
-CLASSES, MEMBERS = 16, 32
+CLASSES, MEMBERS = 32, 32
 _SLOTS = CLASSES * MEMBERS
 #: The most frequent words have slots of their own; other frequent words share the rest
 #: but for the last, which all rare and unknown words share.
-_OWN_SLOTS = _SLOTS - 64
+_OWN_SLOTS = _SLOTS - 128
 _CLASS_ROWS, _MEMBER_ROWS = 4096, 512
 _SHAPES = ((CLASSES,), (CLASSES, MEMBERS), (_CLASS_ROWS, CLASSES), (_MEMBER_ROWS, CLASSES, MEMBERS))
 _SIZE = sum(int(np.prod(s)) for s in _SHAPES)
@@ -118,7 +118,7 @@ def start_weights(vocabulary: Vocabulary) -> np.ndarray:
 def _context(tokens: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Rows of the class weights and of the member weights for the features of each token.
 
-    Classes see the last word, the one before it and both together; members the last word.
+    Classes see the last word, the one before it and both together; members see both words apart.
     """
     back = [np.zeros_like(tokens), np.zeros_like(tokens)]
     back[0][1:], back[1][2:] = tokens[:-1], tokens[:-2]
@@ -129,24 +129,22 @@ def _context(tokens: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray],
     last, skip = mix(back[0]), mix(back[1] + np.uint64(11))
     pair = mix(last + skip * np.uint64(3))
     rows = lambda x, n: (x % np.uint64(n)).astype(np.int64)
-    return [rows(x, _CLASS_ROWS) for x in (last, skip, pair)], [rows(last, _MEMBER_ROWS)]
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+    return [rows(x, _CLASS_ROWS) for x in (last, skip, pair)], [rows(x, _MEMBER_ROWS) for x in (last, skip)]
 
 
 def _predict(parts: list[np.ndarray], class_rows: list, member_rows: list, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probabilities of all classes, and of all members of each token's own class."""
+    """Log odds of all classes, and of all members of each token's own class; the largest is 0."""
     class_bias, member_bias, class_weights, member_weights = parts
     own = slots // MEMBERS
-    classes, members = class_weights[class_rows[0]] + class_bias, member_bias[own]
-    for rows in class_rows[1:]:
-        classes += class_weights[rows]
+    classes, members = class_bias[None].repeat(len(slots), 0), member_bias.take(own, 0)
+    for rows in class_rows:
+        classes += class_weights.take(rows, 0)
+    flat = member_weights.reshape(-1, MEMBERS)
     for rows in member_rows:
-        members += member_weights[rows, own]
-    return _log_softmax(classes), _log_softmax(members)
+        members += flat.take(rows * CLASSES + own, 0)
+    for odds in (classes, members):
+        odds -= odds.max(1, keepdims=True)
+    return classes, members
 
 
 def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray, rate: float) -> None:
@@ -155,7 +153,7 @@ def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray, rate:
     kept = rows[order]
     starts = np.flatnonzero(np.append(True, kept[1:] != kept[:-1]))
     n = np.diff(np.append(starts, len(kept)))[:, None]
-    weights[kept[starts]] += np.add.reduceat(changes[order], starts, axis=0) * (rate / np.sqrt(n)).astype(np.float32)
+    weights[kept[starts]] += np.add.reduceat(changes.take(order, 0), starts, axis=0) * (rate / np.sqrt(n)).astype(np.float32)
 
 
 def train_round(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, weights: np.ndarray, rate: float) -> np.ndarray | None:
@@ -171,10 +169,12 @@ def train_round(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, weigh
             for a in range(0, len(tokens), _BATCH):
                 cut = slice(a, a + _BATCH)
                 slot, by_class, by_member = slots[cut], [x[cut] for x in class_rows], [x[cut] for x in member_rows]
-                classes, members = (-np.exp(x) for x in _predict(parts, by_class, by_member, slot))
+                classes, members = _predict(parts, by_class, by_member, slot)
                 at = np.arange(len(slot))
-                classes[at, slot // MEMBERS] += 1
-                members[at, slot % MEMBERS] += 1
+                for odds, own_place in ((classes, slot // MEMBERS), (members, slot % MEMBERS)):
+                    np.exp(odds, out=odds)
+                    odds /= -odds.sum(1, keepdims=True)
+                    odds[at, own_place] += 1
                 step = rate / np.sqrt(1 + seen / (50 * _BATCH))
                 for rows in by_class:
                     _add_rows(parts[2], rows, classes, step)
@@ -209,7 +209,8 @@ def text_gains(tokens: np.ndarray, starts: np.ndarray, slots: np.ndarray, vocabu
         slot = slots[cut]
         classes, members = _predict(parts, [x[cut] for x in class_rows], [x[cut] for x in member_rows], slot)
         at = np.arange(len(slot))
-        gains[cut] += classes[at, slot // MEMBERS] + members[at, slot % MEMBERS]
+        for odds, own_place in ((classes, slot // MEMBERS), (members, slot % MEMBERS)):
+            gains[cut] += odds[at, own_place] - np.log(np.exp(odds).sum(1))
     return np.add.reduceat(gains, starts[:-1]) / np.log(10)
 
 
