@@ -4,7 +4,7 @@ A table hashes each vector to a cell of a grid: its Gaussian projections, shifte
 into steps. A query visits the cells around its own in the order in which they are likely
 to hold its neighbours; the candidates of all tables are ranked by their exact inner
 products. How far a query looks is measured on a sample, so that the wanted recall is
-reached on the data at hand.
+reached on the data at hand; a query with too few vectors in that distance looks further.
 """
 
 from __future__ import annotations
@@ -98,7 +98,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, recall: f
 
     ``vectors`` has ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the exact inner product in double precision; ties go to the
-    smaller id, and a row is not its own neighbour. Vectors that are null or zero, that hold
+    smaller id, and a row is not its own neighbour. Each gets ``k`` rows, or all others if
+    there are fewer. Vectors that are null or zero, that hold
     null or non-finite components, or that are not as long as most, take no part, nor do
     rows without an id.
 
@@ -116,10 +117,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, recall: f
         return empty
     rows = rows.where(F.size("embedding") == length["n"]).withColumn("same", F.xxhash64("embedding"))
     by_vector = Window.partitionBy("same", "embedding").orderBy("vec_id")
-    ids = rows.select("same", "embedding", "vec_id").withColumn("place", F.row_number().over(by_vector)).where(F.col("place") <= k + 1)
+    ids = rows.select("same", "embedding", "vec_id").withColumn("place", F.dense_rank().over(by_vector)).where(F.col("place") <= k + 1)
     # One row for each different vector, known by its smallest id.
     classes = (
-        ids.groupBy("same", "embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
+        ids.groupBy("same", "embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
         .select(F.element_at("ids", 1).alias("class_id"), "ids", "embedding", "same").checkpoint()
     )
     asked = rows.where("is_query").join(classes.select("class_id", "same", "embedding"), ["same", "embedding"]).select("vec_id", "class_id").checkpoint()
@@ -141,7 +142,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, recall: f
     placed = classes.select("class_id", "embedding").mapInArrow(to_cells, "class_id long, cells array<int>")
     members = placed.select("class_id", F.explode("cells").alias("cell")).checkpoint()
     # The grid has a fixed number of cells, so their sizes fit anywhere.
-    parts = {r["cell"]: -(-r["count"] // GROUP_ROWS) for r in members.groupBy("cell").count().collect()}
+    sizes = {r["cell"]: r["count"] for r in members.groupBy("cell").count().collect()}
+    parts = {cell: -(-size // GROUP_ROWS) for cell, size in sizes.items()}
+    held = np.array([sizes.get(cell, 0) for cell in range(n_tables * len(grid))])
+    # A table holds each vector once, so this many in the cells of one table are as many neighbours, and the query itself.
+    enough = min(k + 1, int(held[: len(grid)].sum()))
     blocks = -(-max(n_queries, 1) // GROUP_ROWS)
 
     def to_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +154,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, recall: f
             away = tables.distances(tables.project(_matrix(batch.column(1)), True), grid)
             probes = []
             for row in away.reshape(len(away), -1):
-                near = np.flatnonzero(row <= tables.reach)
-                near = near[np.argsort(row[near], kind="stable")]
+                near = np.argsort(row, kind="stable")
+                seen = np.cumsum(held[near] * (near // len(grid) == np.arange(n_tables)[:, None]), axis=1).max(0)
+                near = near[: max(np.count_nonzero(row <= tables.reach), np.searchsorted(seen, enough) + 1)]
                 probes.append([(int(c), p) for c in near for p in range(parts.get(int(c), 0))])
             kind = pa.list_(pa.struct([("cell", pa.int32()), ("part", pa.int32())]))
             made = pa.array([[dict(cell=c, part=p) for c, p in x] for x in probes], kind)
