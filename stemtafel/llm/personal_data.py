@@ -185,7 +185,8 @@ def label_words(graph: TokenGraph, field: SkipChainField, rounds: int = 12) -> n
 def train_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: int = SAMPLE_WORDS) -> SkipChainField:
     """Learn the weights from the documents with the smallest hashes of their ids.
 
-    The labels are those of the pattern spans. At most ``sample_words`` words are used.
+    The labels are those of the pattern spans. At most ``sample_words`` words are used, drawn
+    by document and position, so that each kind of word keeps its share.
     """
     turn = F.xxhash64("doc_id")
     last = docs.select(turn.alias("turn")).orderBy("turn").limit(sample_docs).agg(F.max("turn")).first()[0]
@@ -193,7 +194,7 @@ def train_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: i
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).to_pylist()
+            texts = batch.column(1).to_pylist()
             graph = token_graph(texts, [pattern_spans(x) for x in texts])
             counts = []
             for links in (graph.chain, graph.skip):
@@ -202,13 +203,14 @@ def train_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: i
                 np.add.at(count, (links[:, 1], graph.known[links[:, 0]]), 1)
                 counts.append(count)
             rows = np.column_stack([graph.features, *counts, graph.known])
-            yield pa.record_batch([pa.array(list(rows), pa.list_(pa.float64()))], ["row"])
+            places = [batch.column(0).take(pa.array(graph.text, pa.int64())), pa.array(graph.start, pa.int64())]
+            yield pa.record_batch([*places, pa.array(list(rows), pa.list_(pa.float64()))], ["turn", "start", "row"])
 
     if last is None:
         rows = np.zeros((0, width + 2 * n_labels + 1))
     else:
-        sample = docs.where(turn <= last).select("text").mapInArrow(words, "row array<double>")
-        found = sample.orderBy(F.xxhash64("row"), "row").limit(sample_words).toArrow().to_pandas()["row"]
+        sample = docs.where(turn <= last).select(turn.alias("turn"), "text").mapInArrow(words, "turn long, start long, row array<double>")
+        found = sample.orderBy(F.xxhash64("turn", "start"), "turn", "start", "row").limit(sample_words).select("row").toArrow().to_pandas()["row"]
         rows = np.array([*found], dtype=float).reshape(len(found), width + 2 * n_labels + 1)
     return fit_field(*np.split(rows[:, :-1], [width, width + n_labels], axis=1), rows[:, -1].astype(int))
 
