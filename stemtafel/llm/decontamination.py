@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ..session import ensure_checkpoint_dir
 from ..tables import read_table
 from .words import hash_shingles, hash_words, text_slices
 
@@ -47,8 +48,21 @@ class ItemIndex:
         return max(map(len, self.words), default=1)
 
 
-def build_index(items: list[tuple[int, str | None]], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
-    """Index (id, text) pairs. Items without words are left out; repeated items stay."""
+@dataclass
+class TermCounts:
+    """Items with words in a whole benchmark, their mean length, and how many hold each of some sorted terms."""
+
+    items: int
+    mean_length: float
+    terms: np.ndarray
+    holders: np.ndarray
+
+
+def build_index(items: list[tuple[int, str | None]], k1: float = 1.2, b: float = 0.75, whole: TermCounts | None = None) -> ItemIndex:
+    """Index (id, text) pairs. Items without words are left out; repeated items stay.
+
+    If the pairs are a part of a benchmark, ``whole`` has the counts of all of it.
+    """
     texts = pa.array([text for _, text in items], pa.string())
     words: list[np.ndarray] = []
     for _, data, offsets in text_slices(texts):
@@ -66,8 +80,10 @@ def build_index(items: list[tuple[int, str | None]], k1: float = 1.2, b: float =
     tf = np.concatenate([c for _, c in counted]).astype(float)
     item = np.repeat(np.arange(n), [len(t) for t, _ in counted])
     terms, which, df = np.unique(term, return_inverse=True, return_counts=True)
-    idf = np.log1p((n - df + 0.5) / (df + 0.5))[which]
-    impact = idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[item] / lengths.mean()))
+    whole = whole or TermCounts(n, lengths.mean(), terms, df)
+    holders = whole.holders[np.searchsorted(whole.terms, terms)]
+    idf = np.log1p((whole.items - holders + 0.5) / (holders + 0.5))[which]
+    impact = idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[item] / whole.mean_length))
     impact /= np.bincount(item, impact)[item]
     order = np.lexsort((item, which))
     block_max = np.zeros((len(terms), -(-n // BLOCK_ITEMS)))
@@ -148,13 +164,49 @@ def find_leaks(texts: pa.Array, index: ItemIndex, least_score: float, least_over
     return [sorted(x) for x in found]
 
 
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of items, how many items of each part hold each term."""
+    for batch in batches:
+        for first, data, offsets in text_slices(batch.column(1)):
+            words, firsts = hash_words(data, offsets)
+            item = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+            order = np.lexsort((item, words))
+            words, item = words[order], item[order]
+            new = np.append(True, (words[1:] != words[:-1]) | (item[1:] != item[:-1]))[: len(words)]
+            part = batch.column(0).to_numpy()[first + item[new]]
+            yield pa.record_batch([pa.array(part), pa.array(words[new].astype(np.int64))], ["part", "term"])
+
+
+def _count_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, data, offsets in text_slices(batch.column(1)):
+            lengths = np.diff(hash_words(data, offsets)[1])
+            yield pa.record_batch([pa.array([np.count_nonzero(lengths)]), pa.array([int(lengths.sum())])], ["items", "words"])
+
+
 def item_indexes(benchmark: DataFrame, index_items: int = INDEX_ITEMS) -> Iterator[ItemIndex]:
-    """Indexes over all items of a benchmark, of at most about ``index_items`` items each."""
+    """Indexes over all items of a benchmark, of at most about ``index_items`` items each.
+
+    All weigh terms by the whole benchmark, so an item scores the same in any of them.
+    """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("item_id"), "text").where("text IS NOT NULL")
     parts = -(-items.count() // index_items)
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts or 1)).cast("long"))
+    if parts > 1:
+        ensure_checkpoint_dir(benchmark.sparkSession)
+        texts = items.select("part", "text")
+        held = texts.mapInArrow(_count_holders, "part long, term long").groupBy("part", "term").agg(F.count("*").alias("n")).checkpoint()
+        holders = held.select("part", "term").join(held.groupBy("term").agg(F.sum("n").alias("n")), "term").checkpoint()
+        n_items, n_words = texts.mapInArrow(_count_lengths, "items long, words long").agg(F.sum("items"), F.sum("words")).first()
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow().to_pandas()
-        yield build_index(sorted(zip(rows["item_id"], rows["text"])))
+        rows = items.where(F.col("part") == part).toArrow().to_pandas()
+        whole = None
+        if parts > 1:
+            counts = holders.where(F.col("part") == part).toArrow().to_pandas()
+            terms = counts["term"].to_numpy(dtype=np.int64).astype(np.uint64)
+            order = np.argsort(terms)
+            whole = TermCounts(n_items, n_words / max(n_items, 1), terms[order], counts["n"].to_numpy(dtype=np.int64)[order])
+        yield build_index(sorted(zip(rows["item_id"], rows["text"])), whole=whole)
 
 
 def leaks_column(index: ItemIndex, text: str = "text", least_score: float = 0.75, least_overlap: float = 0.5, run: int = 5) -> Column:
