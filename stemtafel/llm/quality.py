@@ -12,13 +12,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..tables import read_table
 from .frames import fold, with_columns_last
-from .words import hash_shingles, hash_words, text_slices, word_bounds
+from .words import blocks, hash_shingles, hash_spans, owners, text_slices, word_bounds
 
 #: Labelled documents that the model learns from, at most.
 SAMPLE_ROWS = 50_000
@@ -29,7 +28,7 @@ FEATURES = (
 )
 _UPPER, _LOWER, _DIGIT, _MARK, _SYMBOL, _SPACE, _LINE, _OTHER = range(8)
 
-_BYTE_KINDS = np.full(256, _SYMBOL, dtype=np.int64)
+_BYTE_KINDS = np.full(256, _SYMBOL, dtype=np.uint8)
 _BYTE_KINDS[65:91], _BYTE_KINDS[97:123], _BYTE_KINDS[48:58], _BYTE_KINDS[128:] = _UPPER, _LOWER, _DIGIT, _OTHER
 _BYTE_KINDS[list(b".,;:'\"-?()")] = _MARK
 _BYTE_KINDS[list(b" \t\v\f\r")], _BYTE_KINDS[10] = _SPACE, _LINE
@@ -37,12 +36,18 @@ _BYTE_KINDS[list(b" \t\v\f\r")], _BYTE_KINDS[10] = _SPACE, _LINE
 
 def _distinct(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many different values each text has."""
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((hashes, text))
-    hashes, text = hashes[order], text[order]
-    new = np.ones(len(text), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    return np.bincount(text[new], minlength=len(bounds) - 1)
+    return np.array([len(np.unique(hashes[a:b])) for a, b in zip(bounds[:-1], bounds[1:])])
+
+
+def _count_kinds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of each kind each text has."""
+    counts = np.zeros((len(offsets) - 1, 8), dtype=np.int64)
+    for a, b in blocks(len(data)):
+        text = owners(offsets, a, b)
+        first, last = int(text[0]), int(text[-1]) + 1
+        found = np.bincount((text - first) * 8 + _BYTE_KINDS[data[a:b]], minlength=8 * (last - first))
+        counts[first:last] += found.reshape(-1, 8)
+    return counts
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -50,13 +55,13 @@ def text_features(texts: pa.Array) -> np.ndarray:
     rows = []
     for _, data, offsets in text_slices(texts):
         n = len(offsets) - 1
-        text = np.repeat(np.arange(n), np.diff(offsets))
-        kinds = _BYTE_KINDS[data]
-        counts = np.bincount(text * 8 + kinds, minlength=8 * n).reshape(n, 8)
-        words, firsts = hash_words(data, offsets)
-        owner = np.repeat(np.arange(n), np.diff(firsts))
-        _, ends, _ = word_bounds(data, offsets)
-        same = np.flatnonzero((words[1:] == words[:-1]) & (owner[1:] == owner[:-1]))
+        counts = _count_kinds(data, offsets)
+        starts, ends, firsts = word_bounds(data, offsets)
+        words = hash_spans(data, starts, ends)
+        # The text of each word with a property, found from the word's place.
+        per_text = lambda places: np.bincount(np.searchsorted(firsts, places, side="right") - 1, minlength=n)
+        same = np.flatnonzero(words[1:] == words[:-1])
+        same = same[~np.isin(same + 1, firsts)]
         triples, bounds = hash_shingles(words, firsts, 3)
         n_words = np.diff(firsts)
         per_word, per_byte = np.maximum(n_words, 1), np.maximum(np.diff(offsets), 1)
@@ -65,8 +70,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
             n_words,
             per(counts[:, [_UPPER, _LOWER, _DIGIT, _MARK, _SYMBOL, _OTHER]].sum(1), per_word),
             *(per(counts[:, k], per_byte) for k in (_UPPER, _LOWER, _DIGIT, _MARK, _SYMBOL, _OTHER)),
-            per(np.bincount(owner[kinds[ends - 1] == _SYMBOL], minlength=n), per_word),
-            per(np.bincount(owner[same], minlength=n), per_word),
+            per(per_text(np.flatnonzero(_BYTE_KINDS[data[ends - 1]] == _SYMBOL)), per_word),
+            per(per_text(same), per_word),
             per(_distinct(words, firsts), per_word),
             per(_distinct(triples, bounds), np.maximum(np.diff(bounds), 1)),
             per(n_words, counts[:, _LINE] + 1),
@@ -195,9 +200,9 @@ def quality_score(model: AdditiveModel, text: str = "text") -> Column:
     """The probability that a text is good; null and empty texts get that of an empty one."""
     shared = model
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.score(text_features(pa.array(texts, pa.string()))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.score(text_features(texts)))
 
     return score(text)
 
