@@ -99,6 +99,7 @@ def file_verdicts(pieces: DataFrame) -> DataFrame:
             doc["ManagingAuthority"]["AuthorityIdentifier"]["_VALUE"].alias("gemeente"),
             F.get(contests(doc), 0)["ContestIdentifier"]["_Id"].alias("kieskring_id"),
             F.get(contests(doc), 0)["ContestIdentifier"]["ContestName"].alias("kieskring"),
+            (_size0(F.get(contests(doc), 0)["TotalVotes"]) > 0).alias("has_totals"),
         ).alias("head"),
         _size0(contests(doc)).alias("n_contests"),
     )
@@ -212,7 +213,7 @@ def count_header(good: DataFrame) -> DataFrame:
     )
 
 
-def _stations(good: DataFrame, *keep: str) -> DataFrame:
+def _stations(good: DataFrame, *keep: str | Column) -> DataFrame:
     return good.select(*keep, F.explode(stations_of(F.col("doc"))).alias("station"))
 
 
@@ -230,7 +231,7 @@ def explode_stations(good: DataFrame) -> DataFrame:
 
 
 def header_segments(selections: Column) -> Column:
-    """Cut a station's selections into ``(header, candidates)`` segments.
+    """Cut a station's selections into ``(header, stated, candidates)`` segments.
 
     Each party header owns the selections after it up to the next header. Positions
     come from one pass over the array, so the cost is linear in its length.
@@ -245,6 +246,7 @@ def header_segments(selections: Column) -> Column:
         end = F.coalesce(F.try_element_at(header_pos, k + 2), n)
         return F.struct(
             sel[p]["AffiliationIdentifier"].alias("header"),
+            sel[p]["ValidVotes"].alias("stated"),
             F.filter(F.slice(sel, p + 2, end - p - 1), _is_candidate).alias("candidates"),
         )
 
@@ -302,3 +304,46 @@ def flatten_counts(good: DataFrame, *keep: str) -> DataFrame:
     header = ("gemeente", "gemeente_id", "kieskring", "kieskring_id")
     rows = selections_to_votes(stations, *keep, *header)
     return rows.select(*keep, *schemas.STAGED_VOTE_COLUMNS)
+
+
+def subtotal_mismatches(good: DataFrame) -> DataFrame:
+    """Stated subtotals of good documents that differ from the candidate votes counted.
+
+    Per file, station and party, the votes stated by the party's headers are compared with
+    those of the candidates after them. Per file and party, with a NULL ``bureau_id``, the
+    headers of the file's ``TotalVotes`` are compared with the candidates of all its
+    stations; a party found on one side only has 0 on the other. Both levels go through one
+    aggregation, whose partial sums leave a row per station and party to shuffle.
+    """
+    none = F.lit(0).cast("bigint")
+    doc = F.col("doc")
+    votes = lambda c: F.coalesce(lenient_int(c).cast("bigint"), none)
+    segment = F.col("segment")
+    counted = F.aggregate(F.transform(segment["candidates"], lambda c: votes(c["ValidVotes"])), none, lambda a, b: a + b)
+    stations = _stations(good, "file_id", F.col("head.has_totals").alias("has_totals"))
+    parties = stations.select(
+        "file_id", "has_totals", F.col("station.ReportingUnitIdentifier._Id").alias("bureau_id"),
+        F.explode(header_segments(F.col("station.Selection"))).alias("segment"),
+    ).select(
+        "file_id", "has_totals", "bureau_id", lenient_int(segment["header"]["_Id"]).alias("party_id"),
+        votes(segment["stated"]).alias("stated"), counted.alias("counted"),
+    )
+    # Each party of a station counts for the station and, if the file states totals, for the file.
+    by_station = F.struct(F.lit(False).alias("whole_file"), "bureau_id", F.col("stated").alias("stated"))
+    by_file = F.struct(F.lit(True).alias("whole_file"), F.lit(None).cast("string").alias("bureau_id"), none.alias("stated"))
+    levels = F.when(F.col("has_totals"), F.array(by_station, by_file)).otherwise(F.array(by_station))
+    counted_rows = parties.select("file_id", "party_id", "counted", F.inline(levels)).select(
+        "file_id", "whole_file", "bureau_id", "party_id", "stated", "counted"
+    )
+    totals = F.flatten(F.transform(F.get(contests(doc), 0)["TotalVotes"], lambda t: t["Selection"]))
+    total_rows = (
+        file_rows(good).select("file_id", F.explode(F.filter(totals, _is_header)).alias("sel"))
+        .select(
+            "file_id", F.lit(True).alias("whole_file"), F.lit(None).cast("string").alias("bureau_id"),
+            lenient_int(F.col("sel.AffiliationIdentifier._Id")).alias("party_id"), votes(F.col("sel.ValidVotes")).alias("stated"), none.alias("counted"),
+        )
+    )
+    sums = counted_rows.unionByName(total_rows).groupBy("file_id", "whole_file", "bureau_id", "party_id").agg(
+        F.sum("stated").alias("stated_votes"), F.sum("counted").alias("counted_votes")
+    )
+    return sums.where("stated_votes <> counted_votes").select("file_id", "bureau_id", "party_id", "stated_votes", "counted_votes")

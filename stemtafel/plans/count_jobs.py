@@ -102,6 +102,11 @@ def redelivery_vote_differences(spark: SparkSession, tables_dir: str) -> DataFra
     return ingest.redelivery_vote_differences(good, tables.staged_vote(spark, tables_dir))
 
 
+def count_subtotal_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Party subtotals and municipal totals that differ from the candidate votes of their file."""
+    return counts.subtotal_mismatches(_good(spark, tables_dir))
+
+
 def refresh_corrected_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the current votes, then replace corrected municipalities by their latest file."""
     base = run_dir(spark, "refresh")
@@ -115,7 +120,6 @@ def refresh_corrected_municipalities(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
-
 # Reference SQL over the input tables registered as views under their names.
 _MANIFEST_SQL = """
 SELECT file_id, path, received_at,

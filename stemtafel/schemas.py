@@ -105,6 +105,7 @@ REPORTING_UNIT = _struct(
 )
 CONTEST = _struct(
     ("ContestIdentifier", _struct(("_Id", S), ("ContestName", S))),
+    ("TotalVotes", T.ArrayType(_struct(("Selection", T.ArrayType(SELECTION))))),
     ("ReportingUnitVotes", T.ArrayType(REPORTING_UNIT)),
 )
 CORRUPT_COLUMN = "_corrupt_record"

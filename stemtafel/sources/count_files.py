@@ -22,10 +22,23 @@ COUNT_FILE_GLOB = "*?eml?xml*"
 AUTHORITY_ID_PATTERN = r'AuthorityIdentifier Id="(\d+)"'
 # Root element name of a count document.
 ROOT_ELEMENT = "EML"
-# The first element name after an optional byte order mark, declaration and comments.
-_ROOT_PATTERN = r"(?s)^\x{FEFF}?\s*(?:<\?xml(?>.*?\?>)\s*)?(?:<!--(?>.*?-->)\s*)*+<([A-Za-z_][-A-Za-z0-9_.:]*)"
-# Anything but white space and processing instructions after the first end of the root.
-_AFTER_ROOT = rf"</{ROOT_ELEMENT}\s*+>\s*+(?!<\?)\S"
+# Optional byte order mark and XML declaration, which only the start of a document may hold.
+_DECLARATION = r"^\x{FEFF}?(?:<\?xml\s[^>]*+>)?"
+# The first element name, in text without comments, processing instructions and document type.
+_ROOT_PATTERN = _DECLARATION + r"\s*+<([A-Za-z_][-A-Za-z0-9_.:]*)"
+# Anything but white space after the first end of the root.
+_AFTER_ROOT = rf"</{ROOT_ELEMENT}\s*+>\s*+\S"
+# What can be left out of a document: comments, which hold no '--' but their end, and processing
+# instructions, whose name is not 'xml'. CDATA sections are matched to leave them whole.
+_SIDE_MARKUP = (
+    r"(?s)(<!\[CDATA\[.*?\]\]>)"
+    r"|<!--[^-]*+(?:-[^-]++)*+-->"
+    r"|<\?(?!(?i:xml)[\s?])[A-Za-z_:][^\s?]*+(?:\s.*?)?\?>"
+)
+# A document type before the root, with quoted names and an internal subset in brackets.
+_DOCUMENT_TYPE = (
+    rf"""({_DECLARATION}\s*+)<!DOCTYPE\s(?:[^\[<>"']++|"[^"]*+"|'[^']*+')*+(?:\[[^\]]*+\]\s*+)?>"""
+)
 _CDATA_OPEN, _CDATA_CLOSE = "<![CDATA[", "]]>"
 
 XML_OPTIONS = {
@@ -134,13 +147,15 @@ PIECE_SUFFIX = "</Contest></Contests></Election></Count></EML>"
 
 
 def plain_markup(content: Column | str) -> Column:
-    """The same document without comments and with CDATA sections as escaped text.
+    """The same document with elements and text only.
 
-    After this, every ``<`` followed by a name is a tag. A comment or section that never
-    ends stays as it is, so that the document fails to parse.
+    Comments, processing instructions and the document type are left out, CDATA sections
+    become escaped text, and stations have closing tags without white space. After this,
+    every ``<`` followed by a name is a tag. Markup that never ends or is not allowed where it
+    stands stays as it is, so that the document fails to parse.
     """
     text = F.col(content) if isinstance(content, str) else content
-    uncommented = F.regexp_replace(text, r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->", "$1")
+    elements = F.regexp_replace(F.regexp_replace(text, _SIDE_MARKUP, "$1"), _DOCUMENT_TYPE, "$1")
 
     def escaped(piece: Column) -> Column:
         end = F.instr(piece, _CDATA_CLOSE)
@@ -150,16 +165,29 @@ def plain_markup(content: Column | str) -> Column:
         plain = F.concat(data, F.substr(piece, end + len(_CDATA_CLOSE)))
         return F.when(F.startswith(piece, F.lit(_CDATA_OPEN)) & (end > 0), plain).otherwise(piece)
 
-    pieces = F.split(uncommented, r"(?=<!\[CDATA\[)")
-    return F.when(F.contains(text, F.lit(_CDATA_OPEN)), F.array_join(F.transform(pieces, escaped), "")).otherwise(uncommented)
+    pieces = F.split(elements, r"(?=<!\[CDATA\[)")
+    joined = F.when(F.contains(text, F.lit(_CDATA_OPEN)), F.array_join(F.transform(pieces, escaped), "")).otherwise(elements)
+    return F.regexp_replace(joined, r"</ReportingUnitVotes\s++>", STATION_CLOSE)
+
+
+def _contest_turns(gaps: Column) -> Column:
+    """Where the text between stations last opened or closed a contest: ``place`` and ``inside``."""
+    tag = F.transform(
+        gaps, lambda g, i: F.struct(i.alias("place"), F.regexp_extract(g, r"(?s).*(</?Contest(?:\s[^>]*+)?>)", 1).alias("tag"))
+    )
+    turns = F.filter(tag, lambda t: t["tag"] != "")
+    return F.transform(
+        turns, lambda t: F.struct(t["place"], (~F.startswith(t["tag"], F.lit("</")) & ~F.endswith(t["tag"], F.lit("/>"))).alias("inside"))
+    )
 
 
 def split_count_documents(files: DataFrame) -> DataFrame:
-    """Cut each count file into pieces at its station elements, before any parse.
+    """Cut each count file into pieces at the station elements of its contests, before any parse.
 
-    One row per piece: ``part`` 0 is the document with every station element cut out
+    One row per piece: ``part`` 0 is the document with these station elements cut out
     (header, totals and closing tags; it keeps the file's start, so the root check
-    still applies), ``part`` k is the k-th station wrapped in a minimal envelope.
+    still applies), ``part`` k is the k-th station wrapped in a minimal envelope. An element
+    of that name outside a contest is no station and stays in part 0.
     A station ends at its closing tag (or is one self-closing tag); a station without
     either stays whole, so it fails to parse and rejects its file. Pieces are
     parsed separately, so one large file no longer means one long task. Other columns
@@ -190,25 +218,35 @@ def split_count_documents(files: DataFrame) -> DataFrame:
         F.split(F.coalesce(plain_markup("content"), F.lit("")), STATION_OPEN).alias("pieces"),
     )
     keys = ["file_id", "path", "received_at", "content_length"]
-    split = cut.select(
+    ended = cut.select(
         *keys,
         F.coalesce(F.element_at("pieces", 1), F.lit("")).alias("head_text"),
         F.transform(
             F.slice("pieces", 2, F.greatest(F.size("pieces") - 1, F.lit(0))),
             lambda p: F.struct(p.alias("text"), station_end(p).alias("end")),
-        ).alias("stations"),
+        ).alias("found"),
     )
 
-    def station_text(st: Column) -> Column:
-        whole = F.when(st["end"] > 0, F.substr(st["text"], F.lit(1), st["end"])).otherwise(st["text"])
-        return F.concat(F.lit(PIECE_PREFIX), whole, F.lit(PIECE_SUFFIX))
-
     def after_station(st: Column) -> Column:
         return F.when(st["end"] > 0, F.substr(st["text"], st["end"] + 1)).otherwise(F.lit(""))
 
-    envelope = F.concat(F.col("head_text"), F.array_join(F.transform("stations", after_station), ""))
-    texts = F.concat(F.array(envelope), F.transform("stations", station_text))
-    return split.select(*keys, F.posexplode(texts).alias("part", "text"))
+    gaps = F.concat(F.array("head_text"), F.transform("found", after_station))
+    turned = ended.select(*keys, "head_text", "found", gaps.alias("gaps"), _contest_turns(gaps).alias("turns"))
+
+    def station(st: Column, k: Column) -> Column:
+        whole = F.when(st["end"] > 0, F.substr(st["text"], F.lit(1), st["end"])).otherwise(st["text"])
+        before = F.filter("turns", lambda t: t["place"] <= k)
+        inside = F.coalesce(F.try_element_at(before, F.lit(-1))["inside"], F.lit(False))
+        # A station that never ends is left for its parse to reject.
+        return F.struct(whole.alias("text"), (inside | (st["end"] == 0)).alias("inside"), F.get("gaps", k + 1).alias("after"))
+
+    split = turned.select(*keys, "head_text", F.transform("found", station).alias("stations"))
+    rest = F.transform("stations", lambda st: F.when(st["inside"], st["after"]).otherwise(F.concat(st["text"], st["after"])))
+    envelope = F.concat(F.col("head_text"), F.array_join(rest, ""))
+    pieces = F.transform(
+        F.filter("stations", lambda st: st["inside"]), lambda st: F.concat(F.lit(PIECE_PREFIX), st["text"], F.lit(PIECE_SUFFIX))
+    )
+    return split.select(*keys, F.posexplode(F.concat(F.array(envelope), pieces)).alias("part", "text"))
 
 
 def parse_count_pieces(pieces: DataFrame) -> DataFrame:

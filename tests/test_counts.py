@@ -173,3 +173,51 @@ def test_a_station_cut_short_rejects_the_whole_file(spark):
     _, rejects = counts.quarantine_bad_counts(counts.classify_count_files(files_df(spark, extra)))
     assert [r["file_id"] for r in rejects.filter(F.col("file_id") == 3).collect()] == [3]
     assert flat(spark, extra).filter(F.col("file_id") == 3).count() == 0
+
+
+def test_every_kind_of_markup_is_judged_right(spark):
+    """Made-up variants of one file with four vote rows: markup beside elements changes nothing."""
+    one = fx.document("0070", "Proefstad", "3", "Oost", [fx.station("0070::SB1", "Stembureau Hal", fx.alfa_beta(1, 1, 1, 1))])
+    other = fx.station("0070::SB2", "Stembureau Weg", fx.alfa_beta(5, 5, 5, 5))
+    start, end = one.index("<EML"), "</ReportingUnitVotes>"
+    good = {
+        11: f'{one[:start]}<?xml-stylesheet href="a.xsl"?>\n{one[start:]}',
+        12: f"{one[:start]}<!DOCTYPE EML>\n{one[start:]}",
+        13: f"{one[:start]}<!-- first --><!DOCTYPE EML SYSTEM \"a>b.dtd\" [<!ELEMENT EML ANY>]>\n{one[start:]}",
+        14: one.replace(end, "</ReportingUnitVotes >"),
+        15: one.replace("<ReportingUnitVotes", f"<?note {other} ?><ReportingUnitVotes", 1),
+        16: f"{one}<?done?>\n<!-- checked -->",
+        17: one.replace("</Contests>", f"{other}</Contests>"),
+        18: one.replace("<Contests>", f"<Contests>{other}", 1),
+        19: "\ufeff" + one,
+    }
+    bad = {
+        21: f"{one}<?done?> and more",
+        22: one.replace("<ReportingUnitVotes", "<!-- a -- b --><ReportingUnitVotes", 1),
+        23: one.replace("<ReportingUnitVotes", "<!-- a ---><ReportingUnitVotes", 1),
+        24: one.replace("<ReportingUnitVotes", "<?never closed <ReportingUnitVotes", 1),
+        25: one.replace("</Contests>", f"{other.replace(end, '')}</Contests>"),
+    }
+    extra = [(i, f"Gemeente tellingen/Telling_{i}.eml.xml", text) for i, text in (good | bad).items()]
+    classified = counts.classify_count_files(files_df(spark, extra))
+    kept, rejects = counts.quarantine_bad_counts(classified)
+    rows = counts.flatten_counts(kept, "file_id").filter("file_id > 2")
+    assert {r["file_id"]: r["count"] for r in rows.groupBy("file_id").count().collect()} == dict.fromkeys(good, 4)
+    assert {r["bureau_id"] for r in rows.collect()} == {"0070::SB1"}
+    assert {r["file_id"] for r in rejects.collect()} == set(bad)
+
+
+def test_subtotals_are_checked_against_candidates(spark):
+    """Made-up file: a wrong station subtotal, parties on one side only, and a party without a number."""
+    head, cand = fx.selection_header, fx.selection_candidate
+    stations = [
+        fx.station("0070::SB1", "Hal", [head("1", "Alfa", "5"), cand("1", "2"), cand("2", "3"), head("2", "Beta", "7"), cand("1", "4")]),
+        fx.station("0070::SB2", "Weg", [head("1", "Alfa", " 1"), cand("1", "1"), head("x", "Gamma", "2"), cand("1", "abc"), head("4", "Delta", "0")]),
+    ]
+    total = "<TotalVotes>" + head("1", "Alfa", "6") + cand("1", "999") + head("3", "Epsilon", "8") + "</TotalVotes>"
+    texts = {3: fx.document("0070", "Proefstad", "3", "Oost", stations, total), 4: fx.document("0071", "Zonder", "3", "Oost", stations[:1])}
+    files = [(i, f"Gemeente tellingen/Telling_{i}.eml.xml", text) for i, text in texts.items()]
+    found = counts.subtotal_mismatches(counts.good_count_documents(files_df(spark, files))).filter("file_id > 2")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (3, "0070::SB1", 2, 7, 4), (3, "0070::SB2", None, 2, 0), (3, None, 2, 0, 4), (3, None, 3, 8, 0), (4, "0070::SB1", 2, 7, 4),
+    ], key=str)
