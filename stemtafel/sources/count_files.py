@@ -136,6 +136,7 @@ def root_element(content: Column | str) -> Column:
     return extract_or_null(content, _ROOT_PATTERN)
 
 
+STATION_ELEMENT = "ReportingUnitVotes"
 # A station element starts where this zero-width pattern matches and ends after STATION_CLOSE.
 STATION_OPEN = r"(?=<ReportingUnitVotes[\s>/])"
 STATION_CLOSE = "</ReportingUnitVotes>"
@@ -170,15 +171,18 @@ def plain_markup(content: Column | str) -> Column:
     return F.regexp_replace(joined, r"</ReportingUnitVotes\s++>", STATION_CLOSE)
 
 
-def _contest_turns(gaps: Column) -> Column:
-    """Where the text between stations last opened or closed a contest: ``place`` and ``inside``."""
-    tag = F.transform(
-        gaps, lambda g, i: F.struct(i.alias("place"), F.regexp_extract(g, r"(?s).*(</?Contest(?:\s[^>]*+)?>)", 1).alias("tag"))
-    )
-    turns = F.filter(tag, lambda t: t["tag"] != "")
-    return F.transform(
-        turns, lambda t: F.struct(t["place"], (~F.startswith(t["tag"], F.lit("</")) & ~F.endswith(t["tag"], F.lit("/>"))).alias("inside"))
-    )
+def only_contest_stations(text: Column) -> Column:
+    """The same document with another name for station elements that lie outside a contest."""
+
+    def renamed(piece: Column) -> Column:
+        for tag in ("<", "</"):
+            piece = F.replace(piece, F.lit(f"{tag}{STATION_ELEMENT}"), F.lit(f"{tag}Other{STATION_ELEMENT}"))
+        return piece
+
+    # Each piece but the first begins with the tag that opens or closes a contest.
+    inside = lambda p: F.startswith(p, F.lit("<Contest")) & ~p.rlike(r"^<Contest\s[^>]*+(?<=/)>")
+    pieces = F.split(text, r"(?=</?Contest[\s>])")
+    return F.array_join(F.transform(pieces, lambda p: F.when(inside(p), p).otherwise(renamed(p))), "")
 
 
 def split_count_documents(files: DataFrame) -> DataFrame:
@@ -186,8 +190,7 @@ def split_count_documents(files: DataFrame) -> DataFrame:
 
     One row per piece: ``part`` 0 is the document with these station elements cut out
     (header, totals and closing tags; it keeps the file's start, so the root check
-    still applies), ``part`` k is the k-th station wrapped in a minimal envelope. An element
-    of that name outside a contest is no station and stays in part 0.
+    still applies), ``part`` k is the k-th station wrapped in a minimal envelope.
     A station ends at its closing tag (or is one self-closing tag); a station without
     either stays whole, so it fails to parse and rejects its file. Pieces are
     parsed separately, so one large file no longer means one long task. Other columns
@@ -215,38 +218,28 @@ def split_count_documents(files: DataFrame) -> DataFrame:
         "path",
         "received_at",
         F.length("content").alias("content_length"),
-        F.split(F.coalesce(plain_markup("content"), F.lit("")), STATION_OPEN).alias("pieces"),
+        F.split(F.coalesce(only_contest_stations(plain_markup("content")), F.lit("")), STATION_OPEN).alias("pieces"),
     )
     keys = ["file_id", "path", "received_at", "content_length"]
-    ended = cut.select(
+    split = cut.select(
         *keys,
         F.coalesce(F.element_at("pieces", 1), F.lit("")).alias("head_text"),
         F.transform(
             F.slice("pieces", 2, F.greatest(F.size("pieces") - 1, F.lit(0))),
             lambda p: F.struct(p.alias("text"), station_end(p).alias("end")),
-        ).alias("found"),
+        ).alias("stations"),
     )
 
+    def station_text(st: Column) -> Column:
+        whole = F.when(st["end"] > 0, F.substr(st["text"], F.lit(1), st["end"])).otherwise(st["text"])
+        return F.concat(F.lit(PIECE_PREFIX), whole, F.lit(PIECE_SUFFIX))
+
     def after_station(st: Column) -> Column:
         return F.when(st["end"] > 0, F.substr(st["text"], st["end"] + 1)).otherwise(F.lit(""))
 
-    gaps = F.concat(F.array("head_text"), F.transform("found", after_station))
-    turned = ended.select(*keys, "head_text", "found", gaps.alias("gaps"), _contest_turns(gaps).alias("turns"))
-
-    def station(st: Column, k: Column) -> Column:
-        whole = F.when(st["end"] > 0, F.substr(st["text"], F.lit(1), st["end"])).otherwise(st["text"])
-        before = F.filter("turns", lambda t: t["place"] <= k)
-        inside = F.coalesce(F.try_element_at(before, F.lit(-1))["inside"], F.lit(False))
-        # A station that never ends is left for its parse to reject.
-        return F.struct(whole.alias("text"), (inside | (st["end"] == 0)).alias("inside"), F.get("gaps", k + 1).alias("after"))
-
-    split = turned.select(*keys, "head_text", F.transform("found", station).alias("stations"))
-    rest = F.transform("stations", lambda st: F.when(st["inside"], st["after"]).otherwise(F.concat(st["text"], st["after"])))
-    envelope = F.concat(F.col("head_text"), F.array_join(rest, ""))
-    pieces = F.transform(
-        F.filter("stations", lambda st: st["inside"]), lambda st: F.concat(F.lit(PIECE_PREFIX), st["text"], F.lit(PIECE_SUFFIX))
-    )
-    return split.select(*keys, F.posexplode(F.concat(F.array(envelope), pieces)).alias("part", "text"))
+    envelope = F.concat(F.col("head_text"), F.array_join(F.transform("stations", after_station), ""))
+    texts = F.concat(F.array(envelope), F.transform("stations", station_text))
+    return split.select(*keys, F.posexplode(texts).alias("part", "text"))
 
 
 def parse_count_pieces(pieces: DataFrame) -> DataFrame:
