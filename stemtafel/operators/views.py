@@ -43,11 +43,14 @@ def station_party_totals(vote: DataFrame) -> DataFrame:
     return _attach_sums(vote.select(*VOTE_COLUMNS), station_party_sums(vote), ["party_votes"])
 
 
-def station_totals(vote: DataFrame) -> DataFrame:
-    """Each vote row with its party's and its station's total of candidate votes."""
-    return _attach_sums(
-        vote.select(*VOTE_COLUMNS), station_party_sums(vote), ["party_votes", "bureau_votes"]
-    )
+def station_totals(vote: DataFrame, station_party: DataFrame | None = None) -> DataFrame:
+    """Each vote row with its party's and its station's total of candidate votes.
+
+    ``station_party`` may hold the votes already summed per station and party; without it
+    the votes are read a second time.
+    """
+    sums = station_party_sums(vote if station_party is None else station_party)
+    return _attach_sums(vote.select(*VOTE_COLUMNS), sums, ["party_votes", "bureau_votes"])
 
 
 def station_sizes(vote: DataFrame) -> DataFrame:
@@ -71,6 +74,7 @@ def main_view(
     party: DataFrame,
     candidate: DataFrame,
     postcode: DataFrame,
+    station_party: DataFrame | None = None,
 ) -> DataFrame:
     """The analysis view at station and candidate level, 23 columns in published order.
 
@@ -80,7 +84,7 @@ def main_view(
     dimensions are joined to each other first; the left joins compose, and the one join
     into the vote rows then uses the station key alone.
     """
-    totals = station_totals(vote)
+    totals = station_totals(vote, station_party)
     station_geo = (
         bureau.alias("b")
         .join(postcode.alias("pc"), F.col("b.postcode") == F.col("pc.postcode"), "left")

@@ -40,7 +40,7 @@ def pending_count_files(manifest: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def _file_status(classified: DataFrame) -> DataFrame:
+def file_status(classified: DataFrame) -> DataFrame:
     return file_rows(classified).select(
         "file_id",
         "path",
@@ -90,7 +90,7 @@ def ingest_count_files(
     pending_files = files.join(pending, "file_id", "left_semi")
 
     documents = classify_count_files(pending_files)
-    status = _file_status(documents)
+    status = file_status(documents)
 
     rejects = status.filter(F.col("reason").isNotNull()).select("file_id", "path", "reason")
     rejects.write.mode("overwrite").parquet(quarantine_dir)
@@ -187,7 +187,7 @@ def refresh_corrected_municipalities(
     table as read back.
     """
     documents = classify_count_files(files)
-    status = _file_status(documents)
+    status = file_status(documents)
     status.filter(F.col("reason").isNotNull()).select("file_id", "path", "reason").write.mode(
         "overwrite"
     ).parquet(quarantine_dir)

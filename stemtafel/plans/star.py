@@ -52,7 +52,10 @@ def write_star_schema(star: dict[str, DataFrame], star_dir: str) -> None:
 
 
 def read_star_schema(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{star_dir}/{name}") for name in schemas.STAR_TABLES}
+    # Votes may be stored per municipality; the declared schema keeps their ids as text.
+    vote = spark.read.schema(schemas.VOTE).parquet(f"{star_dir}/vote").select(*schemas.VOTE.fieldNames())
+    others = [name for name in schemas.STAR_TABLES if name != "vote"]
+    return {"vote": vote, **{name: spark.read.parquet(f"{star_dir}/{name}") for name in others}}
 
 
 def register_star_tables(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
@@ -63,7 +66,8 @@ def register_star_tables(spark: SparkSession, star_dir: str) -> dict[str, DataFr
     return star
 
 
-def main_from_tables(star: dict[str, DataFrame]) -> DataFrame:
+def main_from_tables(star: dict[str, DataFrame], station_party: DataFrame | None = None) -> DataFrame:
+    """The analysis view; see ``main_view`` for ``station_party``."""
     return main_view(
         star["vote"],
         star["kieskring"],
@@ -72,6 +76,7 @@ def main_from_tables(star: dict[str, DataFrame]) -> DataFrame:
         star["party"],
         star["candidate"],
         star["postcode"],
+        station_party,
     )
 
 

@@ -13,7 +13,7 @@ from .. import schemas, tables
 from ..operators import dimensions as dims
 from ..operators import quality, reports, views
 from ..session import run_dir
-from . import ingest, star
+from . import ingest, star, upkeep
 
 
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,6 +175,17 @@ def rebuild_vote_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.table_row_counts(spark, counted)
 
 
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the tables of the staged votes, apply the delivered files, and compare the results."""
+    base = run_dir(spark, "corrections")
+    candidate_list = tables.candidate_list(spark, tables_dir)
+    star_dir = f"{base}/tables"
+    upkeep.store_star_tables(spark, staged(spark, tables_dir), candidate_list, tables.postcode_area(spark, tables_dir), star_dir)
+    before = upkeep.standings(spark, star_dir).checkpoint()
+    upkeep.apply_corrections(spark, tables.count_file(spark, tables_dir), candidate_list, star_dir, f"{base}/quarantine")
+    return upkeep.compare_standings(before, upkeep.standings(spark, star_dir))
+
+
 # Reference SQL over the input tables registered as views under their names.
 _PARTY_DIM_SQL = "SELECT DISTINCT party_id AS id, party AS name FROM staged_vote"
 

@@ -38,6 +38,20 @@ STAGED_VOTE = _struct(
 )
 STAGED_VOTE_COLUMNS = [f.name for f in STAGED_VOTE.fields]
 
+# The narrow vote fact of the star schema.
+VOTE = _struct(
+    ("kieskring_id", S), ("gemeente_id", S), ("bureau_id", S), ("party_id", I), ("candidate_nr", I), ("votes", I)
+)
+
+# Names and votes per station and party, kept beside the star schema.
+STATION_PARTY = _struct(
+    ("party", S), ("party_id", I), ("bureau", S), ("bureau_id", S), ("gemeente", S), ("gemeente_id", S),
+    ("kieskring", S), ("kieskring_id", S), ("votes", L),
+)
+
+# Count files that were applied to a stored star schema.
+DELIVERY = _struct(("gemeente_id", S), ("file_id", L), ("received_at", T.TimestampType()))
+
 # Candidate list rows as read from the ';' file, all text.
 CANDIDATE_LIST = _struct(
     ("kieskring", S),

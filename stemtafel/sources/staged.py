@@ -7,29 +7,48 @@ read declares the schema, which keeps the partition value ``0070`` as text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 
 
-def write_staged_votes(rows: DataFrame, staged_dir: str) -> None:
-    """Write vote rows into ``staged_dir``, one partition folder per municipality.
+def write_by_municipality(rows: DataFrame, folder: str) -> None:
+    """Write rows into ``folder``, one partition folder per municipality.
 
     Rows are gathered by municipality; adaptive execution merges small partitions and
     splits large ones, so the number of files follows the data and a large municipality
     does not fall to a single task.
     """
     (
-        rows.select(*schemas.STAGED_VOTE_COLUMNS)
-        .hint("rebalance", F.col("gemeente_id"))
+        rows.hint("rebalance", F.col("gemeente_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("gemeente_id")
-        .parquet(staged_dir)
+        .parquet(folder)
     )
 
 
+def write_staged_votes(rows: DataFrame, staged_dir: str) -> None:
+    """Write vote rows into ``staged_dir`` per municipality; see ``write_by_municipality``."""
+    write_by_municipality(rows.select(*schemas.STAGED_VOTE_COLUMNS), staged_dir)
+
+
+def clear_municipalities(spark: SparkSession, ids: list[str], schema: T.StructType, folder: str) -> None:
+    """Leave these municipalities of ``folder`` without rows.
+
+    A partitioned write replaces only the municipalities that it has rows for.
+    """
+    columns = T.StructType([f for f in schema if f.name != "gemeente_id"])
+    for gemeente_id in ids:
+        # Characters that Spark escapes in the names of partition folders.
+        name = re.sub(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", gemeente_id)
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{folder}/gemeente_id={name}")
+
+
 def read_staged_votes(spark: SparkSession, staged_dir: str) -> DataFrame:
     """All municipality outputs as one table, columns in staged order."""
     return (
