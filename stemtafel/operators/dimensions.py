@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions.geometry import measure_geometry
 from ..functions.text import lenient_int, station_location, station_postcode
 
@@ -23,6 +24,15 @@ def vote_fact(staged: DataFrame) -> DataFrame:
     return staged.select(*VOTE_COLUMNS)
 
 
+def station_party_table(staged: DataFrame) -> DataFrame:
+    """Names and votes of each station and party; spellings apart, repeated rows summed.
+
+    It holds all names and ids of the staged rows, so every dimension can be made from it.
+    """
+    labels = [c for c in schemas.STAGED_VOTE_COLUMNS if c not in ("candidate_nr", "votes")]
+    return staged.groupBy(*labels).agg(F.sum("votes").cast("bigint").alias("votes"))
+
+
 def party_dimension(staged: DataFrame) -> DataFrame:
     """Distinct ``(id, name)`` party pairs, ordered by id with NULL last."""
     return (

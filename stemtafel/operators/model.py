@@ -135,18 +135,24 @@ class ShareModel:
     def cohort_coefficient(self) -> float:
         return self.coefficients[self.terms.index("in_cohort")]
 
+    def used_knots(self) -> list[float] | None:
+        """The knots, or None when the model has no spline terms."""
+        return self.knots if any(t in SPLINE_COLUMNS for t in self.terms) else None
 
-def _features(pooled_used: DataFrame, knots: list[float] | None) -> DataFrame:
+
+def _with_terms(rows: DataFrame, knots: list[float] | None) -> DataFrame:
+    """Rows with the model's spline and cohort terms; beyond the outer knots the spline is linear."""
     # Positions that are all the same leave nothing for a spline to describe.
     basis = natural_spline_basis(F.col("candidate_nr"), knots) if len(set(knots or [])) > 1 else []
-    return pooled_used.select(
-        "*",
-        *[b.alias(name) for b, name in zip(basis, SPLINE_COLUMNS)],
-        F.col("in_cohort").cast("double").alias("cohort"),
-        (F.col("y") / F.col("trials")).alias("share"),
+    return rows.select(
+        "*", *[b.alias(name) for b, name in zip(basis, SPLINE_COLUMNS)], F.col("in_cohort").cast("double").alias("cohort")
     )
 
 
+def _features(pooled_used: DataFrame, knots: list[float] | None) -> DataFrame:
+    return _with_terms(pooled_used, knots).withColumn("share", F.col("y") / F.col("trials"))
+
+
 def fit_vote_share_model(
     pooled: DataFrame, knots: list[float], with_party: bool = True, with_spline: bool = True
 ) -> ShareModel:
@@ -263,11 +269,15 @@ def _linear_predictor(model: ShareModel) -> F.Column:
     return eta
 
 
+def _probability(model: ShareModel) -> F.Column:
+    return 1.0 / (1.0 + F.exp(-_linear_predictor(model)))
+
+
 def model_fit_statistics(pooled: DataFrame, model: ShareModel) -> DataFrame:
     """Deviance, null deviance, AIC and degrees of freedom over the unpooled rows."""
     used = pooled.filter(F.col("used") & (F.col("trials") > 0))
-    feats = _features(used, model.knots if any(t in SPLINE_COLUMNS for t in model.terms) else None)
-    mu = 1.0 / (1.0 + F.exp(-_linear_predictor(model)))
+    feats = _features(used, model.used_knots())
+    mu = _probability(model)
     y, n = F.col("y"), F.col("trials")
     fitted_ll = F.when(y > 0, y * F.log(mu)).otherwise(0.0) + F.when(
         n - y > 0, (n - y) * F.log1p(-mu)
@@ -317,6 +327,8 @@ def save_share_model(spark: SparkSession, model: ShareModel, path: str) -> None:
         "iterations": model.iterations,
         "converged": model.converged,
         "warnings": model.warnings,
+        "std_errors": model.std_errors,
+        "intercept_std_error": model.intercept_std_error,
     }
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
         "overwrite"
@@ -325,3 +337,34 @@ def save_share_model(spark: SparkSession, model: ShareModel, path: str) -> None:
 
 def load_share_model_meta(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(f"{path}/meta").first()[0])
+
+
+def load_share_model(spark: SparkSession, path: str) -> ShareModel:
+    """A model saved by ``save_share_model``, ready to report or to apply to other rows."""
+    pipeline = PipelineModel.load(f"{path}/pipeline")
+    glm = pipeline.stages[-1]
+    return ShareModel(
+        pipeline=pipeline,
+        coefficients=list(glm.coefficients.toArray()),
+        intercept=float(glm.intercept),
+        **load_share_model_meta(spark, path),
+    )
+
+
+def expected_votes(frame: DataFrame, model: ShareModel) -> DataFrame:
+    """Votes and the model's expected votes per municipality, party and list position.
+
+    A row's expected votes are its station's total times the probability that the model
+    gives to its party, position and cohort flag. They are NULL without a party or position,
+    and for parties that the model has not seen. Rows are summed before the model is applied,
+    since the probability is the same for all stations.
+    """
+    keys = ["gemeente_id", "party", "candidate_nr"]
+    sums = frame.groupBy(*keys, "in_cohort").agg(F.sum("votes").alias("votes"), F.sum("bureau_votes").alias("trials"))
+    known = F.col("party").isin(*model.levels) & F.col("candidate_nr").isNotNull()
+    expected = _with_terms(sums, model.used_knots()).select(
+        *keys, "votes", F.when(known, F.coalesce(F.col("trials") * _probability(model), F.lit(0.0))).alias("expected")
+    )
+    return expected.groupBy(*keys).agg(
+        F.coalesce(F.sum("votes"), F.lit(0)).cast("bigint").alias("votes"), F.sum("expected").alias("expected_votes")
+    )

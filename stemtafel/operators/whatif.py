@@ -4,19 +4,21 @@ The share is the observed one (target votes over all votes), moved on the log-od
 scale by the model's cohort coefficient. The interval holds binomial noise only: each
 bound is the smallest k with P(X <= k) >= q for X ~ Binomial(total, p_new).
 
-Spark SQL has no binomial quantile, so each scenario explodes k over a window of
-mean ± (10σ + 30), clipped to [0, n], where all but a negligible mass lies. The log
-probability of each k uses a Stirling log-gamma expression, and a running sum over k
-gives the distribution function. Scenarios are independent, so the window is
-partitioned by scenario and each holds O(σ) rows.
+Spark SQL has no binomial quantile, so a small vectorised function computes them for a
+batch of scenarios at a time. It sums the probabilities within mean ± (10σ + 30), where all
+but a negligible part of them lies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.stats import log_choose, shift_log_odds
+from ..functions.stats import shift_log_odds
 
 DEFAULT_QUANTILES = (0.025, 0.975)
 SIGMA_SPAN = 10.0
@@ -58,49 +60,42 @@ def shifted_shares(targets: DataFrame, beta: float | Column) -> DataFrame:
     return targets.withColumn("p", p).withColumn("p_new", shift_log_odds(F.col("p"), beta))
 
 
+def _interval(n: int, p: float, quantiles: tuple[float, float]) -> list[int]:
+    """Smallest k with P(X <= k) >= q for each q, for a non-degenerate Binomial(n, p)."""
+    mean = n * p
+    span = SIGMA_SPAN * math.sqrt(mean * (1.0 - p)) + EXTRA_SPAN
+    low, high = max(0, math.floor(mean - span)), min(n, math.ceil(mean + span))
+    k = np.arange(low, high, dtype=np.float64)
+    # Neighbouring probabilities differ by the factor (n - k) / (k + 1) * p / (1 - p).
+    steps = np.log((n - k) / (k + 1.0)) + (math.log(p) - math.log1p(-p))
+    log_share = np.concatenate([[0.0], np.cumsum(steps)])
+    below = np.cumsum(np.exp(log_share - log_share.max()))
+    return [low + int(np.searchsorted(below, q * below[-1])) for q in quantiles]
+
+
 def binomial_quantiles(
     scenarios: DataFrame,
-    keys: list[str],
     n_col: str = "total_votes",
     p_col: str = "p_new",
     quantiles: tuple[float, float] = DEFAULT_QUANTILES,
 ) -> DataFrame:
-    """Adds ``lo`` and ``hi``: binomial quantiles of ``Binomial(n, p)`` per scenario."""
-    n = F.col(n_col).cast("double")
-    p = F.col(p_col)
-    mean = n * p
-    sigma = F.sqrt(mean * (1.0 - p))
-    span = sigma * SIGMA_SPAN + EXTRA_SPAN
-    k_lo = F.greatest(F.lit(0.0), F.floor(mean - span)).cast("bigint")
-    k_hi = F.least(n, F.ceil(mean + span)).cast("bigint")
-    degenerate = n.isNull() | p.isNull() | (p <= 0) | (p >= 1) | (n <= 0)
-    fixed = F.when(p >= 1, F.col(n_col).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-
-    regular = scenarios.filter(~degenerate)
-    ks = regular.select(*keys, n_col, p_col, F.explode(F.sequence(k_lo, k_hi)).alias("k"))
-    k = F.col("k").cast("double")
-    log_pmf = log_choose(n, k) + k * F.log(p) + (n - k) * F.log1p(-p)
-    by_scenario = Window.partitionBy(*keys)
-    running = by_scenario.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pmf = ks.withColumn("lp", log_pmf).withColumn(
-        "w", F.exp(F.col("lp") - F.max("lp").over(by_scenario))
-    )
-    cdf = pmf.withColumn("cdf", F.sum("w").over(running) / F.sum("w").over(by_scenario))
-    q_lo, q_hi = quantiles
-    bounds = cdf.groupBy(*[F.col(c).alias(f"bound_{c}") for c in keys]).agg(
-        F.min(F.when(F.col("cdf") >= q_lo, F.col("k"))).alias("bound_lo"),
-        F.min(F.when(F.col("cdf") >= q_hi, F.col("k"))).alias("bound_hi"),
-    )
-    key = None
-    for c in keys:
-        cond = F.col(c).eqNullSafe(F.col(f"bound_{c}"))
-        key = cond if key is None else key & cond
-    with_bounds = scenarios.join(bounds, key, "left")
-    return with_bounds.select(
-        *scenarios.columns,
-        F.when(degenerate, fixed).otherwise(F.col("bound_lo")).cast("bigint").alias("lo"),
-        F.when(degenerate, fixed).otherwise(F.col("bound_hi")).cast("bigint").alias("hi"),
-    )
+    """Adds ``lo`` and ``hi``: binomial quantiles of ``Binomial(n, p)`` per scenario.
+
+    Without trials, or with a probability of 0 or 1 or none, both are the one possible count
+    (0 where it is unknown).
+    """
+
+    @F.arrow_udf("struct<lo: bigint, hi: bigint>")
+    def bounds(trials: pa.Array, chances: pa.Array) -> pa.Array:
+        found = []
+        for n, p in zip(trials.to_pylist(), chances.to_pylist()):
+            fixed = n is None or p is None or n <= 0 or not 0.0 < p < 1.0
+            found.append([n if fixed and p is not None and p >= 1.0 else 0] * 2 if fixed else _interval(n, p, quantiles))
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["lo", "hi"])
+
+    kept = scenarios.columns
+    made = scenarios.select(*kept, bounds(F.col(n_col).cast("bigint"), F.col(p_col).cast("double")).alias("bounds"))
+    return made.select(*kept, "bounds.lo", "bounds.hi")
 
 
 WHATIF_COLUMNS = ["party", "candidate_nr", "target_votes", "total_votes", "p", "p_new", "lo", "hi"]
@@ -109,10 +104,10 @@ WHATIF_COLUMNS = ["party", "candidate_nr", "target_votes", "total_votes", "p", "
 def counterfactual_interval(pooled: DataFrame, party: str, candidate_nr: int, beta: float) -> DataFrame:
     """The what-if interval of one party name and list position."""
     shares = shifted_shares(target_and_total_votes(pooled, party, candidate_nr), beta)
-    return binomial_quantiles(shares, ["party", "candidate_nr"]).select(*WHATIF_COLUMNS)
+    return binomial_quantiles(shares).select(*WHATIF_COLUMNS)
 
 
 def counterfactual_all_positions(pooled: DataFrame, beta: float) -> DataFrame:
     """The what-if interval of every party and list position at once."""
     shares = shifted_shares(all_position_votes(pooled), beta)
-    return binomial_quantiles(shares, ["party", "candidate_nr"]).select(*WHATIF_COLUMNS)
+    return binomial_quantiles(shares).select(*WHATIF_COLUMNS)

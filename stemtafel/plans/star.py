@@ -24,24 +24,28 @@ from ..session import ensure_checkpoint_dir
 def build_star_tables(staged: DataFrame, candidate_list: DataFrame, postcode_area: DataFrame) -> dict[str, DataFrame]:
     """The seven tables as DataFrames, keyed by table name.
 
-    The candidate table is checkpointed (a reliable checkpoint in the shared folder):
-    its size is fixed by the candidate list, not by the votes, and its plan of grid,
-    fills and person ids would otherwise be re-run by every query over ``main``. The
-    other tables stay lazy.
+    The votes are read once for the names and sums per station and party, which are
+    checkpointed (a reliable checkpoint in the shared folder) under ``station_party``, a row
+    for some twenty of the votes. All dimensions and station totals come from there, so a
+    query over ``main`` reads the votes just once more. The candidate table is checkpointed
+    too: its size is fixed by the candidate list, and its plan of grid, fills and person ids
+    would otherwise be re-run by every query.
     """
     ensure_checkpoint_dir(staged.sparkSession)
-    party = dims.party_dimension(staged)
+    labels = dims.station_party_table(staged).checkpoint(eager=True)
+    party = dims.party_dimension(labels)
     normalized = cand.normalize_candidate_list(candidate_list)
     slots = cand.filled_slots(normalized).checkpoint(eager=True)
     candidate = cand.candidate_dimension(slots, party).checkpoint(eager=True)
     return {
         "vote": dims.vote_fact(staged),
         "party": party,
-        "kieskring": dims.district_dimension(staged),
-        "gemeente": dims.municipality_dimension(staged),
-        "bureau": dims.station_dimension(staged),
+        "kieskring": dims.district_dimension(labels),
+        "gemeente": dims.municipality_dimension(labels),
+        "bureau": dims.station_dimension(labels),
         "postcode": dims.postcode_dimension(postcode_area),
         "candidate": candidate,
+        "station_party": labels,
     }
 
 
@@ -66,8 +70,8 @@ def register_star_tables(spark: SparkSession, star_dir: str) -> dict[str, DataFr
     return star
 
 
-def main_from_tables(star: dict[str, DataFrame], station_party: DataFrame | None = None) -> DataFrame:
-    """The analysis view; see ``main_view`` for ``station_party``."""
+def main_from_tables(star: dict[str, DataFrame]) -> DataFrame:
+    """The analysis view over the seven tables, and ``station_party`` if it is among them."""
     return main_view(
         star["vote"],
         star["kieskring"],
@@ -76,7 +80,7 @@ def main_from_tables(star: dict[str, DataFrame], station_party: DataFrame | None
         star["party"],
         star["candidate"],
         star["postcode"],
-        station_party,
+        star.get("station_party"),
     )
 
 

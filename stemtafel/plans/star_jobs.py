@@ -131,8 +131,10 @@ def publish_main_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_main_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns of the analysis view with their types."""
-    return star.describe_relation(spark, lazy_main(spark, tables_dir))
+    """Columns of the analysis view with their types; the tables themselves are not read."""
+    no_rows = lambda schema: spark.createDataFrame([], schema)
+    empty = star.build_star_tables(no_rows(schemas.STAGED_VOTE), no_rows(schemas.CANDIDATE_LIST), no_rows(schemas.POSTCODE_AREA))
+    return star.describe_relation(spark, star.main_from_tables(empty))
 
 
 def ordered_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,15 +23,7 @@ from ..operators.seats import seat_allocation
 from ..session import ensure_checkpoint_dir
 from ..sources.staged import clear_municipalities, write_by_municipality
 from .ingest import file_status, latest_file_per_municipality
-from .star import main_from_tables, read_star_schema
-
-LABEL_COLUMNS = [c for c in schemas.STAGED_VOTE_COLUMNS if c not in ("candidate_nr", "votes")]
-
-
-def station_party_table(staged: DataFrame) -> DataFrame:
-    """Names and votes of each station and party; spellings apart, repeated rows summed."""
-    return staged.groupBy(*LABEL_COLUMNS).agg(F.sum("votes").cast("bigint").alias("votes"))
-
+from .star import main_from_tables, read_star_schema, register_star_tables
 
 def read_station_party(spark: SparkSession, star_dir: str) -> DataFrame:
     return spark.read.schema(schemas.STATION_PARTY).parquet(f"{star_dir}/station_party")
@@ -43,7 +35,7 @@ def read_deliveries(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def _write_votes(staged: DataFrame, star_dir: str) -> None:
     write_by_municipality(dims.vote_fact(staged), f"{star_dir}/vote")
-    write_by_municipality(station_party_table(staged), f"{star_dir}/station_party")
+    write_by_municipality(dims.station_party_table(staged), f"{star_dir}/station_party")
 
 
 def _write_dimensions(spark: SparkSession, candidate_list: DataFrame, star_dir: str) -> None:
@@ -77,7 +69,14 @@ def store_star_tables(
 
 def stored_main(spark: SparkSession, star_dir: str) -> DataFrame:
     """The analysis view over a store; station totals come from ``station_party``, not from the votes."""
-    return main_from_tables(read_star_schema(spark, star_dir), read_station_party(spark, star_dir))
+    return main_from_tables(read_star_schema(spark, star_dir) | {"station_party": read_station_party(spark, star_dir)})
+
+
+def publish_stored_main(spark: SparkSession, star_dir: str, view_name: str = "main") -> DataFrame:
+    """Register the seven tables of a store by name and define the view ``main`` over them."""
+    register_star_tables(spark, star_dir)
+    stored_main(spark, star_dir).createOrReplaceTempView(view_name)
+    return spark.table(view_name)
 
 
 def standings(spark: SparkSession, star_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stemtafel.functions.stats import log_gamma
 from stemtafel.operators import model, whatif
+from stemtafel.plans import count_jobs, model_jobs
 
 
 def flag_only_frame(spark):
@@ -71,7 +72,7 @@ def test_log_gamma_against_math(spark):
 )
 def test_binomial_quantiles(spark, n, p, expected):
     df = spark.createDataFrame([("s", n, p)], "key string, total_votes bigint, p_new double")
-    r = whatif.binomial_quantiles(df, ["key"]).first()
+    r = whatif.binomial_quantiles(df).first()
     assert (r["lo"], r["hi"]) == expected
 
 
@@ -93,3 +94,49 @@ def test_tied_knots_are_reported_and_the_fit_goes_on(spark):
     assert [t for t in fit.terms if t.startswith("spline")] == ["spline_1", "spline_2"]
     assert any("tied knots" in w for w in fit.warnings)
     assert all(math.isfinite(e) and e < 10 for e in fit.std_errors)
+
+
+def test_a_saved_model_predicts_rows_it_was_not_fitted_on(spark, tmp_path):
+    """Made-up frame; the model is loaded in a new session and the prediction done by hand there."""
+    rows = [(p, nr, 5 + 3 * nr + 7 * c + k, 200 + k, bool(c)) for k, p in enumerate(("Alfa", "Beta")) for nr in range(1, 9) for c in (0, 1)]
+    frame = spark.createDataFrame(rows, "party string, candidate_nr int, votes int, bureau_votes bigint, in_cohort boolean")
+    pooled = model.pool_frame(frame)
+    fit = model.fit_vote_share_model(pooled, [r["position"] for r in model.list_position_knots(pooled).orderBy("knot").collect()])
+    model.save_share_model(spark, fit, str(tmp_path))
+    other = spark.newSession()
+    loaded = model.load_share_model(other, str(tmp_path))
+    assert (loaded.terms, loaded.coefficients, loaded.intercept, loaded.std_errors) == (fit.terms, fit.coefficients, fit.intercept, fit.std_errors)
+
+    new = [("0001", "Alfa", nr, 1, 1000, False) for nr in (-9, -5, -1, 1, 4, 8, 12, 16, 20)]
+    new += [("0002", "Beta", 3, 10, 100, True), ("0002", "Beta", 3, None, 300, False), ("0002", "Beta", 3, 5, None, False)]
+    new += [("0002", "Gamma", 1, 7, 100, False), ("0002", None, 1, None, 100, False), ("0002", "Alfa", None, 3, 100, False)]
+    scored = model.expected_votes(other.createDataFrame(new, "gemeente_id string, party string, candidate_nr int, votes int, bureau_votes bigint, in_cohort boolean"), loaded)
+    found = {(r["gemeente_id"], r["party"], r["candidate_nr"]): (r["votes"], r["expected_votes"]) for r in scored.collect()}
+    assert (found["0002", "Gamma", 1], found["0002", None, 1], found["0002", "Alfa", None]) == ((7, None), (0, None), (3, None))
+    # The fitted rows' own shares are met closely; beyond the outer knots the log-odds are linear.
+    log_odds = lambda nr: math.log(found["0001", "Alfa", nr][1] / (1000 - found["0001", "Alfa", nr][1]))
+    assert found["0001", "Alfa", 4][1] == pytest.approx(1000 * 17 / 200, rel=0.1)
+    assert log_odds(20) - log_odds(16) == pytest.approx(log_odds(16) - log_odds(12)) and log_odds(12) != pytest.approx(log_odds(8) * 1.5)
+    assert log_odds(-1) - log_odds(-5) == pytest.approx(log_odds(-5) - log_odds(-9))
+    used = loaded.pipeline.transform(model._features(pooled.where("used"), loaded.used_knots())).where("party = 'Beta' AND candidate_nr = 3")
+    share = {r["in_cohort"]: r["prediction"] for r in used.collect()}
+    assert found["0002", "Beta", 3] == (15, pytest.approx(100 * share[True] + 300 * share[False]))
+
+
+def test_analysis_of_stored_tables_equals_the_single_jobs(spark, odd_dir):
+    row = model_jobs.analysis_from_stored_tables(spark, odd_dir).first()
+    frame = model_jobs.cohort_analysis_frame(spark, odd_dir)
+    assert (row["frame_rows"], row["cohort_rows"]) == (frame.count(), frame.where("in_cohort").count())
+    effect, interval = model_jobs.cohort_odds_ratio(spark, odd_dir).first(), model_jobs.counterfactual_interval(spark, odd_dir).first()
+    assert (row["estimate"], row["odds_ratio"]) == (pytest.approx(effect["estimate"]), pytest.approx(effect["odds_ratio"]))
+    assert [row[c] for c in ("target_votes", "total_votes", "lo", "hi")] == [interval[c] for c in ("target_votes", "total_votes", "lo", "hi")]
+
+
+def test_new_municipalities_are_scored(spark, odd_dir):
+    scored = model_jobs.score_new_counts(spark, odd_dir)
+    assert scored.columns == ["gemeente_id", "party", "candidate_nr", "votes", "expected_votes"]
+    rows = scored.collect()
+    new = count_jobs.ingest_count_files(spark, odd_dir)
+    assert {r["gemeente_id"] for r in rows} == {r["gemeente_id"] for r in new.select("gemeente_id").distinct().collect()}
+    known = [r for r in rows if r["expected_votes"] is not None]
+    assert known and 0.3 < sum(r["expected_votes"] for r in known) / sum(r["votes"] for r in known) < 3
