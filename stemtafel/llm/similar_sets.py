@@ -33,6 +33,9 @@ LEADER_ROUNDS = 3
 #: Lists share their leaders, up to so many for one set in a round.
 LEADERS = 16
 _NEAR = 8
+#: An entry of the index: the ``place`` that a shingle has in a set of ``n``, counted from the
+#: rarest, and how widely the set's shingles are ``shared``, as their mean log frequency.
+ENTRIES = "shingle long, set_id long, n int, place int, shared float"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -78,7 +81,8 @@ def _batches(rows: list[tuple], fields: list[tuple[str, pa.DataType]]) -> pa.Rec
 
 def _index_entries(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
     """Each different set under its rarest shingles: as many as leave too few for a link."""
-    names = ["shingle", "set_id", "n", "place"]
+    names = ["shingle", "set_id", "n", "place", "shared"]
+    spread = np.log2(np.maximum(counts, 1), dtype=np.float32)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -89,15 +93,19 @@ def _index_entries(docs: DataFrame, counts: np.ndarray, size: int, percent: int)
                     continue
                 seen.add(key)
                 prefix = len(own) - -(-percent * len(own) // 100) + 1
-                rarest = own[np.lexsort((own, counts[own & np.uint64(COUNTERS - 1)]))[:prefix]]
-                parts.append((rarest.astype(np.int64), np.full(prefix, key), np.full(prefix, len(own), np.int32), np.arange(prefix, dtype=np.int32)))
+                slots = own & np.uint64(COUNTERS - 1)
+                rarest = own[np.lexsort((own, counts[slots]))[:prefix]]
+                parts.append((
+                    rarest.astype(np.int64), np.full(prefix, key), np.full(prefix, len(own), np.int32),
+                    np.arange(prefix, dtype=np.int32), np.full(prefix, spread[slots].mean(), np.float32),
+                ))
                 if len(parts) == 1000:
                     yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*parts)], names)
                     parts = []
             if parts:
                 yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*parts)], names)
 
-    return docs.select("text").mapInArrow(entries, "shingle long, set_id long, n int, place int")
+    return docs.select("text").mapInArrow(entries, ENTRIES)
 
 
 def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
@@ -128,7 +136,7 @@ def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
             yield batch.filter(pa.array(keep))
 
     ordered = entries.repartition("shingle").sortWithinPartitions("shingle", "set_id")
-    return ordered.mapInArrow(shared, "shingle long, set_id long, n int, place int")
+    return ordered.mapInArrow(shared, ENTRIES)
 
 
 def _may_link(percent: int) -> Column:
@@ -153,8 +161,14 @@ def _pairs(joined: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each list's sets with the list's leader, the set that comes first in this round's order."""
-    order = F.xxhash64("set_id", F.pmod("shingle", F.lit(LEADERS)), F.lit(turn))
+    """Each list's sets with the list's leader, the set that comes first in this round's order.
+
+    The first leaders are the sets whose shingles are shared most. In a group of edited copies
+    that is the text they were made from, which is closer to all of them than they are to each
+    other. Later ones are taken by hash.
+    """
+    by_hash = F.xxhash64("set_id", F.pmod("shingle", F.lit(LEADERS)), F.lit(turn))
+    order = F.struct(-F.col("shared") if turn == 0 else F.lit(0.0), by_hash)
     leaders = entries.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "set_id", "n", "place", "component", "known", "away", "exact")).alias("y"))
     return _pairs(entries.alias("x").join(leaders.select("shingle", "y.*").alias("y"), "shingle").where(_may_link(percent)))
 
