@@ -1,7 +1,9 @@
 """From raw documents to a training mix: the corpus operators, one after the other.
 
 Each stage takes the documents that the one before it kept and returns those that it
-keeps, with the same columns; the last one returns the training mix in its order.
+keeps, with the same columns; the last one returns the training mix in its order. Repeated
+rows, null and empty texts pass through the stages like others, an empty table stays empty,
+and columns beside ``doc_id``, ``text`` and ``source`` are carried along.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stemtafel.llm.decontamination import drop_leaking_documents
-from stemtafel.llm.frames import with_columns_last
+from stemtafel.llm.frames import named, with_columns_last
 from stemtafel.llm.lines import drop_repeated_lines
 from stemtafel.llm.mixing import mix_documents
 from stemtafel.llm.quality import keep_good_documents
@@ -25,10 +27,10 @@ def drop_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that many documents repeat go; the documents stay, and ``n_chars`` follows the text."""
-    cleaned = drop_repeated_lines(docs).select(*docs.columns)
+    cleaned = drop_repeated_lines(docs).select(*named(docs.columns))
     if "n_chars" not in docs.columns:
         return cleaned
-    return with_columns_last(cleaned, {"n_chars": F.length("text").cast("long")}).select(*docs.columns)
+    return with_columns_last(cleaned, {"n_chars": F.length("text").cast("long")}).select(*named(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

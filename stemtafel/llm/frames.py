@@ -21,6 +21,11 @@ def fold(key: str, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def named(columns: Iterable[str]) -> list[Column]:
+    """Columns by their exact names, which may hold dots."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in columns]
+
+
 def with_columns_last(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add columns at the end, replacing those of the same names."""
     lowered = {x.lower() for x in columns}

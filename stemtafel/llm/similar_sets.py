@@ -24,7 +24,7 @@ from ..session import ensure_checkpoint_dir
 from ..tables import read_table
 from .arrays import key_filter, may_hold, sum_over_tasks
 from .components import connected_components
-from .frames import short_lived_shuffles
+from .frames import named, short_lived_shuffles
 from .words import hash_shingles, hash_words, mix, text_slices
 
 #: Counters of the table that ranks shingles by frequency; it has this size for any input.
@@ -332,7 +332,7 @@ def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 75) ->
     links = link_similar_documents(docs.where("doc_id IS NOT NULL"), size, percent)
     later = links.where("doc_id <> component_id").select("doc_id").distinct()
     unique = docs.where("doc_id IS NOT NULL").join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return unique.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    return unique.select(*named(docs.columns)).unionByName(docs.where("doc_id IS NULL"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

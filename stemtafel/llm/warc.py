@@ -8,9 +8,12 @@ ranges of URL key and time, and each range merges its pieces with a tree of lose
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import zlib
+import io
+import re
 from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -88,31 +91,49 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{query}"
 
 
-def _page_of(record_id: str | None) -> int | None:
-    number = (record_id or "").removeprefix("<urn:page:").rstrip(">")
-    return int(number) if number else None
+def _page_of(record_id: str) -> int | None:
+    """The page number in a record id written by ``write_archive``; None for other ids."""
+    found = re.fullmatch("<urn:page:(-?[0-9]+)>", record_id)
+    return int(found[1]) if found else None
+
+
+def _headers(stream: BinaryIO) -> dict[str, str]:
+    """The header lines up to the next empty one, with names in small letters."""
+    lines = iter(lambda: stream.readline().rstrip(b"\r\n"), b"")
+    pairs = (line.decode("utf-8", "replace").partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
 def read_records(content: bytes) -> Iterator[tuple]:
-    """The captures of one gzipped WARC file, in the order of ``_CAPTURE``."""
-    data, at = memoryview(zlib.decompress(content, wbits=47)), 0
-    raw = data.obj
-    while at < len(data):
-        end = raw.index(b"\r\n\r\n", at)
-        head = dict(line.split(": ", 1) for line in raw[at:end].decode().split("\r\n")[1:])
-        start = end + 4
-        at = start + int(head["Content-Length"])
-        http_end = raw.index(b"\r\n\r\n", start, at) + 4
-        http = dict(line.split(": ", 1) for line in raw[start:http_end].decode().split("\r\n")[1:] if line)
-        size, digest = int(http["Content-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:")
-        if head["WARC-Type"] == "response":
-            payload = data[http_end:at]
+    """The captures of one WARC file, in the order of ``_CAPTURE``.
+
+    The file may be plain, compressed as a whole, or compressed record by record, as archives
+    usually are; one record is held in memory at a time. Records that are neither responses
+    nor revisits are passed over.
+    """
+    source = io.BytesIO(content)
+    stream = gzip.GzipFile(fileobj=source) if content[:2] == b"\x1f\x8b" else source
+    while line := stream.readline():
+        if not line.strip():
+            continue
+        head = _headers(stream)
+        block, kind, url = stream.read(int(head["content-length"])), head["warc-type"], head.get("warc-target-uri", "")
+        if kind not in ("response", "revisit"):
+            continue
+        inside = io.BytesIO(block)
+        http = _headers(inside) if inside.readline().startswith(b"HTTP/") else {}
+        digest = head.get("warc-payload-digest", "").removeprefix("sha1:") or None
+        if kind == "response":
+            payload = block[inside.tell() :] if http else block
             size, found = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-            if found != digest:
-                raise ValueError(f"record {head['WARC-Record-ID']} has digest {found}, not {digest}")
-        at += len(_RECORD_END)
-        url = head["WARC-Target-URI"]
-        yield (url, url_key(url), head["WARC-Date"], _page_of(head["WARC-Record-ID"]), size, digest, head["WARC-Type"], _page_of(head.get("WARC-Refers-To")))
+            # Digests of other kinds, and those of transfer-encoded payloads, are not checked.
+            if digest and len(digest) == 32 and "transfer-encoding" not in http and found != digest:
+                raise ValueError(f"record {head['warc-record-id']} has digest {found}, not {digest}")
+            digest = digest or found
+        else:
+            size = int(http["content-length"]) if "content-length" in http else None
+        page, original = _page_of(head.get("warc-record-id", "")), _page_of(head.get("warc-refers-to", ""))
+        yield (url, url_key(url), head.get("warc-date", ""), page, size, digest, kind, original)
 
 
 def _order(capture: tuple) -> tuple:
@@ -174,7 +195,7 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
                 rows = sorted(read_records(content.as_py()), key=_order)
                 yield pa.record_batch([pa.array(x, t) for x, (_, t) in zip(zip(*rows) if rows else [[]] * 8, _CAPTURE_FIELDS)], schema=pa.schema(_CAPTURE_FIELDS))
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     return files.mapInArrow(runs, _CAPTURE).repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(_merge_partition, _CAPTURE)
 
 
