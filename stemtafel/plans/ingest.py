@@ -27,7 +27,13 @@ from ..operators.counts import (
     selection_votes,
 )
 from ..sources.count_files import count_file_manifest
-from ..sources.staged import read_staged_votes, staged_ids, staged_municipalities, write_staged_votes
+from ..sources.staged import (
+    clear_municipalities,
+    read_staged_votes,
+    staged_ids,
+    staged_municipalities,
+    write_staged_votes,
+)
 
 
 def pending_count_files(manifest: DataFrame, staged: DataFrame) -> DataFrame:
@@ -194,4 +200,7 @@ def refresh_corrected_municipalities(
     latest = latest_file_per_municipality(status)
     replaced = flatten_counts(documents.join(latest.select("file_id"), "file_id", "left_semi"))
     write_staged_votes(replaced, staged_dir)
+    # A file without any candidate row leaves its municipality without votes.
+    silent = latest.join(replaced, F.col("doc_gemeente_id") == F.col("gemeente_id"), "left_anti").select("doc_gemeente_id")
+    clear_municipalities(spark, [r[0] for r in silent.toLocalIterator()], schemas.STAGED_VOTE, staged_dir)
     return read_staged_votes(spark, staged_dir)

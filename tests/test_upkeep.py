@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stemtafel import schemas, tables
-from stemtafel.plans import count_jobs, star, star_jobs, upkeep
+from stemtafel.plans import count_jobs, ingest, star, star_jobs, upkeep
 from stemtafel.session import run_dir
+from stemtafel.sources.staged import write_staged_votes
 
 from . import fixtures as fx
 
@@ -74,5 +75,16 @@ def test_parties_before_and_after(spark, odd_dir):
     found = {r["party_id"]: r for r in star_jobs.apply_corrections(spark, odd_dir).collect()}
     for side, rows in (("before", tables.staged_vote(spark, odd_dir)), ("after", count_jobs.refresh_corrected_municipalities(spark, odd_dir))):
         sums = rows.where("party_id IS NOT NULL").groupBy("party_id").agg(F.coalesce(F.sum("votes"), F.lit(0)).alias("votes"))
-        assert {r["party_id"]: r["votes"] for r in sums.collect()} == {p: r[f"votes_{side}"] for p, r in found.items() if r[f"votes_{side}"]} 
+        assert {r["party_id"]: r["votes"] for r in sums.collect()} == {p: r[f"votes_{side}"] for p, r in found.items() if r[f"votes_{side}"]}
         assert sum(r[f"seats_{side}"] for r in found.values()) == 150
+
+
+def test_a_delivery_without_candidates_clears_its_municipality(spark):
+    """Made-up votes of two municipalities, one of which is delivered again with a party header only."""
+    row = lambda gid: ("Alfa", 1, 1, 5, "Stembureau", f"{gid}::SB1", "Dorp", gid, "Noord", "1")
+    silent = fx.document("0050", "Dorp", "1", "Noord", [fx.station("0050::SB1", "Stil", [fx.selection_header("1", "Alfa")])])
+    files = spark.createDataFrame(fx.count_rows([(3, "Gemeente tellingen/Telling_0050.eml.xml", silent)]), schemas.COUNT_FILE).where("file_id = 3")
+    base = run_dir(spark, "test")
+    write_staged_votes(spark.createDataFrame([row("0050"), row("0060")], schemas.STAGED_VOTE), f"{base}/staged")
+    left = ingest.refresh_corrected_municipalities(spark, files, f"{base}/staged", f"{base}/bad")
+    assert [r["gemeente_id"] for r in left.collect()] == ["0060"]
