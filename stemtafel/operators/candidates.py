@@ -8,7 +8,7 @@ files by exact name and a person id hashed from the name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -23,8 +23,8 @@ DEFAULT_DISTRICTS = (1, 20)
 _ATTRIBUTES = ["first_name", "infix", "last_name", "gender", "language"]
 
 
-def normalize_candidate_list(raw: DataFrame) -> DataFrame:
-    """Keep and rename the eight used columns; the list position becomes an integer.
+def normalize_candidate_list(raw: DataFrame, *extra: Column) -> DataFrame:
+    """Keep and rename the eight used columns, then any ``extra`` ones; the list position becomes an integer.
 
     ``raw`` has the candidate list's column names. NULL and the text ``NA`` are missing;
     nothing is trimmed and case is kept.
@@ -38,12 +38,13 @@ def normalize_candidate_list(raw: DataFrame) -> DataFrame:
         missing_as_null("achternaam").alias("last_name"),
         missing_as_null("geslacht").alias("gender"),
         missing_as_null("taal").alias("language"),
+        *extra,
     )
 
 
-def distinct_candidates(candidates: DataFrame) -> DataFrame:
-    """Exact repeats over the eight columns removed; NULLs compare equal."""
-    return candidates.select(*schemas.CANDIDATE_COLUMNS).distinct()
+def distinct_candidates(candidates: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Exact repeats over the eight columns (and any ``extra`` ones) removed; NULLs compare equal."""
+    return candidates.select(*schemas.CANDIDATE_COLUMNS, *extra).distinct()
 
 
 def split_list_scope(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,10 +88,10 @@ def candidate_slot_grid(candidates: DataFrame, districts: tuple[int, int] = DEFA
     )
 
 
-def fill_national_lists(grid: DataFrame, national: DataFrame) -> DataFrame:
+def fill_national_lists(grid: DataFrame, national: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Grid slots left-joined with nationwide rows on party and position."""
     nat = national.drop("kieskring_id")
-    return grid.join(nat, ["party", "candidate_nr"], "left").select(*schemas.CANDIDATE_COLUMNS)
+    return grid.join(nat, ["party", "candidate_nr"], "left").select(*schemas.CANDIDATE_COLUMNS, *extra)
 
 
 def open_candidate_slots(national_fill: DataFrame) -> DataFrame:
@@ -100,19 +101,25 @@ def open_candidate_slots(national_fill: DataFrame) -> DataFrame:
     )
 
 
-def fill_regional_lists(open_slots: DataFrame, regional: DataFrame) -> DataFrame:
+def fill_regional_lists(open_slots: DataFrame, regional: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Open slots left-joined with district rows on district, party and position."""
     return open_slots.join(
         regional, ["kieskring_id", "party", "candidate_nr"], "left"
-    ).select(*schemas.CANDIDATE_COLUMNS)
+    ).select(*schemas.CANDIDATE_COLUMNS, *extra)
 
 
-def filled_slots(candidates: DataFrame, districts: tuple[int, int] = DEFAULT_DISTRICTS) -> DataFrame:
-    """Slots with a candidate: nationwide winners plus district fills, repeats kept."""
-    distinct = distinct_candidates(candidates)
+def filled_slots(
+    candidates: DataFrame, districts: tuple[int, int] = DEFAULT_DISTRICTS, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Slots with a candidate: nationwide winners plus district fills, repeats kept.
+
+    ``extra`` names further columns of ``candidates`` to carry along; rows that differ only
+    there fill a slot each.
+    """
+    distinct = distinct_candidates(candidates, extra)
     national, regional = split_list_scope(distinct)
-    national_fill = fill_national_lists(candidate_slot_grid(distinct, districts), national)
-    regional_fill = fill_regional_lists(open_candidate_slots(national_fill), regional)
+    national_fill = fill_national_lists(candidate_slot_grid(distinct, districts), national, extra)
+    regional_fill = fill_regional_lists(open_candidate_slots(national_fill), regional, extra)
     has_name = F.col("first_name").isNotNull()
     return national_fill.filter(has_name).unionByName(regional_fill.filter(has_name))
 
@@ -172,8 +179,8 @@ def candidate_identity(slots: DataFrame) -> DataFrame:
     )
 
 
-def candidate_dimension(slots: DataFrame, party_dim: DataFrame) -> DataFrame:
-    """The candidate table: filled slots with party id (by exact name) and person id."""
+def candidate_dimension(slots: DataFrame, party_dim: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The candidate table: filled slots with party id (by exact name), person id and ``extra`` columns."""
     ids = party_dim.select(F.col("name").alias("party"), F.col("id").alias("party_id"))
     identity = candidate_identity(slots).select(
         F.col("first_name").alias("id_first"),
@@ -187,7 +194,7 @@ def candidate_dimension(slots: DataFrame, party_dim: DataFrame) -> DataFrame:
         & F.col("last_name").eqNullSafe(F.col("id_last"))
     )
     with_id = slots.join(identity, name_key, "left").select(
-        "kieskring_id", "party", "candidate_nr", "candidate_id", *_ATTRIBUTES
+        "kieskring_id", "party", "candidate_nr", "candidate_id", *_ATTRIBUTES, *extra
     )
     return with_id.join(ids, "party", "left").select(
         lenient_int("kieskring_id", signed=False, strip=False).alias("kieskring_id"),
@@ -195,6 +202,7 @@ def candidate_dimension(slots: DataFrame, party_dim: DataFrame) -> DataFrame:
         "candidate_nr",
         "candidate_id",
         *_ATTRIBUTES,
+        *extra,
     )
 
 

@@ -20,8 +20,11 @@ import logging
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +54,8 @@ def model_row_condition() -> F.Column:
     )
 
 
-def pool_frame(frame: DataFrame) -> DataFrame:
-    """Pool the analysis frame by (party, candidate_nr, in_cohort, used).
+def pool_frame(frame: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pool the analysis frame by (party, candidate_nr, in_cohort, used) and the columns ``by``.
 
     ``used`` marks rows that enter the fit. Columns: ``n_rows`` (all rows, for the
     knots), ``y`` and ``trials`` (votes and station totals of used rows), ``all_votes``
@@ -68,16 +71,16 @@ def pool_frame(frame: DataFrame) -> DataFrame:
     safe_y = F.when(used, y).otherwise(F.lit(1.0))
     safe_n = F.when(used, n).otherwise(F.lit(1.0))
     base = frame.select(
-        "party", "candidate_nr", "in_cohort", used.alias("used"), "votes", "bureau_votes",
+        *by, "party", "candidate_nr", "in_cohort", used.alias("used"), "votes", "bureau_votes",
         safe_y.alias("_y"), safe_n.alias("_n"),
     )
     yy, nn = F.col("_y"), F.col("_n")
     terms = base.select(
-        "party", "candidate_nr", "in_cohort", "used", "votes", "bureau_votes",
+        *by, "party", "candidate_nr", "in_cohort", "used", "votes", "bureau_votes",
         (xlogx(yy) + xlogx(nn - yy) - xlogx(nn)).alias("_sat"),
         log_choose(nn, yy).alias("_log_coef"),
     )
-    return terms.groupBy("party", "candidate_nr", "in_cohort", "used").agg(
+    return terms.groupBy(*by, "party", "candidate_nr", "in_cohort", "used").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.when(F.col("used"), y)).alias("y"),
         F.sum(F.when(F.col("used"), n)).alias("trials"),
@@ -313,6 +316,60 @@ def cohort_odds_ratio(spark: SparkSession, model: ShareModel) -> DataFrame:
     return spark.createDataFrame([(float(beta), math.exp(beta))], "estimate double, odds_ratio double")
 
 
+def _weighted_gram(rows: DataFrame) -> np.ndarray:
+    """The sum of weight · x · xᵀ over rows with a ``weight`` and an array ``x``."""
+
+    def partial_sums(batches):
+        for batch in batches:
+            if len(batch):
+                x = np.stack(batch["x"].to_numpy())
+                yield pd.DataFrame({"gram": [((x * batch["weight"].to_numpy()[:, None]).T @ x).ravel()]})
+
+    parts = rows.select("x", "weight").mapInPandas(partial_sums, "gram array<double>")
+    cells = parts.select(F.posexplode("gram").alias("cell", "value")).groupBy("cell").agg(F.sum("value").alias("value"))
+    values = np.array([r["value"] for r in cells.orderBy("cell").collect()])
+    return values.reshape(math.isqrt(len(values)), -1)
+
+
+def cohort_effect_between_candidates(pooled: DataFrame, model: ShareModel, z: float = 1.96) -> DataFrame:
+    """The cohort effect with an error that allows for differences between candidates.
+
+    The votes of one person rise and fall together, so persons, not single votes, are taken as
+    independent: the variance is the cluster-robust (sandwich) one, without a small-sample
+    factor. ``pooled`` is pooled by ``candidate_id`` too. Rows without one form a cluster per
+    party and position. Only the diagonal entry of the cohort term is needed, so each
+    cluster's score is projected on that term before the squares are summed.
+    """
+    used = pooled.where("used AND trials > 0")
+    fitted = model.pipeline.transform(_features(used, model.used_knots()))
+    mean = F.col("trials") * F.col("prediction")
+    rows = fitted.select(
+        "candidate_id", "party", "candidate_nr", "in_cohort",
+        F.concat(F.array(F.lit(1.0)), vector_to_array("features")).alias("x"),
+        (F.col("y") - mean).alias("residual"), (mean * (1.0 - F.col("prediction"))).alias("weight"),
+    ).checkpoint()
+    information = _weighted_gram(rows)
+    cohort_term = np.zeros(len(information))
+    cohort_term[1 + model.terms.index("in_cohort")] = 1.0
+    projection = np.linalg.lstsq(information, cohort_term, rcond=None)[0]
+    influence = F.aggregate(
+        F.zip_with("x", F.array(*[F.lit(float(v)) for v in projection]), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
+    )
+    unknown = F.col("candidate_id").isNull()
+    clusters = rows.groupBy(
+        "candidate_id", F.when(unknown, F.col("party")).alias("of_party"), F.when(unknown, F.col("candidate_nr")).alias("of_position")
+    ).agg(F.sum(F.col("residual") * influence).alias("score"), F.max("in_cohort").alias("in_cohort"))
+    beta = F.lit(float(model.cohort_coefficient()))
+    error = F.col("std_error")
+    return clusters.agg(
+        F.count("*").alias("n_clusters"), F.count_if("in_cohort").alias("cohort_clusters"),
+        F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("std_error"),
+    ).select(
+        "n_clusters", "cohort_clusters", beta.alias("estimate"), "std_error", F.exp(beta).alias("odds_ratio"),
+        F.exp(beta - z * error).alias("lo"), F.exp(beta + z * error).alias("hi"),
+    )
+
+
 def save_share_model(spark: SparkSession, model: ShareModel, path: str) -> None:
     """Persist the fitted pipeline, with knots, levels and fit notes beside it.
 

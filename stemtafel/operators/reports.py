@@ -326,3 +326,33 @@ def vote_map_grid(vote: DataFrame, postcode: DataFrame, cell_metres: int = 10_00
     return cells.withColumn("cell_votes", total).join(population, ["cell_x", "cell_y"], "left").select(
         "cell_x", "cell_y", "party_id", "votes", "cell_votes", share(F.col("votes"), F.col("cell_votes")).alias("share"), "population"
     )
+
+
+def home_town_votes(vote: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each person's votes and their party's votes in the home municipality and elsewhere.
+
+    ``slots`` has ``kieskring_id`` (a number), ``party_id``, ``candidate_nr``, ``candidate_id``
+    and ``home``, the name of the municipality where the person lives. ``home_ratio`` is the
+    person's share of the party's votes at home over that elsewhere, NULL if it has no value.
+    Votes are summed per municipality before the joins, so these depend on the lists and the
+    number of municipalities, not on that of stations.
+    """
+    district = lenient_int("kieskring_id", signed=False, strip=False).alias("district")
+    at_home = F.coalesce(F.col("gemeente") == F.col("home"), F.lit(False))
+    split = lambda home, other: [_votes_sum(F.when(at_home, F.col("votes"))).alias(home), _votes_sum(F.when(~at_home, F.col("votes"))).alias(other)]
+    slots = slots.where("party_id IS NOT NULL").select(
+        F.col("kieskring_id").alias("district"), "party_id", "candidate_nr", "candidate_id", "home"
+    ).distinct()
+    of_slot = vote.groupBy(district, "party_id", "candidate_nr", "gemeente").agg(F.sum("votes").alias("votes"))
+    of_party = of_slot.groupBy("district", "party_id", "gemeente").agg(F.sum("votes").alias("votes"))
+    own = slots.join(of_slot, ["district", "party_id", "candidate_nr"], "left").groupBy(*slots.columns).agg(*split("home_votes", "other_votes"))
+    party = (
+        slots.select("district", "party_id", "home").distinct().join(of_party, ["district", "party_id"], "left")
+        .groupBy("district", "party_id", "home").agg(*split("home_party_votes", "other_party_votes"))
+    )
+    o, p = own.alias("o"), party.alias("p")
+    same = (F.col("o.district") == F.col("p.district")) & (F.col("o.party_id") == F.col("p.party_id")) & F.col("o.home").eqNullSafe(F.col("p.home"))
+    columns = ["home_votes", "home_party_votes", "other_votes", "other_party_votes"]
+    sums = o.join(p, same).groupBy("o.party_id", "o.candidate_id").agg(*[F.sum(c).alias(c) for c in columns])
+    ratio = F.try_divide(share(F.col("home_votes"), F.col("home_party_votes")), share(F.col("other_votes"), F.col("other_party_votes")))
+    return sums.select("party_id", "candidate_id", *columns, ratio.alias("home_ratio"))

@@ -125,6 +125,14 @@ def cohort_odds_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.cohort_odds_ratio(spark, fit)
 
 
+def cohort_effect_between_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An interval for the cohort's odds ratio with candidates as the independent units."""
+    path = f"{run_dir(spark, 'model')}/pooled_by_candidate"
+    model.pool_frame(cohort_frame(spark, tables_dir), by=("candidate_id",)).write.mode("overwrite").parquet(path)
+    pooled = spark.read.parquet(path)
+    return model.cohort_effect_between_candidates(pooled, fit_pooled(pooled))
+
+
 def counterfactual_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What-if interval of the example party and position."""
     pooled, fit = fitted(spark, tables_dir)

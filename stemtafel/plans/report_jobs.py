@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
+from ..functions.text import missing_as_null
+from ..operators import candidates as cand
 from ..operators import dimensions as dims
-from ..operators import quality, reports, seats
+from ..operators import places, quality, reports, seats
 from ..session import run_dir
 from . import star
 from .star_jobs import lazy_main, star_tables
@@ -125,6 +127,26 @@ def vote_map_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vote_map_grid(_staged(spark, tables_dir), dims.postcode_dimension(tables.postcode_area(spark, tables_dir)))
 
 
+def nearest_polling_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest polling station of every postcode, with the distance."""
+    return places.nearest_polling_station(
+        dims.station_dimension(_staged(spark, tables_dir)), dims.postcode_dimension(tables.postcode_area(spark, tables_dir))
+    )
+
+
+def party_votes_by_urbanity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes per party by how densely built the surroundings of the stations are."""
+    return places.party_votes_by_urbanity(_staged(spark, tables_dir), places.postcode_places(tables.postcode_area(spark, tables_dir)))
+
+
+def home_town_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether candidates win more of their party's votes where they live."""
+    staged, listed = _staged(spark, tables_dir), tables.candidate_list(spark, tables_dir)
+    home = missing_as_null("woonplaats").alias("home")
+    slots = cand.filled_slots(cand.normalize_candidate_list(listed, home), extra=("home",))
+    return reports.home_town_votes(staged, cand.candidate_dimension(slots, dims.party_dimension(staged), extra=("home",)))
+
+
 def reports_from_stored_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the seven tables once, make the standard reports from them, and sum up each report."""
     base = run_dir(spark, "reports")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas, tables
 from ..operators import dimensions as dims
-from ..operators import quality, reports, views
+from ..operators import quality, repair, reports, views
 from ..session import run_dir
+from ..sources.staged import read_staged_votes, write_staged_votes
 from . import ingest, star, upkeep
 
 
@@ -177,6 +178,19 @@ def rebuild_vote_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.table_row_counts(spark, counted)
 
 
+def repair_staged_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the staged votes, store them per municipality, and publish ``main`` over them."""
+    base = run_dir(spark, "repair")
+    write_staged_votes(repair.repair_staged_votes(staged(spark, tables_dir)), f"{base}/staged")
+    repaired = read_staged_votes(spark, f"{base}/staged")
+    star.write_star_schema(
+        star.build_star_tables(repaired, tables.candidate_list(spark, tables_dir), tables.postcode_area(spark, tables_dir)),
+        f"{base}/tables",
+    )
+    star.publish_main_view(spark, f"{base}/tables")
+    return repaired
+
+
 def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the tables of the staged votes, apply the delivered files, and compare the results."""
     base = run_dir(spark, "corrections")
@@ -258,7 +272,33 @@ SELECT v.kieskring_id, v.gemeente_id, v.bureau_id, v.party_id, v.candidate_nr, v
 FROM staged_vote v LEFT JOIN ({_PARTY_DIM_SQL}) p ON v.party_id = p.id
 """
 
+
+
+def _usual_name_sql(kind: str) -> str:
+    return f"""SELECT {kind}_id AS id, first({kind} ORDER BY n DESC, {kind}) AS name FROM (
+    SELECT {kind}_id, {kind}, count(*) AS n FROM staged_vote WHERE {kind} IS NOT NULL GROUP BY ALL
+  ) c GROUP BY {kind}_id"""
+
+
+REPAIR_STAGED_VOTES_SQL = f"""
+WITH named AS (
+  SELECT CASE WHEN v.party_id IS NULL THEN v.party ELSE p.name END AS party, party_id, candidate_nr, votes, b.name AS bureau,
+         bureau_id, g.name AS gemeente, gemeente_id, k.name AS kieskring, kieskring_id
+  FROM staged_vote v
+  LEFT JOIN ({_usual_name_sql("party")}) p ON p.id = v.party_id
+  LEFT JOIN ({_usual_name_sql("bureau")}) b ON b.id = v.bureau_id
+  LEFT JOIN ({_usual_name_sql("gemeente")}) g ON g.id = v.gemeente_id
+  LEFT JOIN ({_usual_name_sql("kieskring")}) k ON k.id = v.kieskring_id
+)
+SELECT party, party_id, candidate_nr, max(votes) AS votes, bureau, bureau_id, gemeente, gemeente_id, kieskring, kieskring_id
+FROM named WHERE party_id IS NOT NULL AND candidate_nr IS NOT NULL
+GROUP BY ALL
+UNION ALL
+SELECT DISTINCT * FROM named WHERE party_id IS NULL OR candidate_nr IS NULL
+"""
+
 REFERENCE_SQL = {
+    "repair_staged_votes": REPAIR_STAGED_VOTES_SQL,
     "vote_fact": VOTE_FACT_SQL,
     "party_dimension": PARTY_DIMENSION_SQL,
     "district_dimension": DISTRICT_DIMENSION_SQL,
