@@ -17,6 +17,17 @@ def _votes() -> F.Column:
     return F.coalesce(F.sum("votes").cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def seats_of_totals(totals: DataFrame, seats: int = CHAMBER_SEATS, by: tuple[str, ...] = ()) -> DataFrame:
+    """``seat_allocation`` for totals with ``party_id`` and ``votes``, one allocation for each group ``by``."""
+    averages = totals.withColumn("divisor", F.explode(F.sequence(F.lit(1), F.lit(seats))))
+    # Unequal fractions of two averages differ by at least 1 / seats^2, so this integer
+    # orders them exactly.
+    fraction = F.expr(f"(votes % divisor) * {seats * seats} div divisor")
+    order = Window.partitionBy(*by).orderBy(F.expr("votes div divisor").desc(), fraction.desc(), F.desc("votes"), "party_id")
+    won = (F.row_number().over(order) <= seats) & (F.col("votes") > 0)
+    return averages.withColumn("won", won).groupBy(*by, "party_id", "votes").agg(F.count_if("won").cast("int").alias("seats"))
+
+
 def seat_allocation(vote: DataFrame, seats: int = CHAMBER_SEATS) -> DataFrame:
     """Seats per party by highest averages, with the divisors 1, 2, 3, ...
 
@@ -24,13 +35,7 @@ def seat_allocation(vote: DataFrame, seats: int = CHAMBER_SEATS) -> DataFrame:
     get no seat. The averages of all parties, ``seats`` for each, are ranked together.
     """
     totals = vote.where("party_id IS NOT NULL").groupBy("party_id").agg(_votes().alias("votes"))
-    averages = totals.withColumn("divisor", F.explode(F.sequence(F.lit(1), F.lit(seats))))
-    # Unequal fractions of two averages differ by at least 1 / seats^2, so this integer
-    # orders them exactly.
-    fraction = F.expr(f"(votes % divisor) * {seats * seats} div divisor")
-    order = Window.orderBy(F.expr("votes div divisor").desc(), fraction.desc(), F.desc("votes"), "party_id")
-    won = (F.row_number().over(order) <= seats) & (F.col("votes") > 0)
-    return averages.withColumn("won", won).groupBy("party_id", "votes").agg(F.count_if("won").cast("int").alias("seats"))
+    return seats_of_totals(totals, seats)
 
 
 def elected_candidates(

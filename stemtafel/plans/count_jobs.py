@@ -14,6 +14,7 @@ from ..operators import counts
 from ..session import run_dir
 from ..sources import count_files as cf
 from ..sources.staged import read_staged_votes, write_staged_votes
+from ..streaming.standings import DeliveryStandings
 from . import ingest
 
 
@@ -107,6 +108,14 @@ def count_subtotal_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame
     return counts.subtotal_mismatches(_good(spark, tables_dir))
 
 
+def standings_after_each_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the count files as a stream and give votes and seats per party after each of them."""
+    base = run_dir(spark, "standings")
+    stream = DeliveryStandings(f"{base}/state")
+    stream.start(tables.count_file_stream(spark, tables_dir), f"{base}/checkpoint").awaitTermination()
+    return stream.standings(spark, tables.staged_vote(spark, tables_dir))
+
+
 def refresh_corrected_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the current votes, then replace corrected municipalities by their latest file."""
     base = run_dir(spark, "refresh")

@@ -71,7 +71,7 @@ def read_count_file_stream(
     return read_binary_count_files(raw, folder)
 
 
-def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
+def write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -81,7 +81,7 @@ def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     from pyspark.errors import AnalysisException
 
     try:
@@ -114,10 +114,10 @@ class CountFileStreamIngest:
         docs = spark.read.parquet(docs_path)
 
         rejects = file_rows(docs).filter(F.col("reason").isNotNull()).select("path", "reason")
-        _write_batch_partition(rejects, batch_id, self.quarantine_dir)
+        write_batch_partition(rejects, batch_id, self.quarantine_dir)
 
         earlier = (
-            _read_batches(spark, self.ledger_dir, LEDGER)
+            read_batches(spark, self.ledger_dir, LEDGER)
             .filter(F.col("batch_id") < batch_id)
             .select("gemeente_id")
             .unionByName(staged_ids(self.initial_staged))
@@ -132,8 +132,8 @@ class CountFileStreamIngest:
             .groupBy("gemeente_id")
             .agg(first.alias("path"), F.min("received_at").alias("received_at"))
         )
-        _write_batch_partition(accepted, batch_id, self.ledger_dir)
-        ledger = _read_batches(spark, self.ledger_dir, LEDGER).filter(F.col("batch_id") == batch_id)
+        write_batch_partition(accepted, batch_id, self.ledger_dir)
+        ledger = read_batches(spark, self.ledger_dir, LEDGER).filter(F.col("batch_id") == batch_id)
 
         rows = flatten_counts(docs.join(ledger.select("path"), "path", "left_semi"))
         write_staged_votes(rows, self.staged_dir)
@@ -143,7 +143,7 @@ class CountFileStreamIngest:
         partials = staged_now.groupBy("party_id", "bureau_id").agg(
             F.sum("votes").cast("bigint").alias("votes")
         )
-        _write_batch_partition(partials, batch_id, self.partials_dir)
+        write_batch_partition(partials, batch_id, self.partials_dir)
 
     def start(
         self, stream: DataFrame, checkpoint_dir: str, available_now: bool = True, name: str | None = None
@@ -171,7 +171,7 @@ class CountFileStreamIngest:
         A file stream never delivers zero-length files. With the landing folder
         ``root/folder`` given, those that lie there now are listed too, without a batch.
         """
-        stored = _read_batches(spark, self.quarantine_dir, REJECTS)
+        stored = read_batches(spark, self.quarantine_dir, REJECTS)
         if root is None or folder is None:
             return stored
         empty = scan_count_folder(spark, root, folder).filter(F.col("size_bytes") == 0).select(
@@ -184,7 +184,7 @@ class CountFileStreamIngest:
         before = self.initial_staged.select(
             "party_id", "bureau_id", F.col("votes").cast("bigint").alias("votes")
         )
-        partials = _read_batches(spark, self.partials_dir, PARTIALS).select("party_id", "bureau_id", "votes")
+        partials = read_batches(spark, self.partials_dir, PARTIALS).select("party_id", "bureau_id", "votes")
         return (
             before.unionByName(partials)
             .groupBy("party_id")

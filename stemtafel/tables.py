@@ -16,6 +16,13 @@ def count_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "count_file").select(*schemas.COUNT_FILE.fieldNames())
 
 
+def count_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count files as a stream; files added to the table later follow as they arrive."""
+    stored = count_file(spark, tables_dir)
+    # A stream takes a single file only by a pattern; the table may also be a folder of files.
+    return spark.readStream.schema(stored.schema).parquet(f"{tables_dir.rstrip('/')}/count_file.parquet*")
+
+
 def staged_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "staged_vote").select(*schemas.STAGED_VOTE_COLUMNS)
 
