@@ -1,175 +1,97 @@
-"""GeoPackage feature tables as a Spark data source.
+"""GeoPackage feature tables, read in slices on the executors.
 
-A GeoPackage is a SQLite file. The driver reads only the rowid range of the layer and
-cuts it into slices; each executor opens the file with ``sqlite3`` (so it must sit on a
-path every executor can read) and streams its slice as Arrow batches. Only the
-requested columns are selected, so geometry-free columns never leave the file.
-
-Usage::
-
-    register_geopackage_source(spark)
-    df = (spark.read.format("geopackage")
-          .option("path", "/shared/pc6.gpkg").option("layer", "postcode6")
-          .option("columns", "postcode6,aantal_inwoners,geom").load())
+A GeoPackage is a SQLite file, so it must sit on a path that every executor can read. The
+driver opens none of them: executors find the row ranges of each file, the ranges are spread
+over all tasks, and each task reads its ranges as Arrow batches. Only the columns of the
+declared schema are selected.
 """
 
 from __future__ import annotations
 
-import re
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-# SQLite declared types to Spark types, by affinity.
-_AFFINITY = [
-    (re.compile(r"INT", re.I), T.LongType()),
-    (re.compile(r"CHAR|CLOB|TEXT", re.I), T.StringType()),
-    (re.compile(r"BLOB|GEOMETRY|POLYGON|POINT|LINESTRING", re.I), T.BinaryType()),
-    (re.compile(r"REAL|FLOA|DOUB", re.I), T.DoubleType()),
-]
+from pyspark.sql.pandas.types import to_arrow_schema
+
 DEFAULT_ROWS_PER_SLICE = 50_000
+# A batch ends after this many rows or bytes of text and geometry, whichever comes first.
 BATCH_ROWS = 10_000
+BATCH_BYTES = 16 * 1024 * 1024
 
 
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _spark_type(declared: str) -> T.DataType:
-    for pattern, spark_type in _AFFINITY:
-        if pattern.search(declared or ""):
-            return spark_type
-    return T.StringType()
-
-
-class _Slice(InputPartition):
-    def __init__(self, path: str, lo: int, hi: int):
-        super().__init__((path, lo, hi))
-        self.path, self.lo, self.hi = path, lo, hi
-
-
-class _GeoPackageReader(DataSourceReader):
-    def __init__(self, options: dict, schema: T.StructType):
-        self.paths = [p for p in options["path"].split(",") if p]
-        self.layer = options.get("layer")
-        self.rows_per_slice = int(options.get("rowsPerSlice", DEFAULT_ROWS_PER_SLICE))
-        self.schema = schema
-
-    def partitions(self):
-        import sqlite3
-
-        slices = []
-        for path in self.paths:
-            con = sqlite3.connect(f"file:{path}?mode=ro", uri=True)
-            try:
-                lo, hi = con.execute(
-                    f"SELECT min(rowid), max(rowid) FROM {_quote(self.layer)}"
-                ).fetchone()
-            finally:
-                con.close()
-            if lo is None:
-                continue
-            start = lo
-            while start <= hi:
-                end = min(start + self.rows_per_slice - 1, hi)
-                slices.append(_Slice(path, start, end))
-                start = end + 1
-        return slices or [_Slice(self.paths[0], 1, 0)]
-
-    def read(self, partition: _Slice):
-        import sqlite3
-
-        import pyarrow as pa
-
-        columns = ", ".join(_quote(f.name) for f in self.schema.fields)
-        con = sqlite3.connect(f"file:{partition.path}?mode=ro", uri=True)
-        try:
-            cur = con.execute(
-                f"SELECT {columns} FROM {_quote(self.layer)} WHERE rowid BETWEEN ? AND ? ORDER BY rowid",
-                (partition.lo, partition.hi),
-            )
-            names = [f.name for f in self.schema.fields]
-            arrow_types = [_arrow_type(f.dataType) for f in self.schema.fields]
-            while True:
-                rows = cur.fetchmany(BATCH_ROWS)
-                if not rows:
-                    break
-                cols = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(c), type=t) for c, t in zip(cols, arrow_types)], names=names
-                )
-        finally:
-            con.close()
-
-
-def _arrow_type(dt: T.DataType):
-    import pyarrow as pa
-
-    return {
-        T.LongType: pa.int64(),
-        T.IntegerType: pa.int32(),
-        T.DoubleType: pa.float64(),
-        T.BinaryType: pa.binary(),
-    }.get(type(dt), pa.string())
-
-
-class GeoPackageDataSource(DataSource):
-    """Reads one layer of one or more GeoPackage files (``path`` may list several)."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "geopackage"
-
-    def schema(self):
-        import sqlite3
-
-        path = self.options["path"].split(",")[0]
-        layer = self.options["layer"]
-        wanted = [c.strip() for c in self.options.get("columns", "").split(",") if c.strip()]
-        con = sqlite3.connect(f"file:{path}?mode=ro", uri=True)
-        try:
-            info = con.execute(f"PRAGMA table_info({_quote(layer)})").fetchall()
-        finally:
-            con.close()
-        declared = {row[1]: row[2] for row in info}
-        names = wanted or list(declared)
-        missing = [n for n in names if n not in declared]
-        if missing:
-            raise ValueError(f"layer {layer} has no columns {missing}")
-        return T.StructType([T.StructField(n, _spark_type(declared[n]), True) for n in names])
-
-    def reader(self, schema: T.StructType):
-        return _GeoPackageReader(self.options, schema)
-
-
-def register_geopackage_source(spark: SparkSession) -> None:
-    spark.dataSource.register(GeoPackageDataSource)
-
-
-# Columns of the postcode layer that the jobs read.
+def _open(path: str):
+    return closing(sqlite3.connect(f"file:{path}?mode=ro", uri=True))
+
+
+def _slices(path: str, layer: str, rows_per_slice: int) -> Iterator[tuple[str, int, int]]:
+    """Rowid ranges that cover the layer; gaps between rowids are stepped over."""
+    with _open(path) as con:
+        next_row = f"SELECT min(rowid) FROM {_quote(layer)} WHERE rowid >= ?"
+        (start,) = con.execute(f"SELECT min(rowid) FROM {_quote(layer)}").fetchone()
+        while start is not None:
+            yield path, start, start + rows_per_slice - 1
+            (start,) = con.execute(next_row, (start + rows_per_slice,)).fetchone()
+
+
+def _batches(path: str, first: int, last: int, layer: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    columns = ", ".join(map(_quote, schema.names))
+    as_batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+    with _open(path) as con:
+        rows, size = [], 0
+        for row in con.execute(f"SELECT {columns} FROM {_quote(layer)} WHERE rowid BETWEEN ? AND ?", (first, last)):
+            rows.append(row)
+            size += sum(len(v) for v in row if isinstance(v, (bytes, str)))
+            if len(rows) == BATCH_ROWS or size >= BATCH_BYTES:
+                yield as_batch(rows)
+                rows, size = [], 0
+        if rows:
+            yield as_batch(rows)
+
+
+def read_geopackage(
+    spark: SparkSession, paths: list[str], layer: str, schema: T.StructType, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE
+) -> DataFrame:
+    """The columns of ``schema`` from one layer of all files; a file may have an empty layer."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def find(files):
+        for batch in files:
+            for path in batch["path"]:
+                yield pd.DataFrame(_slices(path, layer, rows_per_slice), columns=["path", "first", "last"])
+
+    def read(slices):
+        for batch in slices:
+            for row in batch.to_pylist():
+                yield from _batches(row["path"], row["first"], row["last"], layer, arrow_schema)
+
+    # A stated number of partitions keeps adaptive execution from merging the small list of slices.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(min(tasks, max(len(paths), 1)), "path")
+    slices = files.mapInPandas(find, "path string, first long, last long").repartition(tasks, "path", "first")
+    return slices.mapInArrow(read, schema)
+
+
+# The postcode layer and its columns that the jobs read.
 POSTCODE_LAYER = "postcode6"
-POSTCODE_COLUMNS = ["postcode6", "aantal_inwoners", "geom"]
+POSTCODE_COLUMNS = T.StructType([
+    T.StructField("postcode6", T.StringType()), T.StructField("aantal_inwoners", T.IntegerType()), T.StructField("geom", T.BinaryType()),
+])
 
 
 def read_postcode_geopackage(
     spark: SparkSession, paths: str | list[str], layer: str = POSTCODE_LAYER, rows_per_slice: int | None = None
 ) -> DataFrame:
     """Postcode, population (sentinel kept) and geometry blob of a GeoPackage layer."""
-    register_geopackage_source(spark)
-    if isinstance(paths, str):
-        paths = [paths]
-    reader = (
-        spark.read.format("geopackage")
-        .option("path", ",".join(paths))
-        .option("layer", layer)
-        .option("columns", ",".join(POSTCODE_COLUMNS))
-    )
-    if rows_per_slice:
-        reader = reader.option("rowsPerSlice", str(rows_per_slice))
-    df = reader.load()
-    return df.select(
-        df["postcode6"].cast("string").alias("postcode"),
-        df["aantal_inwoners"].cast("int").alias("population"),
-        df["geom"].alias("geom"),
-    )
+    paths = [paths] if isinstance(paths, str) else paths
+    rows = read_geopackage(spark, paths, layer, POSTCODE_COLUMNS, rows_per_slice or DEFAULT_ROWS_PER_SLICE)
+    return rows.select(F.col("postcode6").alias("postcode"), F.col("aantal_inwoners").alias("population"), "geom")
