@@ -87,10 +87,12 @@ class TokenGraph:
 
 
 def _features(word: str) -> list[float]:
-    digits, letters = sum(c.isdigit() for c in word), sum(c.isalpha() for c in word)
+    digits, letters = "".join(c for c in word if "0" <= c <= "9"), any(c.isalpha() for c in word)
+    n, dotted = len(digits), word.count(".") == 3
+    card_size = 16 <= n <= 19
     return [
-        1.0, "@" in word, word.count(".") == 3, letters > 0, digits == 0, digits <= 4, 8 <= digits <= 15, 16 <= digits <= 19,
-        digits > 19, "-" in word, digits > 0 and letters > 0,
+        1.0, "@" in word, dotted, letters, n == 0, n <= 4, 8 <= n <= 15 and not dotted and not letters,
+        card_size and passes_luhn(digits), card_size and not passes_luhn(digits), n > 19, "-" in word, n > 0 and letters,
     ]
 
 
@@ -141,20 +143,26 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(1, keepdims=True)
 
 
-def fit_field(features: np.ndarray, chain: np.ndarray, skip: np.ndarray, labels: np.ndarray, steps: int = 300) -> SkipChainField:
+def fit_field(features: np.ndarray, chain: np.ndarray, skip: np.ndarray, labels: np.ndarray, steps: int = 3000) -> SkipChainField:
     """Maximise the pseudo-likelihood: each word's label given its features and its neighbours' labels.
 
-    ``chain`` and ``skip`` count the neighbours of each label.
+    ``chain`` and ``skip`` count the neighbours of each label. Most words look like many
+    others, so each distinct row is computed once, with its share of all rows.
     """
-    n_labels = len(KINDS) + 1
-    weights, links = np.zeros((features.shape[1], n_labels)), np.array([0.5, 0.5])
-    truth = np.eye(n_labels)[labels]
-    for step in range(steps if len(labels) else 0):
-        off = truth - _softmax(features @ weights + links[0] * chain + links[1] * skip)
-        rate = 2.0 / (1 + step / 100)
-        weights += rate * (features.T @ off / len(labels) - 1e-4 * weights)
-        links += rate * np.array([(off * chain).sum(), (off * skip).sum()]) / len(labels)
-    return SkipChainField(weights, *np.clip(links, 0, 6))
+    n_labels, width = len(KINDS) + 1, features.shape[1]
+    weights, links = np.zeros((width, n_labels)), np.array([0.5, 0.5])
+    rows, times = np.unique(np.column_stack([features, chain, skip, labels]), axis=0, return_counts=True)
+    features, chain, skip, labels = np.split(rows, [width, width + n_labels, width + 2 * n_labels], axis=1)
+    truth = np.eye(n_labels)[labels[:, 0].astype(int)]
+    share = times[:, None] / max(times.sum(), 1)
+    # Few words have links; a link's weight follows the mean over those that do.
+    linked = np.array([share[counts.any(axis=1)].sum() or 1.0 for counts in (chain, skip)])
+    for step in range(steps if len(rows) else 0):
+        off = share * (truth - _softmax(features @ weights + links[0] * chain + links[1] * skip))
+        rate = 2.0 / (1 + step / 1000)
+        weights += rate * (features.T @ off - 1e-4 * weights)
+        links = np.clip(links + rate * np.array([(off * chain).sum(), (off * skip).sum()]) / linked, 0, 6)
+    return SkipChainField(weights, *links)
 
 
 def label_words(graph: TokenGraph, field: SkipChainField, rounds: int = 12) -> np.ndarray:
@@ -185,7 +193,9 @@ def label_words(graph: TokenGraph, field: SkipChainField, rounds: int = 12) -> n
 def train_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: int = SAMPLE_WORDS) -> SkipChainField:
     """Learn the weights from the documents with the smallest hashes of their ids.
 
-    The labels are those of the pattern spans. At most ``sample_words`` words are used, drawn
+    The labels are those of the pattern spans. A word outside them that repeats one inside has
+    no label, since it may be the same datum in a form that no pattern knows; it is left out,
+    also as a neighbour. At most ``sample_words`` words are used, drawn
     by document and position, so that each kind of word keeps its share.
     """
     turn = F.xxhash64("doc_id")
@@ -196,14 +206,19 @@ def train_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: i
         for batch in batches:
             texts = batch.column(1).to_pylist()
             graph = token_graph(texts, [pattern_spans(x) for x in texts])
+            a, b = graph.skip.T
+            settled = np.ones(len(graph.text), dtype=bool)
+            settled[a[(graph.known[a] == 0) & (graph.known[b] > 0)]] = False
+            settled[b[(graph.known[b] == 0) & (graph.known[a] > 0)]] = False
             counts = []
             for links in (graph.chain, graph.skip):
+                links = links[settled[links].all(axis=1)]
                 count = np.zeros((len(graph.text), n_labels))
                 np.add.at(count, (links[:, 0], graph.known[links[:, 1]]), 1)
                 np.add.at(count, (links[:, 1], graph.known[links[:, 0]]), 1)
                 counts.append(count)
-            rows = np.column_stack([graph.features, *counts, graph.known])
-            places = [batch.column(0).take(pa.array(graph.text, pa.int64())), pa.array(graph.start, pa.int64())]
+            rows = np.column_stack([graph.features, *counts, graph.known])[settled]
+            places = [batch.column(0).take(pa.array(graph.text[settled], pa.int64())), pa.array(graph.start[settled], pa.int64())]
             yield pa.record_batch([*places, pa.array(list(rows), pa.list_(pa.float64()))], ["turn", "start", "row"])
 
     if last is None:
