@@ -1,14 +1,17 @@
 """Station totals and the 23-column analysis view ``main``.
 
 Totals are computed on the narrow vote rows before any dimension join, so joins that
-repeat rows never inflate them. They come from a partial (map-side) aggregation joined
-back on the station and party key rather than from a window: a window would gather a
-whole station in one task, while the aggregate is combined before the shuffle and the
-join back can be split by adaptive skew handling.
+repeat rows never inflate them. The votes are summed per station and party before any
+shuffle, and everything that belongs to a station (its totals, place and postcode data)
+becomes one small table with a row per station. Vote rows are shuffled just once, by
+station and before names widen them, to meet that table. It is hashed, so the votes are
+not sorted, and adaptive skew handling can split them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,40 +20,39 @@ from ..functions.text import full_name, lenient_int
 from .dimensions import VOTE_COLUMNS
 
 
-def station_party_sums(vote: DataFrame) -> DataFrame:
-    """``(bureau_id, party_id, party_votes, bureau_votes)`` per station and party."""
-    per_party = vote.groupBy("bureau_id", "party_id").agg(
-        F.sum("votes").cast("bigint").alias("party_votes")
-    )
-    per_station = per_party.groupBy("bureau_id").agg(
-        F.sum("party_votes").cast("bigint").alias("bureau_votes")
+def station_sums(vote: DataFrame) -> DataFrame:
+    """``(station_id, votes_by_party, votes_without_party, all_votes)``, one row per station.
+
+    ``votes_by_party`` maps each party id to its votes; a map has no NULL key, so rows
+    without a party id have a column of their own.
+    """
+    per_party = vote.groupBy("bureau_id", "party_id").agg(F.sum("votes").cast("bigint").alias("party_votes"))
+    has_party = F.col("party_id").isNotNull()
+    return per_party.groupBy(F.col("bureau_id").alias("station_id")).agg(
+        F.map_from_entries(F.collect_list(F.when(has_party, F.struct("party_id", "party_votes")))).alias("votes_by_party"),
+        F.sum(F.when(~has_party, F.col("party_votes"))).alias("votes_without_party"),
+        F.sum("party_votes").cast("bigint").alias("all_votes"),
     )
-    return per_party.join(per_station, "bureau_id", "inner")
 
 
-def _attach_sums(vote: DataFrame, sums: DataFrame, columns: list[str]) -> DataFrame:
-    v, s = vote.alias("v"), sums.alias("s")
-    key = (F.col("v.bureau_id") == F.col("s.bureau_id")) & F.col("v.party_id").eqNullSafe(
-        F.col("s.party_id")
-    )
-    return v.join(s, key, "left").select(
-        *[F.col(f"v.{c}") for c in vote.columns], *[F.col(f"s.{c}") for c in columns]
+def _with_station(vote: DataFrame, stations: DataFrame, columns: list[str]) -> DataFrame:
+    """Vote rows with ``party_votes``, ``bureau_votes`` and ``columns`` of their station."""
+    of_party = F.when(F.col("party_id").isNull(), F.col("votes_without_party")).otherwise(
+        F.try_element_at("votes_by_party", F.col("party_id"))
     )
+    return vote.select(*VOTE_COLUMNS).join(
+        stations.hint("shuffle_hash"), F.col("bureau_id") == F.col("station_id"), "left"
+    ).select(*VOTE_COLUMNS, of_party.alias("party_votes"), F.col("all_votes").alias("bureau_votes"), *columns)
 
 
 def station_party_totals(vote: DataFrame) -> DataFrame:
     """Each vote row with its party's total at the same station (NULL party one group)."""
-    return _attach_sums(vote.select(*VOTE_COLUMNS), station_party_sums(vote), ["party_votes"])
-
+    return _with_station(vote, station_sums(vote), []).drop("bureau_votes")
 
-def station_totals(vote: DataFrame, station_party: DataFrame | None = None) -> DataFrame:
-    """Each vote row with its party's and its station's total of candidate votes.
 
-    ``station_party`` may hold the votes already summed per station and party; without it
-    the votes are read a second time.
-    """
-    sums = station_party_sums(vote if station_party is None else station_party)
-    return _attach_sums(vote.select(*VOTE_COLUMNS), sums, ["party_votes", "bureau_votes"])
+def station_totals(vote: DataFrame) -> DataFrame:
+    """Each vote row with its party's and its station's total of candidate votes."""
+    return _with_station(vote, station_sums(vote), [])
 
 
 def station_sizes(vote: DataFrame) -> DataFrame:
@@ -75,30 +77,29 @@ def main_view(
     candidate: DataFrame,
     postcode: DataFrame,
     station_party: DataFrame | None = None,
+    deal: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The analysis view at station and candidate level, 23 columns in published order.
 
     Station totals come first, then six left joins: district (on the text id as an
     integer), municipality, station, party, candidate (district, party and position)
-    and postcode through the station. Every match gives a row. The station and postcode
-    dimensions are joined to each other first; the left joins compose, and the one join
-    into the vote rows then uses the station key alone.
+    and postcode through the station. Every match gives a row. The left joins compose, so
+    totals, stations and postcodes are joined to each other first and meet the vote rows in
+    one join. Districts, municipalities, parties and list positions do not grow with the
+    votes; they are broadcast. ``station_party`` may hold the votes already summed per
+    station and party; without it the votes are read a second time. ``deal`` may deal the
+    rows out anew before names widen them.
     """
-    totals = station_totals(vote, station_party)
-    station_geo = (
-        bureau.alias("b")
-        .join(postcode.alias("pc"), F.col("b.postcode") == F.col("pc.postcode"), "left")
-        .select(
-            F.col("b.id").alias("station_id"),
-            F.col("b.location").alias("location"),
-            F.col("b.postcode").alias("postcode"),
-            F.col("pc.x_centroid").alias("x_centroid"),
-            F.col("pc.y_centroid").alias("y_centroid"),
-            F.col("pc.population").alias("population"),
-            F.col("pc.area_m2").alias("area_m2"),
-        )
+    stations = (
+        station_sums(vote if station_party is None else station_party)
+        .join(bureau, F.col("station_id") == bureau["id"], "left")
+        .join(postcode.withColumnRenamed("postcode", "postcode6"), F.col("postcode") == F.col("postcode6"), "left")
+        .drop("id", "postcode6")
     )
-    t = totals.withColumn("kieskring_nr", lenient_int("kieskring_id", signed=False, strip=False))
+    t = _with_station(vote, stations, ["location", "postcode", "x_centroid", "y_centroid", "population", "area_m2"])
+    if deal is not None:
+        t = deal(t)
+    t = t.withColumn("kieskring_nr", lenient_int("kieskring_id", signed=False, strip=False))
     k = kieskring.select(F.col("id").alias("k_id"), F.col("name").alias("kieskring"))
     g = gemeente.select(F.col("id").alias("g_id"), F.col("name").alias("gemeente"))
     p = party.select(F.col("id").alias("p_id"), F.col("name").alias("party"))
@@ -114,12 +115,11 @@ def main_view(
         "language",
     )
     joined = (
-        t.join(k, t["kieskring_nr"] == k["k_id"], "left")
-        .join(g, t["gemeente_id"] == g["g_id"], "left")
-        .join(station_geo, t["bureau_id"] == station_geo["station_id"], "left")
-        .join(p, t["party_id"] == p["p_id"], "left")
+        t.join(F.broadcast(k), t["kieskring_nr"] == k["k_id"], "left")
+        .join(F.broadcast(g), t["gemeente_id"] == g["g_id"], "left")
+        .join(F.broadcast(p), t["party_id"] == p["p_id"], "left")
         .join(
-            c,
+            F.broadcast(c),
             (t["kieskring_nr"] == c["c_kieskring_id"])
             & (t["party_id"] == c["c_party_id"])
             & (t["candidate_nr"] == c["c_candidate_nr"]),
