@@ -24,6 +24,19 @@ def vote_fact(staged: DataFrame) -> DataFrame:
     return staged.select(*VOTE_COLUMNS)
 
 
+# Vote rows that one task groups or sorts where nearly every row has a key of its own.
+ROWS_PER_TASK = 250_000
+
+
+def dealt_by_station(vote: DataFrame) -> DataFrame:
+    """Vote rows dealt by station, in parts that a task can group in memory.
+
+    Their number follows the number of rows. Groupings and joins on the station, alone or
+    with other columns, need no other shuffle.
+    """
+    return vote.repartition(vote.count() // ROWS_PER_TASK + 1, "bureau_id")
+
+
 def station_party_table(staged: DataFrame) -> DataFrame:
     """Names and votes of each station and party; spellings apart, repeated rows summed.
 

@@ -301,11 +301,16 @@ ORDERED_EXTRACT_COLUMNS = [
 ]
 
 
+def extract_order() -> list[F.Column]:
+    return [F.asc_nulls_last(c) for c in ("bureau_id", "party_id", "candidate_nr")]
+
+
 def ordered_extract(main: DataFrame) -> DataFrame:
-    """The report extract: 14 columns sorted by station, party id and position."""
-    return main.orderBy(
-        F.asc_nulls_last("bureau_id"), F.asc_nulls_last("party_id"), F.asc_nulls_last("candidate_nr")
-    ).select(*ORDERED_EXTRACT_COLUMNS)
+    """The report extract: 14 columns sorted by station, party id and position.
+
+    A view that is already dealt out in ranges of ``extract_order`` is not shuffled again.
+    """
+    return main.orderBy(*extract_order()).select(*ORDERED_EXTRACT_COLUMNS)
 
 
 def vote_map_grid(vote: DataFrame, postcode: DataFrame, cell_metres: int = 10_000) -> DataFrame:

@@ -8,6 +8,7 @@ over them as a view, not a copy. No keys are enforced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,7 @@ def register_star_tables(spark: SparkSession, star_dir: str) -> dict[str, DataFr
     return star
 
 
-def main_from_tables(star: dict[str, DataFrame]) -> DataFrame:
+def main_from_tables(star: dict[str, DataFrame], deal: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The analysis view over the seven tables, and ``station_party`` if it is among them."""
     return main_view(
         star["vote"],
@@ -81,9 +82,20 @@ def main_from_tables(star: dict[str, DataFrame]) -> DataFrame:
         star["candidate"],
         star["postcode"],
         star.get("station_party"),
+        deal,
     )
 
 
+def main_for_sorting(star: dict[str, DataFrame]) -> DataFrame:
+    """The analysis view, dealt out in the order of the report extract.
+
+    The narrow rows are dealt before names are joined to them, in so many ranges that the
+    rows of a range are sorted in memory, however many votes there are.
+    """
+    ranges = star["vote"].count() // dims.ROWS_PER_TASK + 1
+    return main_from_tables(star, lambda rows: rows.repartitionByRange(ranges, *reports.extract_order()))
+
+
 def publish_main_view(spark: SparkSession, star_dir: str, view_name: str = "main") -> DataFrame:
     """Register the seven tables and define the view ``main`` over them."""
     star = register_star_tables(spark, star_dir)

@@ -140,7 +140,7 @@ def describe_main_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ordered_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 14-column report extract of the analysis view, sorted."""
-    return reports.ordered_extract(lazy_main(spark, tables_dir))
+    return reports.ordered_extract(star.main_for_sorting(star_tables(spark, tables_dir)))
 
 
 def main_view_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:

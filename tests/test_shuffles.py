@@ -34,3 +34,10 @@ def names_are_broadcast(df) -> bool:
 
 def test_published_view_shuffles_votes_once(large, sf0001):
     assert names_are_broadcast(star_jobs.publish_main_view(large, sf0001))
+
+
+def test_extract_deals_votes_before_names_are_joined(large, sf0001, monkeypatch):
+    monkeypatch.setattr(dimensions, "ROWS_PER_TASK", 5000)
+    text = plan(star_jobs.ordered_extract(large, sf0001))
+    assert text.count("rangepartitioning") == 1
+    assert text.index("BroadcastHashJoin [kieskring_nr") < text.index("rangepartitioning")
