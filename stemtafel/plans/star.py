@@ -126,11 +126,11 @@ def describe_relation(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def write_standard_reports(spark: SparkSession, star_dir: str, reports_dir: str) -> dict[str, DataFrame]:
     """Make the standard reports from the stored tables alone; each is a table in ``reports_dir``."""
-    main = publish_main_view(spark, star_dir)
+    publish_main_view(spark, star_dir)
     stored = read_star_schema(spark, star_dir)
     per_position = reports.votes_per_list_position(stored["vote"], stored["party"])
     made = {
-        "ordered_extract": reports.ordered_extract(main),
+        "ordered_extract": reports.ordered_extract(main_for_sorting(stored)),
         "votes_per_list_position": per_position,
         "position_chart_data": reports.position_chart_data(per_position),
         "votes_per_party": reports.votes_per_party(stored["vote"], stored["party"]),

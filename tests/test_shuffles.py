@@ -41,3 +41,10 @@ def test_extract_deals_votes_before_names_are_joined(large, sf0001, monkeypatch)
     text = plan(star_jobs.ordered_extract(large, sf0001))
     assert text.count("rangepartitioning") == 1
     assert text.index("BroadcastHashJoin [kieskring_nr") < text.index("rangepartitioning")
+
+
+def test_stored_extract_deals_votes_before_names_are_joined(large, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(dimensions, "ROWS_PER_TASK", 5000)
+    star.write_star_schema(star_jobs.star_tables(large, sf0001), str(tmp_path))
+    text = plan(reports.ordered_extract(star.main_for_sorting(star.read_star_schema(large, str(tmp_path)))))
+    assert text.index("BroadcastHashJoin [kieskring_nr") < text.index("rangepartitioning")
