@@ -191,15 +191,25 @@ def station_postcode_coverage(stations: DataFrame, postcode_area: DataFrame) ->
 
 
 def candidate_votes_national(main: DataFrame) -> DataFrame:
-    """Votes per person id across districts and positions, with district and station counts."""
-    return (
+    """Votes per person id across districts and positions, with district and station counts.
+
+    A station counts for a person in the first of its districts only. The view is dealt by
+    station, so the rows per person and station are found where they are; what is left to
+    shuffle is a row per person and district from each task.
+    """
+    per_station = (
         main.filter(F.col("candidate_id").isNotNull())
-        .groupBy("candidate_id")
-        .agg(
-            _votes_sum().alias("votes"),
-            F.countDistinct("kieskring_id").alias("n_districts"),
-            F.countDistinct("bureau_id").alias("n_stations"),
-        )
+        .groupBy("bureau_id", "candidate_id", "kieskring_id").agg(_votes_sum().alias("votes"))
+    )
+    first = F.min("kieskring_id").over(Window.partitionBy("bureau_id", "candidate_id"))
+    per_district = (
+        per_station.withColumn("first_district", first).groupBy("candidate_id", "kieskring_id")
+        .agg(F.sum("votes").alias("votes"), F.count_if(F.col("kieskring_id") == F.col("first_district")).alias("n_stations"))
+    )
+    return per_district.groupBy("candidate_id").agg(
+        F.sum("votes").cast("bigint").alias("votes"),
+        F.count("kieskring_id").alias("n_districts"),
+        F.sum("n_stations").cast("bigint").alias("n_stations"),
     )
 
 

@@ -89,7 +89,8 @@ def station_postcode_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def candidate_votes_national(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Votes per person across all districts and positions."""
-    return reports.candidate_votes_national(lazy_main(spark, tables_dir))
+    made = star_tables(spark, tables_dir)
+    return reports.candidate_votes_national(star.main_from_tables(made | {"vote": dims.dealt_by_station(made["vote"])}))
 
 
 def top_candidates_per_party(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,3 +48,11 @@ def test_stored_extract_deals_votes_before_names_are_joined(large, sf0001, tmp_p
     star.write_star_schema(star_jobs.star_tables(large, sf0001), str(tmp_path))
     text = plan(reports.ordered_extract(star.main_for_sorting(star.read_star_schema(large, str(tmp_path)))))
     assert text.index("BroadcastHashJoin [kieskring_nr") < text.index("rangepartitioning")
+
+
+def test_person_totals_count_a_station_in_two_districts_once(large, sf0001):
+    assert "Expand" not in plan(report_jobs.candidate_votes_national(large, sf0001))
+    rows = [("p", "s1", "1", 3), ("p", "s1", "2", 4), ("p", "s1", "2", None), ("p", "s2", "1", 5), ("q", "s1", "2", None), (None, "s1", "1", 9)]
+    main = large.createDataFrame(rows, "candidate_id string, bureau_id string, kieskring_id string, votes int")
+    made = reports.candidate_votes_national(main)
+    assert sorted(tuple(r) for r in made.collect()) == [("p", 12, 2, 2), ("q", 0, 1, 1)]
