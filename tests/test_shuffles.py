@@ -56,3 +56,7 @@ def test_person_totals_count_a_station_in_two_districts_once(large, sf0001):
     main = large.createDataFrame(rows, "candidate_id string, bureau_id string, kieskring_id string, votes int")
     made = reports.candidate_votes_national(main)
     assert sorted(tuple(r) for r in made.collect()) == [("p", 12, 2, 2), ("q", 0, 1, 1)]
+
+
+def test_unmatched_positions_shuffle_votes_once(large, sf0001):
+    assert names_are_broadcast(report_jobs.unmatched_vote_positions(large, sf0001))
