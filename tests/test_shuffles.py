@@ -60,3 +60,7 @@ def test_person_totals_count_a_station_in_two_districts_once(large, sf0001):
 
 def test_unmatched_positions_shuffle_votes_once(large, sf0001):
     assert names_are_broadcast(report_jobs.unmatched_vote_positions(large, sf0001))
+
+
+def test_station_totals_do_not_sort_votes(large, sf0001):
+    assert "Sort" not in plan(star_jobs.station_totals(large, sf0001))
