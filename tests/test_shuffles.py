@@ -64,3 +64,7 @@ def test_unmatched_positions_shuffle_votes_once(large, sf0001):
 
 def test_station_totals_do_not_sort_votes(large, sf0001):
     assert "Sort" not in plan(star_jobs.station_totals(large, sf0001))
+
+
+def test_party_totals_do_not_sort_votes(large, sf0001):
+    assert "Sort" not in plan(star_jobs.station_party_totals(large, sf0001))
