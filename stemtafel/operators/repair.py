@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..session import ensure_checkpoint_dir
+from .dimensions import dealt_by_station
 
 # Name columns of the staged votes with the id that each of them belongs to.
 NAMED_IDS = {"party": "party_id", "kieskring": "kieskring_id", "gemeente": "gemeente_id", "bureau": "bureau_id"}
@@ -50,9 +51,13 @@ def repair_staged_votes(staged: DataFrame) -> DataFrame:
     names = usual_names(staged).checkpoint()
     lacks_key = reduce(or_, [F.col(c).isNull() for c in VOTE_KEY])
     own_names = [F.when(F.col(id_col).isNull(), F.col(kind)).alias(f"own_{kind}") for kind, id_col in NAMED_IDS.items()]
-    rows = staged.groupBy(*VOTE_KEY, *own_names, F.when(lacks_key, F.col("votes")).alias("own_votes")).agg(F.max("votes").alias("votes"))
+    # Most rows have a key of their own, so they are dealt by station first: that serves both the
+    # grouping and the join of station names. The other names do not grow with the votes.
+    narrow = staged.select(*VOTE_KEY, *own_names, F.when(lacks_key, F.col("votes")).alias("own_votes"), "votes")
+    rows = dealt_by_station(narrow).groupBy(*[c for c in narrow.columns if c != "votes"]).agg(F.max("votes").alias("votes"))
     for kind, id_col in NAMED_IDS.items():
         usual = names.where(F.col("kind") == kind).select(F.col("id").alias("named_id"), F.col("name").alias(f"usual_{kind}"))
+        usual = usual.hint("shuffle_hash" if kind == "bureau" else "broadcast")
         rows = rows.join(usual, F.col(id_col).cast("string") == F.col("named_id"), "left").drop("named_id")
     named = {kind: F.coalesce(f"usual_{kind}", f"own_{kind}") for kind in NAMED_IDS}
     return rows.withColumns(named).select(*schemas.STAGED_VOTE_COLUMNS)

@@ -68,3 +68,9 @@ def test_station_totals_do_not_sort_votes(large, sf0001):
 
 def test_party_totals_do_not_sort_votes(large, sf0001):
     assert "Sort" not in plan(star_jobs.station_party_totals(large, sf0001))
+
+
+def test_repair_shuffles_votes_once(large, sf0001):
+    text = plan(repair.repair_staged_votes(star_jobs.staged(large, sf0001)))
+    assert "SortMergeJoin" not in text and text.count("FileScan") == 1
+    assert text.index("ShuffledHashJoin [bureau_id") < text.index("REPARTITION_BY_NUM")
