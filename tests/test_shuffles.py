@@ -74,3 +74,7 @@ def test_repair_shuffles_votes_once(large, sf0001):
     text = plan(repair.repair_staged_votes(star_jobs.staged(large, sf0001)))
     assert "SortMergeJoin" not in text and text.count("FileScan") == 1
     assert text.index("ShuffledHashJoin [bureau_id") < text.index("REPARTITION_BY_NUM")
+
+
+def test_cohort_frame_shuffles_votes_once(large, sf0001):
+    assert names_are_broadcast(model_jobs.cohort_analysis_frame(large, sf0001))
