@@ -11,11 +11,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .dimensions import dealt_by_station
+
 
 def vote_key_duplicates(vote: DataFrame) -> DataFrame:
     """Station, party and position keys that occur more than once (NULL a value)."""
     return (
-        vote.groupBy("bureau_id", "party_id", "candidate_nr")
+        dealt_by_station(vote.select("bureau_id", "party_id", "candidate_nr", "votes"))
+        .groupBy("bureau_id", "party_id", "candidate_nr")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.min("votes").alias("min_votes"),

@@ -78,3 +78,11 @@ def test_repair_shuffles_votes_once(large, sf0001):
 
 def test_cohort_frame_shuffles_votes_once(large, sf0001):
     assert names_are_broadcast(model_jobs.cohort_analysis_frame(large, sf0001))
+
+
+def test_repeated_keys_are_grouped_after_votes_are_dealt(large):
+    row = ("Alfa", 1, 1, 10, "Hal", "0014::SB1", "Noorddorp", "0014", "Noord", "1")
+    found = quality.vote_key_duplicates(large.createDataFrame([row, row], schemas.STAGED_VOTE))
+    text = plan(found)
+    assert text.rindex("HashAggregate") < text.index("Exchange")
+    assert [tuple(r) for r in found.collect()] == [("0014::SB1", 1, 1, 2, 10, 10)]
