@@ -24,7 +24,7 @@ from ..session import ensure_checkpoint_dir
 from ..tables import read_table
 from .arrays import key_filter, may_hold, sum_over_tasks
 from .components import connected_components
-from .frames import named, short_lived_shuffles
+from .frames import named, short_lived_shuffles, small_batches
 from .words import hash_shingles, hash_words, mix, text_slices
 
 #: Counters of the table that ranks shingles by frequency; it has this size for any input.
@@ -208,16 +208,13 @@ def _whole_sets(docs: DataFrame, text_keys: DataFrame, size: int) -> DataFrame:
     """The sets of the texts with these keys, and perhaps of a few others."""
     wanted = key_filter(text_keys)
 
-    @F.pandas_udf("boolean")
-    def is_wanted(keys: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(wanted, keys.to_numpy(dtype=np.int64)))
-
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(_set_id(own), own.tobytes()) for own in shingle_sets(batch.column(0), size) if len(own)]
+            texts = batch.column(0).filter(pa.array(may_hold(wanted, batch.column(1).to_numpy())))
+            rows = [(_set_id(own), own.tobytes()) for own in shingle_sets(texts, size) if len(own)]
             yield _batches(rows, [("set_id", pa.int64()), ("shingles", pa.binary())])
 
-    texts = docs.select("text").where(is_wanted(F.xxhash64("text")))
+    texts = docs.select("text", F.xxhash64("text"))
     return texts.mapInArrow(sets, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
 
@@ -284,7 +281,7 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) ->
                 total += np.bincount((shingles & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
         return total
 
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         described = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, set_id long, n_shingles long").checkpoint()
         counts = sum_over_tasks(docs.select("text"), count, COUNTERS, np.uint32)
         entries = _shared_entries(_index_entries(docs, counts, size, percent), percent).checkpoint()
