@@ -15,16 +15,26 @@ from pyspark.sql import types as T
 
 from .. import schemas
 
+#: Spark writes a shuffle into up to so many parts row by row (its default for
+#: ``spark.shuffle.sort.bypassMergeThreshold``). For more parts, each task first collects all its
+#: rows in memory and spills the rest; vote rows are many times larger there than in files.
+STREAMED_PARTS = 200
 
-def write_by_municipality(rows: DataFrame, folder: str) -> None:
-    """Write rows into ``folder``, one partition folder per municipality.
 
-    Rows are gathered by municipality; adaptive execution merges small partitions and
-    splits large ones, so the number of files follows the data and a large municipality
-    does not fall to a single task.
+def gathered_by_municipality(rows: DataFrame) -> DataFrame:
+    """Rows dealt out by municipality.
+
+    Adaptive execution merges small partitions and splits large ones, so the number of files
+    follows the data and a large municipality does not fall to a single task.
     """
+    parts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), STREAMED_PARTS)
+    return rows.hint("rebalance", parts, F.col("gemeente_id"))
+
+
+def write_by_municipality(rows: DataFrame, folder: str) -> None:
+    """Write rows into ``folder``, one partition folder per municipality."""
     (
-        rows.hint("rebalance", F.col("gemeente_id"))
+        gathered_by_municipality(rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("gemeente_id")

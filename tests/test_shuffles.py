@@ -10,6 +10,7 @@ import pytest
 from stemtafel import schemas
 from stemtafel.operators import dimensions, quality, repair, reports
 from stemtafel.plans import model_jobs, report_jobs, star, star_jobs
+from stemtafel.sources import staged
 
 
 @pytest.fixture
@@ -86,3 +87,13 @@ def test_repeated_keys_are_grouped_after_votes_are_dealt(large):
     text = plan(found)
     assert text.rindex("HashAggregate") < text.index("Exchange")
     assert [tuple(r) for r in found.collect()] == [("0014::SB1", 1, 1, 2, 10, 10)]
+
+
+def test_votes_are_gathered_without_being_held(large, sf0001):
+    usual = large.conf.get("spark.sql.shuffle.partitions")
+    large.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        text = plan(staged.gathered_by_municipality(star_jobs.staged(large, sf0001)))
+    finally:
+        large.conf.set("spark.sql.shuffle.partitions", usual)
+    assert "REBALANCE_PARTITIONS_BY_COL" in text and ", 200), REBALANCE" in text
