@@ -5,7 +5,7 @@ repeat rows never inflate them. The votes are summed per station and party befor
 shuffle, and everything that belongs to a station (its totals, place and postcode data)
 becomes one small table with a row per station. Vote rows are shuffled just once, by
 station and before names widen them, to meet that table. It is hashed, so the votes are
-not sorted, and adaptive skew handling can split them.
+not sorted, and it lies in so few parts that no task holds the vote rows that it deals out.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.text import full_name, lenient_int
+from ..sources.staged import STREAMED_PARTS
 from .dimensions import VOTE_COLUMNS
 
 
@@ -24,9 +25,12 @@ def station_sums(vote: DataFrame) -> DataFrame:
     """``(station_id, votes_by_party, votes_without_party, all_votes)``, one row per station.
 
     ``votes_by_party`` maps each party id to its votes; a map has no NULL key, so rows
-    without a party id have a column of their own.
+    without a party id have a column of their own. The stations lie in at most
+    ``STREAMED_PARTS`` parts: a join deals vote rows into as many.
     """
     per_party = vote.groupBy("bureau_id", "party_id").agg(F.sum("votes").cast("bigint").alias("party_votes"))
+    if int(vote.sparkSession.conf.get("spark.sql.shuffle.partitions")) > STREAMED_PARTS:
+        per_party = per_party.repartition(STREAMED_PARTS, "bureau_id")
     has_party = F.col("party_id").isNotNull()
     return per_party.groupBy(F.col("bureau_id").alias("station_id")).agg(
         F.map_from_entries(F.collect_list(F.when(has_party, F.struct("party_id", "party_votes")))).alias("votes_by_party"),
@@ -90,12 +94,9 @@ def main_view(
     station and party; without it the votes are read a second time. ``deal`` may deal the
     rows out anew before names widen them.
     """
-    stations = (
-        station_sums(vote if station_party is None else station_party)
-        .join(bureau, F.col("station_id") == bureau["id"], "left")
-        .join(postcode.withColumnRenamed("postcode", "postcode6"), F.col("postcode") == F.col("postcode6"), "left")
-        .drop("id", "postcode6")
-    )
+    places = bureau.join(postcode.withColumnRenamed("postcode", "postcode6"), F.col("postcode") == F.col("postcode6"), "left")
+    sums = station_sums(vote if station_party is None else station_party)
+    stations = sums.join(places, F.col("station_id") == F.col("id"), "left").drop("id", "postcode6")
     t = _with_station(vote, stations, ["location", "postcode", "x_centroid", "y_centroid", "population", "area_m2"])
     if deal is not None:
         t = deal(t)

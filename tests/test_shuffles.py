@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -22,6 +23,15 @@ def large(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
 
 
+@pytest.fixture
+def many_parts(large):
+    """A setting for tables so large that a shuffle into as many parts holds what it writes."""
+    usual = large.conf.get("spark.sql.shuffle.partitions")
+    large.conf.set("spark.sql.shuffle.partitions", "1000")
+    yield large
+    large.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def plan(df) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         df.explain()
@@ -33,6 +43,11 @@ def names_are_broadcast(df) -> bool:
     return all(f"BroadcastHashJoin [{key}" in text and f"SortMergeJoin [{key}" not in text for key in ("kieskring_nr", "gemeente_id", "party_id"))
 
 
+def parts_of_votes(df) -> set[str]:
+    """The numbers of parts into which rows are dealt by their station alone."""
+    return set(re.findall(r"hashpartitioning\(bureau_id#\d+, (\d+)\)", plan(df)))
+
+
 def test_published_view_shuffles_votes_once(large, sf0001):
     assert names_are_broadcast(star_jobs.publish_main_view(large, sf0001))
 
@@ -97,3 +112,7 @@ def test_votes_are_gathered_without_being_held(large, sf0001):
     finally:
         large.conf.set("spark.sql.shuffle.partitions", usual)
     assert "REBALANCE_PARTITIONS_BY_COL" in text and ", 200), REBALANCE" in text
+
+
+def test_unmatched_positions_do_not_hold_dealt_votes(many_parts, sf0001):
+    assert parts_of_votes(report_jobs.unmatched_vote_positions(many_parts, sf0001)) == {"200"}
