@@ -124,3 +124,7 @@ def test_party_totals_do_not_hold_dealt_votes(many_parts, sf0001):
 
 def test_station_totals_do_not_hold_dealt_votes(many_parts, sf0001):
     assert parts_of_votes(star_jobs.station_totals(many_parts, sf0001)) == {"200"}
+
+
+def test_cohort_frames_do_not_hold_dealt_votes(many_parts, sf0001):
+    assert parts_of_votes(model_jobs.cohort_analysis_frame(many_parts, sf0001)) == {"200"}
