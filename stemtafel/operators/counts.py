@@ -237,20 +237,22 @@ def header_segments(selections: Column) -> Column:
     come from one pass over the array, so the cost is linear in its length.
     """
     sel = F.coalesce(selections, F.array().cast(T.ArrayType(schemas.SELECTION)))
-    n = F.size(sel)
-    header_pos = F.filter(
+    starts = F.filter(
         F.transform(sel, lambda s, i: F.when(_is_header(s), i)), lambda p: p.isNotNull()
     )
+    # Inside a lambda function Spark works out a computed array, or a slice, over the whole array
+    # each time. So all ends are known before, and selections are taken by their positions.
+    ends = F.slice(F.concat(starts, F.array(F.size(sel))), F.lit(2), F.size(sel) + 1)
 
-    def segment(p: Column, k: Column) -> Column:
-        end = F.coalesce(F.try_element_at(header_pos, k + 2), n)
+    def segment(start: Column, end: Column) -> Column:
+        own = F.when(end > start + 1, F.transform(F.sequence(start + 1, end - 1), lambda i: sel[i]))
         return F.struct(
-            sel[p]["AffiliationIdentifier"].alias("header"),
-            sel[p]["ValidVotes"].alias("stated"),
-            F.filter(F.slice(sel, p + 2, end - p - 1), _is_candidate).alias("candidates"),
+            sel[start]["AffiliationIdentifier"].alias("header"),
+            sel[start]["ValidVotes"].alias("stated"),
+            F.filter(F.coalesce(own, F.array().cast(T.ArrayType(schemas.SELECTION))), _is_candidate).alias("candidates"),
         )
 
-    return F.transform(header_pos, segment)
+    return F.zip_with(starts, ends, segment)
 
 
 def selections_to_votes(stations: DataFrame, *keep: str) -> DataFrame:

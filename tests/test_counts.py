@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -221,3 +222,18 @@ def test_subtotals_are_checked_against_candidates(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted([
         (3, "0070::SB1", 2, 7, 4), (3, "0070::SB2", None, 2, 0), (3, None, 2, 0, 4), (3, None, 3, 8, 0), (4, "0070::SB1", 2, 7, 4),
     ], key=str)
+
+
+def test_long_ballots_are_cut_in_proportion_to_their_length(spark):
+    # Made-up ballot: each of 20,000 parties has one candidate.
+    selection = """transform(sequence(0, 39999), i -> named_struct(
+        'party', if(i % 2 = 0, named_struct('id', string(i), 'name', 'x'), null),
+        'candidate', if(i % 2 = 1, named_struct('c', named_struct('id', string(i))), null), 'votes', '1'))"""
+    ballot = spark.range(1).select(F.expr(selection).cast(schemas.REPORTING_UNIT["Selection"].dataType).alias("sel")).localCheckpoint()
+    began = time.monotonic()
+    cut = ballot.select(F.inline(counts.header_segments(F.col("sel")))).select(
+        F.col("header._Id").cast("int").alias("party"), F.col("candidates.Candidate.CandidateIdentifier._Id").alias("own")
+    )
+    assert cut.where(F.size("own") != 1).count() == 0
+    assert cut.where(F.col("own")[0].cast("int") == F.col("party") + 1).count() == 20_000
+    assert time.monotonic() - began < 10
