@@ -186,7 +186,12 @@ def only_contest_stations(text: Column) -> Column:
     # Each piece but the first begins with the tag that opens or closes a contest.
     inside = lambda p: F.startswith(p, F.lit("<Contest")) & ~p.rlike(r"^<Contest\s[^>]*+(?<=/)>")
     pieces = F.split(text, r"(?=</?Contest[\s>])")
-    return F.array_join(F.transform(pieces, lambda p: F.when(inside(p), p).otherwise(renamed(p))), "")
+    checked = F.array_join(F.transform(pieces, lambda p: F.when(inside(p), p).otherwise(renamed(p))), "")
+    # Usually there is one contest, and no station before or after it.
+    one = lambda tag: F.regexp_count(text, F.lit(rf"{tag}[\s>]")) == 1
+    none = lambda part: ~F.contains(part, F.lit(STATION_ELEMENT))
+    before, after = F.substring_index(text, "<Contest>", 1), F.substring_index(text, "</Contest>", -1)
+    return F.when(none(before) & none(after) & one("<Contest") & one("</Contest"), text).otherwise(checked)
 
 
 def split_count_documents(files: DataFrame) -> DataFrame:
