@@ -139,6 +139,8 @@ def root_element(content: Column | str) -> Column:
 STATION_ELEMENT = "ReportingUnitVotes"
 # A station element starts where this zero-width pattern matches and ends after STATION_CLOSE.
 STATION_OPEN = r"(?=<ReportingUnitVotes[\s>/])"
+# A character that no XML document may hold.
+_CUT = "\x01"
 STATION_CLOSE = "</ReportingUnitVotes>"
 # A station element written as one self-closing tag at the start of a piece.
 SELF_CLOSED_STATION = r"^(<ReportingUnitVotes(?:\s[^>]*)?/>)"
@@ -194,6 +196,15 @@ def only_contest_stations(text: Column) -> Column:
     return F.when(none(before) & none(after) & one("<Contest") & one("</Contest"), text).otherwise(checked)
 
 
+def cut_at_stations(text: Column) -> Column:
+    """The text in pieces, of which all but the first begin with a station element.
+
+    A search for plain text that marks the cuts is much faster than one for empty matches.
+    """
+    marked = F.regexp_replace(text, r"<ReportingUnitVotes[\s>/]", f"{_CUT}$0")
+    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, STATION_OPEN)).otherwise(F.split(marked, _CUT))
+
+
 def split_count_documents(files: DataFrame) -> DataFrame:
     """Cut each count file into pieces at the station elements of its contests, before any parse.
 
@@ -209,7 +220,8 @@ def split_count_documents(files: DataFrame) -> DataFrame:
 
     def empty_station(p: Column) -> Column:
         # A self-closing station element, or '' when the piece starts otherwise.
-        return F.regexp_extract(p, SELF_CLOSED_STATION, 1)
+        closes_itself = F.endswith(F.substring_index(p, ">", 1), F.lit("/"))
+        return F.when(closes_itself, F.regexp_extract(p, SELF_CLOSED_STATION, 1)).otherwise(F.lit(""))
 
     def station_end(p: Column) -> Column:
         """Characters of the piece up to the end of its station, 0 when it never ends."""
@@ -220,16 +232,12 @@ def split_count_documents(files: DataFrame) -> DataFrame:
             .otherwise(F.lit(0))
         )
 
-    # Each step is its own projection, so the split runs once per file and the end of
-    # each station is found once per piece.
-    cut = files.select(
-        "file_id",
-        "path",
-        "received_at",
-        F.length("content").alias("content_length"),
-        F.split(F.coalesce(only_contest_stations(plain_markup("content")), F.lit("")), STATION_OPEN).alias("pieces"),
-    )
+    # Each step is its own projection, so the text is changed and split once per file and the
+    # end of each station is found once per piece.
     keys = ["file_id", "path", "received_at", "content_length"]
+    plain = files.select("file_id", "path", "received_at", F.length("content").alias("content_length"), plain_markup("content").alias("text"))
+    checked = plain.select(*keys, F.coalesce(only_contest_stations(F.col("text")), F.lit("")).alias("text"))
+    cut = checked.select(*keys, cut_at_stations(F.col("text")).alias("pieces"))
     split = cut.select(
         *keys,
         F.coalesce(F.element_at("pieces", 1), F.lit("")).alias("head_text"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stemtafel import schemas
 from stemtafel.operators import counts
 from stemtafel.operators.counts import read_count_xml
-from stemtafel.sources.count_files import count_file_manifest
+from stemtafel.sources.count_files import STATION_OPEN, count_file_manifest, cut_at_stations
 
 from . import fixtures as fx
 
@@ -237,3 +237,11 @@ def test_long_ballots_are_cut_in_proportion_to_their_length(spark):
     assert cut.where(F.size("own") != 1).count() == 0
     assert cut.where(F.col("own")[0].cast("int") == F.col("party") + 1).count() == 20_000
     assert time.monotonic() - began < 10
+
+
+def test_text_is_cut_where_stations_begin(spark):
+    # Made-up texts; the last one holds a character that no document may hold.
+    texts = ["", "<EML/>", "a<ReportingUnitVotes>b</ReportingUnitVotes><ReportingUnitVotes/>c<ReportingUnitVotesX>", "a\x01<ReportingUnitVotes>b"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in rows.select(cut_at_stations(F.col("text")).alias("cut"), F.split("text", STATION_OPEN).alias("want")).collect():
+        assert row["cut"] == row["want"]
